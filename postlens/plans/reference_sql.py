@@ -1,0 +1,140 @@
+"""DuckDB SQL that states what the exploration and trend jobs return.
+
+Each constant is a complete query over the tables registered as views under
+their own names. The test suite runs them next to the Spark jobs and compares
+the results row for row.
+"""
+
+# Posts one row per id, current labels one row per id, and their inner join.
+LABELLED_POSTS_CTE = """
+WITH p AS (
+  SELECT tweet_id, created_at, content, username FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+      ORDER BY created_at DESC NULLS LAST, content ASC NULLS LAST, username ASC NULLS LAST) AS rn
+    FROM posts) WHERE rn = 1),
+s AS (
+  SELECT tweet_id, emotion, sarcasm, cyberbullying, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+      ORDER BY scored_at DESC NULLS LAST, emotion ASC NULLS LAST, sarcasm ASC NULLS LAST,
+               cyberbullying ASC NULLS LAST) AS rn
+    FROM sentiment) WHERE rn = 1),
+lp AS (
+  SELECT p.tweet_id, p.content, s.emotion, s.sarcasm, s.cyberbullying, p.created_at,
+         CAST(timezone('UTC', p.created_at) AS DATE) AS post_date
+  FROM p JOIN s USING (tweet_id))
+"""
+
+SENTIMENT_JOIN_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, content, emotion, sarcasm, cyberbullying, created_at, post_date FROM lp
+"""
+
+RACISM_SAMPLE_SQL = LABELLED_POSTS_CTE + """
+SELECT content, cyberbullying, sarcasm, emotion, created_at FROM lp
+WHERE post_date BETWEEN DATE '2022-05-01' AND DATE '2022-05-04' AND cyberbullying = 'racism'
+ORDER BY created_at, tweet_id LIMIT 15
+"""
+
+FEAR_WEEK_EXPORT_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, content, emotion, sarcasm, cyberbullying, created_at FROM lp
+WHERE post_date BETWEEN DATE '2022-05-20' AND DATE '2022-05-26' AND emotion = 'fear'
+"""
+
+LABEL_COMBINATION_COUNTS_SQL = LABELLED_POSTS_CTE + """
+, combos AS (
+  SELECT e.v AS emotion, s.v AS sarcasm, c.v AS cyberbullying
+  FROM (VALUES ('sadness'), ('joy'), ('love'), ('anger'), ('fear'), ('surprise')) e(v),
+       (VALUES ('normal'), ('sarcasm')) s(v),
+       (VALUES ('neutral'), ('racism'), ('sexism')) c(v))
+SELECT c.emotion, c.sarcasm, c.cyberbullying, CAST(count(lp.tweet_id) AS BIGINT) AS posts
+FROM combos c LEFT JOIN lp
+  ON lp.emotion = c.emotion AND lp.sarcasm = c.sarcasm AND lp.cyberbullying = c.cyberbullying
+ AND lp.post_date BETWEEN DATE '2022-05-01' AND DATE '2022-05-31'
+GROUP BY ALL
+"""
+
+# Label lists of the three heads as a table.
+DOMAIN_CTE = """
+, dom AS (
+  SELECT * FROM (VALUES
+    ('emotion', 'sadness'), ('emotion', 'joy'), ('emotion', 'love'), ('emotion', 'anger'),
+    ('emotion', 'fear'), ('emotion', 'surprise'), ('sarcasm', 'normal'), ('sarcasm', 'sarcasm'),
+    ('cyberbullying', 'neutral'), ('cyberbullying', 'racism'), ('cyberbullying', 'sexism')) d(head, label)),
+lab AS (
+  SELECT tweet_id, post_date, 'emotion' AS head, emotion AS label FROM lp
+  UNION ALL SELECT tweet_id, post_date, 'sarcasm', sarcasm FROM lp
+  UNION ALL SELECT tweet_id, post_date, 'cyberbullying', cyberbullying FROM lp)
+"""
+
+LABEL_SHARE_SQL = LABELLED_POSTS_CTE + DOMAIN_CTE + """
+, sel AS (SELECT * FROM lab WHERE post_date BETWEEN DATE '2022-05-01' AND DATE '2022-07-12'),
+tot AS (SELECT head, count(label) AS n FROM sel GROUP BY head)
+SELECT d.head, d.label, CAST(count(sel.tweet_id) AS BIGINT) AS posts,
+       100.0 * count(sel.tweet_id) / NULLIF(any_value(tot.n), 0) AS share_pct
+FROM dom d LEFT JOIN sel ON sel.head = d.head AND sel.label = d.label
+LEFT JOIN tot ON tot.head = d.head
+GROUP BY d.head, d.label
+"""
+
+LABEL_DAILY_SQL = LABELLED_POSTS_CTE + DOMAIN_CTE + """
+, sel AS (SELECT * FROM lab WHERE post_date IS NOT NULL AND label IS NOT NULL),
+days AS (SELECT head, post_date, count(*) AS n FROM sel GROUP BY ALL)
+SELECT d.head, days.post_date, d.label, CAST(count(sel.tweet_id) AS BIGINT) AS posts,
+       count(sel.tweet_id) / any_value(days.n) AS share
+FROM days JOIN dom d ON d.head = days.head
+LEFT JOIN sel ON sel.head = d.head AND sel.label = d.label AND sel.post_date = days.post_date
+GROUP BY d.head, days.post_date, d.label
+"""
+
+EMOTION_DAILY_CTE = LABELLED_POSTS_CTE + """
+, emo AS (SELECT * FROM (VALUES ('sadness'), ('joy'), ('love'), ('anger'), ('fear'), ('surprise')) e(emotion)),
+sel AS (SELECT * FROM lp WHERE emotion IS NOT NULL AND created_at IS NOT NULL),
+days AS (SELECT post_date, count(*) AS n FROM sel GROUP BY post_date),
+daily AS (
+  SELECT days.post_date, emo.emotion, CAST(count(sel.tweet_id) AS BIGINT) AS posts,
+         count(sel.tweet_id) / any_value(days.n) AS share
+  FROM days CROSS JOIN emo
+  LEFT JOIN sel ON sel.post_date = days.post_date AND sel.emotion = emo.emotion
+  GROUP BY days.post_date, emo.emotion),
+based AS (
+  SELECT a.post_date, a.emotion, a.posts, a.share,
+         (SELECT avg(b.share) FROM daily b WHERE b.emotion = a.emotion
+            AND b.post_date BETWEEN a.post_date - 7 AND a.post_date - 1) AS baseline
+  FROM daily a),
+spikes AS (
+  SELECT *, row_number() OVER (PARTITION BY emotion ORDER BY excess DESC, post_date) AS rank FROM (
+    SELECT *, share - baseline AS excess FROM based WHERE baseline IS NOT NULL))
+"""
+
+EMOTION_DAILY_SQL = EMOTION_DAILY_CTE + """
+SELECT post_date, emotion, posts, share FROM daily
+"""
+
+EMOTION_DAY_OVER_DAY_SQL = EMOTION_DAILY_CTE + """
+SELECT a.post_date, a.emotion, a.posts, a.share, b.posts AS prev_posts, b.share AS prev_share,
+       a.posts - b.posts AS count_change, a.share - b.share AS share_change,
+       CASE WHEN b.posts IS NULL OR b.posts = 0 THEN NULL ELSE (a.posts - b.posts) / b.posts END AS rel_change
+FROM daily a LEFT JOIN daily b ON b.emotion = a.emotion AND b.post_date = a.post_date - 1
+"""
+
+EMOTION_SPIKE_SQL = EMOTION_DAILY_CTE + """
+SELECT emotion, CAST(rank AS INTEGER) AS rank, post_date, share, baseline, excess FROM spikes WHERE rank <= 1
+"""
+
+SPIKE_DRILLDOWN_SQL = EMOTION_DAILY_CTE + """
+SELECT tweet_id, content, emotion, created_at, post_date FROM lp
+WHERE emotion = 'fear' AND post_date = (SELECT post_date FROM spikes WHERE emotion = 'fear' AND rank = 1)
+ORDER BY created_at, tweet_id LIMIT 15
+"""
+
+EMOTION_TREND_REPORT_SQL = EMOTION_DAILY_CTE + """
+SELECT a.post_date, a.emotion, a.posts, a.share, a.share - p.share AS share_change, a.baseline,
+       coalesce(s.rank = 1, false) AS is_spike
+FROM based a
+LEFT JOIN daily p ON p.emotion = a.emotion AND p.post_date = a.post_date - 1
+LEFT JOIN spikes s ON s.emotion = a.emotion AND s.post_date = a.post_date AND s.rank = 1
+"""
+
+DAILY_VOLUME_SQL = LABELLED_POSTS_CTE + """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS post_date, CAST(count(*) AS BIGINT) AS posts
+FROM p WHERE created_at IS NOT NULL GROUP BY 1
+"""
