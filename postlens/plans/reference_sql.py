@@ -138,3 +138,68 @@ DAILY_VOLUME_SQL = LABELLED_POSTS_CTE + """
 SELECT CAST(timezone('UTC', created_at) AS DATE) AS post_date, CAST(count(*) AS BIGINT) AS posts
 FROM p WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+# Hashed token counts per post and bucket (512 buckets), from posts one row per id.
+TOKEN_COUNTS_CTE = LABELLED_POSTS_CTE + """
+, tok AS (
+  SELECT tweet_id, unnest(regexp_extract_all(lower(content), '[\\p{L}\\p{N}]+')) AS t
+  FROM p WHERE content IS NOT NULL),
+code AS (SELECT tweet_id, ('0x' || left(md5(t), 8))::BIGINT AS h FROM tok),
+cnt AS (
+  SELECT tweet_id, h % 512 AS bucket, sum(CASE WHEN h < 2147483648 THEN 1 ELSE -1 END) AS c
+  FROM code GROUP BY ALL),
+dom AS (
+  SELECT * FROM (VALUES
+    ('emotion', 'sadness', 1), ('emotion', 'joy', 2), ('emotion', 'love', 3), ('emotion', 'anger', 4),
+    ('emotion', 'fear', 5), ('emotion', 'surprise', 6), ('sarcasm', 'normal', 1), ('sarcasm', 'sarcasm', 2),
+    ('cyberbullying', 'neutral', 1), ('cyberbullying', 'racism', 2), ('cyberbullying', 'sexism', 3)) d(head, label, ord)),
+sc AS (
+  SELECT cnt.tweet_id, w.head, w.label, sum(cnt.c * w.weight) AS score
+  FROM cnt JOIN head_weights w ON w.bucket = cnt.bucket GROUP BY ALL),
+allsc AS (
+  SELECT p.tweet_id, d.head, d.label, d.ord, coalesce(sc.score, 0) AS score
+  FROM p CROSS JOIN dom d
+  LEFT JOIN sc ON sc.tweet_id = p.tweet_id AND sc.head = d.head AND sc.label = d.label
+  WHERE p.content IS NOT NULL),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id, head ORDER BY score DESC, ord) AS rn FROM allsc)
+  WHERE rn = 1)
+"""
+
+
+def classify_sql(head: str) -> str:
+    """Reference SQL for one head's label and best score per post."""
+    return TOKEN_COUNTS_CTE + f"""
+SELECT p.tweet_id, b.label AS {head}, CAST(b.score AS DOUBLE) AS score
+FROM p LEFT JOIN best b ON b.tweet_id = p.tweet_id AND b.head = '{head}'
+"""
+
+
+CLASSIFY_EMOTION_SQL = classify_sql("emotion")
+CLASSIFY_SARCASM_SQL = classify_sql("sarcasm")
+CLASSIFY_CYBERBULLYING_SQL = classify_sql("cyberbullying")
+
+LINEAR_MODEL_INFERENCE_SQL = TOKEN_COUNTS_CTE + """
+, lists AS (
+  SELECT tweet_id,
+    list(CAST(score AS DOUBLE) ORDER BY ord) FILTER (WHERE head = 'emotion') AS emotion_scores,
+    list(CAST(score AS DOUBLE) ORDER BY ord) FILTER (WHERE head = 'sarcasm') AS sarcasm_scores,
+    list(CAST(score AS DOUBLE) ORDER BY ord) FILTER (WHERE head = 'cyberbullying') AS cyberbullying_scores
+  FROM allsc GROUP BY tweet_id)
+SELECT p.tweet_id, l.emotion_scores, l.sarcasm_scores, l.cyberbullying_scores
+FROM p LEFT JOIN lists l USING (tweet_id)
+"""
+
+ENCODE_POSTS_512_SQL = TOKEN_COUNTS_CTE + """
+, norm AS (SELECT tweet_id, sqrt(sum(c * c)) AS n FROM cnt GROUP BY tweet_id),
+grid AS (
+  SELECT p.tweet_id, g.bucket FROM p CROSS JOIN range(512) g(bucket) WHERE p.content IS NOT NULL)
+SELECT grid.tweet_id,
+  list(CAST(CASE WHEN coalesce(norm.n, 0) = 0 THEN 0 ELSE coalesce(cnt.c, 0) / norm.n END AS FLOAT)
+       ORDER BY grid.bucket) AS embedding
+FROM grid
+LEFT JOIN cnt ON cnt.tweet_id = grid.tweet_id AND cnt.bucket = grid.bucket
+LEFT JOIN norm ON norm.tweet_id = grid.tweet_id
+GROUP BY grid.tweet_id
+"""
