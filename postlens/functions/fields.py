@@ -47,4 +47,4 @@ def validation_reason(time_text: Column | str, id_text: Column | str) -> Column:
 def dump_day(name: Column | str) -> Column:
     """The day in a dump name ``tweet_dump_YYYY-MM-DD.csv``."""
     col = _col(name)
-    return F.try_to_date(F.regexp_extract(col, DUMP_NAME_DAY, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(col, DUMP_NAME_DAY, 1), "yyyy-MM-dd")

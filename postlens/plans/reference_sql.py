@@ -203,3 +203,102 @@ LEFT JOIN cnt ON cnt.tweet_id = grid.tweet_id AND cnt.bucket = grid.bucket
 LEFT JOIN norm ON norm.tweet_id = grid.tweet_id
 GROUP BY grid.tweet_id
 """
+
+# Dump rows with their validation outcome and typed fields.
+DUMP_CHECK_CTE = """
+WITH typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+         THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S%z') END AS ts,
+    CASE WHEN regexp_full_match(tweet_id, '[0-9]{1,19}') THEN TRY_CAST(tweet_id AS BIGINT) END AS tid,
+    TRY_CAST(regexp_extract(dump_name, '^tweet_dump_([0-9]{4}-[0-9]{2}-[0-9]{2})\\.csv$', 1) AS DATE) AS dday
+  FROM dump_rows),
+checked AS (
+  SELECT *,
+    CASE WHEN datetime = 'Datetime' AND tweet_id = 'Tweet Id' THEN 'header'
+         WHEN ts IS NULL THEN 'bad_time'
+         WHEN tid IS NULL THEN 'bad_id' END AS reason
+  FROM typed)
+"""
+
+DUMP_TYPED_SCAN_SQL = DUMP_CHECK_CTE + """
+SELECT dday AS dump_day, ts AS created_at, tid AS tweet_id, text, username FROM typed
+"""
+
+DUMP_QUARANTINE_SQL = DUMP_CHECK_CTE + """
+SELECT dump_name, datetime, tweet_id, text, username, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+DUMP_LOAD_REPORT_SQL = DUMP_CHECK_CTE + """
+SELECT dump_name, any_value(dday) AS dump_day,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS valid,
+  CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS quarantined,
+  CAST(count(DISTINCT tid) FILTER (WHERE reason IS NULL) AS BIGINT) AS posts,
+  CAST(count(*) FILTER (WHERE reason IS NULL) - count(DISTINCT tid) FILTER (WHERE reason IS NULL) AS BIGINT) AS repeats,
+  CAST(count(DISTINCT tid) FILTER (WHERE reason IS NULL AND CAST(timezone('UTC', ts) AS DATE) <> dday) AS BIGINT) AS outside_day
+FROM checked GROUP BY dump_name
+"""
+
+DUMP_LOADED_CTE = DUMP_CHECK_CTE + """
+, loaded AS (
+  SELECT tid AS tweet_id, ts AS created_at, text AS content, username,
+         CAST(timezone('UTC', ts) AS DATE) AS post_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY tid
+      ORDER BY ts DESC NULLS LAST, text ASC NULLS LAST, username ASC NULLS LAST) AS rn
+    FROM checked WHERE reason IS NULL) WHERE rn = 1)
+"""
+
+DUMP_BULK_LOAD_SQL = DUMP_LOADED_CTE + """
+SELECT tweet_id, created_at, content, username, post_date FROM loaded
+"""
+
+POSTS_DEDUPE_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, created_at, content, username, CAST(timezone('UTC', created_at) AS DATE) AS post_date FROM p
+"""
+
+POSTS_MERGE_SQL = DUMP_LOADED_CTE + """
+, p AS (
+  SELECT tweet_id, created_at, content, username FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+      ORDER BY created_at DESC NULLS LAST, content ASC NULLS LAST, username ASC NULLS LAST) AS rn
+    FROM posts) WHERE rn = 1)
+SELECT tweet_id, created_at, content, username, CAST(timezone('UTC', created_at) AS DATE) AS post_date FROM p
+UNION ALL
+SELECT * FROM loaded WHERE tweet_id NOT IN (SELECT tweet_id FROM posts)
+"""
+
+DAILY_CAP_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, created_at, content, username, post_date FROM (
+  SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS post_date,
+         row_number() OVER (PARTITION BY CAST(timezone('UTC', created_at) AS DATE)
+                            ORDER BY created_at DESC, tweet_id) AS rn
+  FROM p WHERE created_at IS NOT NULL) WHERE rn <= 50
+"""
+
+CSV_DUMP_ROUND_TRIP_SQL = """
+SELECT tweet_id, date_trunc('second', created_at) AS created_at, nullif(content, '') AS content, username,
+       CAST(timezone('UTC', created_at) AS DATE) AS post_date
+FROM posts WHERE created_at IS NOT NULL
+"""
+
+# Raw English posts, one row per id (smallest content, then user name, nulls last).
+ENGLISH_CTE = """
+WITH en AS (
+  SELECT id, date, content, "user".username AS username FROM (
+    SELECT *, row_number() OVER (PARTITION BY id
+      ORDER BY content ASC NULLS LAST, "user".username ASC NULLS LAST, date) AS rn
+    FROM scraped_posts WHERE lang = 'en') WHERE rn = 1)
+"""
+
+ENGLISH_POSTS_SQL = ENGLISH_CTE + """
+SELECT id AS tweet_id, date AS created_at, nullif(content, '') AS content, username,
+       CAST(timezone('UTC', date) AS DATE) AS post_date FROM en
+"""
+
+COLLECT_DAY_DUMP_SQL = ENGLISH_CTE + """
+SELECT date_trunc('second', date) AS datetime, id AS tweet_id, nullif(content, '') AS text, username FROM (
+  SELECT *, row_number() OVER (ORDER BY date DESC, id) AS rn FROM en
+  WHERE date >= TIMESTAMPTZ '2022-05-24 00:00:00+00' AND date < TIMESTAMPTZ '2022-05-25 00:00:00+00')
+WHERE rn <= 2000000
+"""
