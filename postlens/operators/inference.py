@@ -68,10 +68,13 @@ def linear_model_loader(path: str) -> Callable[[], Callable]:
     """A ``make_predict_fn`` that loads a saved :class:`LinearModel` once per worker."""
 
     def make_predict_fn():
-        model = LinearModel.load(path)
+        # Self-contained so that workers need only NumPy to run it.
+        with np.load(path) as data:
+            groups = {k: np.asarray(data[k], dtype=np.float64) for k in data.files}
 
         def predict(x: np.ndarray) -> dict[str, np.ndarray]:
-            return model.predict(x.astype(np.float64))
+            x = x.astype(np.float64)
+            return {name: x @ w.T for name, w in groups.items()}
 
         return predict
 

@@ -302,3 +302,94 @@ SELECT date_trunc('second', date) AS datetime, id AS tweet_id, nullif(content, '
   WHERE date >= TIMESTAMPTZ '2022-05-24 00:00:00+00' AND date < TIMESTAMPTZ '2022-05-25 00:00:00+00')
 WHERE rn <= 2000000
 """
+
+
+def dbscan_cte(epsilon: float, min_pts: int, first_two: bool = False) -> str:
+    """Brute-force DBSCAN in SQL: all pairs by ``list_distance``, components by recursion.
+
+    Defines ``pts(id, value)``, ``pairs(src, dst, distance)``, ``nb``, ``core``,
+    ``comp(id, component)`` and ``assigned(point, component, role)``.
+    """
+    value = "list_slice(value, 1, 2)" if first_two else "value"
+    return f"""
+WITH RECURSIVE v AS (
+  SELECT tweet_id, embeddings FROM post_vectors
+  WHERE embeddings IS NOT NULL AND len(embeddings) = 256 AND list_count(embeddings) = 256),
+full_pts AS (SELECT tweet_id AS id, CAST(min(embeddings) AS DOUBLE[]) AS value FROM v GROUP BY tweet_id),
+pts AS (SELECT id, {value} AS value FROM full_pts),
+pairs AS (
+  SELECT a.id AS src, b.id AS dst, list_distance(a.value, b.value) AS distance
+  FROM pts a JOIN pts b ON list_distance(a.value, b.value) <= {epsilon}),
+nb AS (SELECT src AS id, count(*) AS neighbours FROM pairs GROUP BY src),
+core AS (SELECT id FROM nb WHERE neighbours >= {min_pts}),
+ce AS (
+  SELECT p.src, p.dst FROM pairs p JOIN core c1 ON c1.id = p.src JOIN core c2 ON c2.id = p.dst),
+lab(id, root) AS (
+  SELECT id, id FROM core
+  UNION
+  SELECT ce.dst, lab.root FROM lab JOIN ce ON ce.src = lab.id WHERE lab.root < ce.dst),
+comp AS (SELECT id, min(root) AS component FROM lab GROUP BY id),
+border AS (
+  SELECT p.src AS id, min(c.component) AS component FROM pairs p JOIN comp c ON c.id = p.dst
+  WHERE p.src NOT IN (SELECT id FROM core) GROUP BY p.src),
+assigned AS (
+  SELECT pts.id AS point, coalesce(comp.component, border.component) AS component,
+         CASE WHEN comp.id IS NOT NULL THEN 'core' WHEN border.id IS NOT NULL THEN 'border' ELSE 'noise' END AS role
+  FROM pts LEFT JOIN comp ON comp.id = pts.id LEFT JOIN border ON border.id = pts.id)
+"""
+
+
+TOPIC_DBSCAN_CTE = dbscan_cte(1.0, 5)
+
+POINTS_FROM_VECTORS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, value FROM full_pts"
+EPS_NEIGHBORS_SQL = TOPIC_DBSCAN_CTE + "SELECT src, dst, distance FROM pairs"
+CORE_POINTS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, CAST(neighbours AS BIGINT) AS neighbours FROM nb WHERE neighbours >= 5"
+CONNECTED_COMPONENTS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, component FROM comp"
+DBSCAN_SQL = TOPIC_DBSCAN_CTE + "SELECT point, component, role FROM assigned"
+DBSCAN_FIRST_TWO_SQL = dbscan_cte(0.03, 5, first_two=True) + "SELECT point, component, role FROM assigned"
+CLUSTER_JOIN_SQL = TOPIC_DBSCAN_CTE + """
+SELECT full_pts.id, full_pts.value, a.component, a.role FROM full_pts LEFT JOIN assigned a ON a.point = full_pts.id
+"""
+CLUSTER_PLOT_POINTS_SQL = TOPIC_DBSCAN_CTE + """
+SELECT full_pts.id, full_pts.value[1] AS x_coord, full_pts.value[2] AS y_coord, a.component
+FROM full_pts LEFT JOIN assigned a ON a.point = full_pts.id
+"""
+CLUSTER_SUMMARY_SQL = TOPIC_DBSCAN_CTE + """
+, member AS (
+  SELECT a.component, a.role, full_pts.value FROM assigned a JOIN full_pts ON full_pts.id = a.point
+  WHERE a.component IS NOT NULL),
+elems AS (
+  SELECT component, i, avg(value[i]) AS m FROM member, range(1, 257) r(i) GROUP BY component, i),
+cent AS (SELECT component, list(m ORDER BY i) AS centroid FROM elems GROUP BY component)
+SELECT s.component, s.size, s.cores, cent.centroid FROM (
+  SELECT component, CAST(count(*) AS BIGINT) AS size, CAST(count(*) FILTER (WHERE role = 'core') AS BIGINT) AS cores
+  FROM member GROUP BY component) s JOIN cent USING (component)
+"""
+DISTINCT_COMPONENTS_SQL = TOPIC_DBSCAN_CTE + "SELECT DISTINCT component FROM assigned WHERE component IS NOT NULL"
+ASSIGNMENT_PREVIEW_SQL = TOPIC_DBSCAN_CTE + "SELECT point, component, role FROM assigned ORDER BY point LIMIT 10"
+TOPIC_EMOTION_MIX_SQL = TOPIC_DBSCAN_CTE + """
+, s AS (
+  SELECT tweet_id, emotion FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+      ORDER BY scored_at DESC NULLS LAST, emotion ASC NULLS LAST, sarcasm ASC NULLS LAST,
+               cyberbullying ASC NULLS LAST) AS rn
+    FROM sentiment) WHERE rn = 1),
+lbl AS (
+  SELECT a.component, s.emotion FROM assigned a JOIN s ON s.tweet_id = a.point
+  WHERE a.component IS NOT NULL AND s.emotion IS NOT NULL),
+tot AS (SELECT component, count(*) AS n FROM lbl GROUP BY component),
+emo AS (SELECT * FROM (VALUES ('sadness'), ('joy'), ('love'), ('anger'), ('fear'), ('surprise')) e(emotion))
+SELECT tot.component, emo.emotion, CAST(count(lbl.emotion) AS BIGINT) AS posts, count(lbl.emotion) / any_value(tot.n) AS share
+FROM tot CROSS JOIN emo LEFT JOIN lbl ON lbl.component = tot.component AND lbl.emotion = emo.emotion
+GROUP BY tot.component, emo.emotion
+"""
+CLUSTER_EXAMPLES_SQL = TOPIC_DBSCAN_CTE + """
+, p AS (
+  SELECT tweet_id, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id
+      ORDER BY created_at DESC NULLS LAST, content ASC NULLS LAST, username ASC NULLS LAST) AS rn
+    FROM posts) WHERE rn = 1 AND content IS NOT NULL)
+SELECT component, tweet_id, content FROM (
+  SELECT a.component, p.tweet_id, p.content, row_number() OVER (PARTITION BY a.component ORDER BY p.tweet_id) AS r
+  FROM assigned a JOIN p ON p.tweet_id = a.point WHERE a.component IS NOT NULL) WHERE r <= 5
+"""
