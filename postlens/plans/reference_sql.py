@@ -393,3 +393,45 @@ SELECT component, tweet_id, content FROM (
   SELECT a.component, p.tweet_id, p.content, row_number() OVER (PARTITION BY a.component ORDER BY p.tweet_id) AS r
   FROM assigned a JOIN p ON p.tweet_id = a.point WHERE a.component IS NOT NULL) WHERE r <= 5
 """
+
+CURRENT_LABELS_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, emotion, sarcasm, cyberbullying, scored_at FROM s
+"""
+
+SCORING_RUNS_SQL = LABELLED_POSTS_CTE + """
+SELECT r.scored_at, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT r.tweet_id) AS BIGINT) AS posts,
+  CAST(count(DISTINCT r.tweet_id) FILTER (WHERE p.tweet_id IS NULL) AS BIGINT) AS orphans,
+  min(CAST(timezone('UTC', p.created_at) AS DATE)) AS first_day,
+  max(CAST(timezone('UTC', p.created_at) AS DATE)) AS last_day
+FROM sentiment r LEFT JOIN p USING (tweet_id) GROUP BY r.scored_at
+"""
+
+RESCORE_CHANGES_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id
+    ORDER BY scored_at ASC, emotion ASC NULLS LAST, sarcasm ASC NULLS LAST, cyberbullying ASC NULLS LAST) AS rn
+    FROM sentiment) WHERE rn = 1),
+l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id
+    ORDER BY scored_at DESC, emotion ASC NULLS LAST, sarcasm ASC NULLS LAST, cyberbullying ASC NULLS LAST) AS rn
+    FROM sentiment) WHERE rn = 1)
+SELECT f.tweet_id, f.scored_at AS first_scored_at, l.scored_at AS last_scored_at,
+  f.emotion AS first_emotion, l.emotion AS last_emotion, f.sarcasm AS first_sarcasm, l.sarcasm AS last_sarcasm,
+  f.cyberbullying AS first_cyberbullying, l.cyberbullying AS last_cyberbullying
+FROM f JOIN l USING (tweet_id)
+WHERE f.scored_at <> l.scored_at AND (f.emotion IS DISTINCT FROM l.emotion OR f.sarcasm IS DISTINCT FROM l.sarcasm
+  OR f.cyberbullying IS DISTINCT FROM l.cyberbullying)
+"""
+
+LABEL_COVERAGE_DAILY_SQL = LABELLED_POSTS_CTE + """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS post_date, CAST(count(*) AS BIGINT) AS posts,
+  CAST(count(*) FILTER (WHERE tweet_id IN (SELECT tweet_id FROM sentiment)) AS BIGINT) AS scored,
+  CAST(count(*) FILTER (WHERE tweet_id NOT IN (SELECT tweet_id FROM sentiment)) AS BIGINT) AS unscored,
+  count(*) FILTER (WHERE tweet_id NOT IN (SELECT tweet_id FROM sentiment)) = 0 AS complete
+FROM p WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+UNSCORED_POSTS_SQL = LABELLED_POSTS_CTE + """
+SELECT tweet_id, created_at, content, username, CAST(timezone('UTC', created_at) AS DATE) AS post_date
+FROM p WHERE tweet_id NOT IN (SELECT tweet_id FROM sentiment)
+"""
