@@ -435,3 +435,41 @@ UNSCORED_POSTS_SQL = LABELLED_POSTS_CTE + """
 SELECT tweet_id, created_at, content, username, CAST(timezone('UTC', created_at) AS DATE) AS post_date
 FROM p WHERE tweet_id NOT IN (SELECT tweet_id FROM sentiment)
 """
+
+
+def export_vectors_sql(where: str, dim: int = 256) -> str:
+    """Unit-length hashed token counts of dump texts: one row per (dump, id)."""
+    return f"""
+WITH r AS (
+  SELECT dump_name, TRY_CAST(tweet_id AS BIGINT) AS tid, text FROM dump_rows
+  WHERE regexp_full_match(tweet_id, '[0-9]{{1,19}}') AND TRY_CAST(tweet_id AS BIGINT) IS NOT NULL
+    AND text IS NOT NULL AND {where}),
+one AS (SELECT dump_name, tid, min(text) AS text FROM r GROUP BY dump_name, tid),
+tok AS (SELECT dump_name, tid, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS t FROM one),
+code AS (SELECT dump_name, tid, ('0x' || left(md5(t), 8))::BIGINT AS h FROM tok),
+cnt AS (
+  SELECT dump_name, tid, h % {dim} AS bucket, sum(CASE WHEN h < 2147483648 THEN 1 ELSE -1 END) AS c
+  FROM code GROUP BY ALL),
+norm AS (SELECT dump_name, tid, sqrt(sum(c * c)) AS n FROM cnt GROUP BY ALL),
+grid AS (SELECT one.dump_name, one.tid, g.bucket FROM one CROSS JOIN range({dim}) g(bucket))
+SELECT grid.dump_name, grid.tid AS tweet_id,
+  list(CAST(CASE WHEN coalesce(norm.n, 0) = 0 THEN 0 ELSE coalesce(cnt.c, 0) / norm.n END AS FLOAT)
+       ORDER BY grid.bucket) AS embeddings
+FROM grid
+LEFT JOIN cnt ON cnt.dump_name = grid.dump_name AND cnt.tid = grid.tid AND cnt.bucket = grid.bucket
+LEFT JOIN norm ON norm.dump_name = grid.dump_name AND norm.tid = grid.tid
+GROUP BY grid.dump_name, grid.tid
+"""
+
+
+EMBEDDING_EXPORT_SQL = (
+    "SELECT tweet_id, embeddings FROM ("
+    + export_vectors_sql("dump_name = 'tweet_dump_2022-05-21.csv'")
+    + ")"
+)
+
+EMBEDDING_BACKFILL_SQL = (
+    "SELECT CAST(regexp_extract(dump_name, 'tweet_dump_([0-9-]+)\\.csv', 1) AS DATE) AS dump_day, tweet_id, embeddings FROM ("
+    + export_vectors_sql("regexp_full_match(dump_name, 'tweet_dump_[0-9]{4}-[0-9]{2}-[0-9]{2}\\.csv')")
+    + ")"
+)
