@@ -80,12 +80,13 @@ def emotion_daily(labelled: DataFrame) -> DataFrame:
 
     Every day with a labelled post gets all six emotions, absent ones at 0.
     """
+    return emotion_counts(labelled.where(F.col("created_at").isNotNull() & F.col("emotion").isNotNull()))
+
+
+def emotion_counts(dated: DataFrame) -> DataFrame:
+    """Per ``post_date`` and emotion: count and share, from rows with a day and an emotion."""
     heads = {"emotion": EMOTIONS}
-    wide = (
-        labelled.where(F.col("created_at").isNotNull() & F.col("emotion").isNotNull())
-        .groupBy("post_date")
-        .agg(*_head_counts(heads))
-    )
+    wide = dated.groupBy("post_date").agg(*_head_counts(heads))
     return _long_form(wide, ["post_date"], heads).select(
         "post_date",
         F.col("label").alias("emotion"),

@@ -473,3 +473,8 @@ EMBEDDING_BACKFILL_SQL = (
     + export_vectors_sql("regexp_full_match(dump_name, 'tweet_dump_[0-9]{4}-[0-9]{2}-[0-9]{2}\\.csv')")
     + ")"
 )
+
+STREAM_DAILY_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', d) AS DATE) AS post_date, CAST(count(*) AS BIGINT) AS posts
+FROM (SELECT id, min(date) AS d FROM scraped_posts WHERE lang = 'en' GROUP BY id) GROUP BY 1
+"""

@@ -1,0 +1,71 @@
+"""Idempotent upserts of micro-batches into date-partitioned tables.
+
+A streaming job that must keep one row per key cannot simply append: the
+same post arrives again in later files. Each micro-batch is merged instead:
+the batch's rows and the stored rows of the same keys compete under the
+table's row order, and only the partitions that hold affected rows are
+rewritten (staged first, then swapped in with dynamic partition overwrite).
+Replaying a micro-batch after a restart therefore leaves the same table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.operators.dedupe import one_per_key
+from postlens.sources.sinks import partition_overwrite
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def stream_glob(path: str) -> str:
+    """A file source path: folders stay as they are, a single file becomes a glob matching it."""
+    if os.path.isfile(path) and not any(ch in path for ch in "*?["):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def upsert(
+    batch: DataFrame,
+    target: str,
+    key: str,
+    order: list[Column],
+    partition_col: str,
+    batch_id: int,
+    decide=None,
+) -> None:
+    """Merge ``batch`` into the partitioned table at ``target`` by ``key``.
+
+    For each key the first row under ``order`` among stored and incoming rows
+    wins. ``decide`` may post-process the merged rows (for example, to label
+    only rows that came from the batch). Rows whose partition changes leave
+    their old partition, which is rewritten too.
+    """
+    spark = batch.sparkSession
+    cols = batch.columns
+    incoming = batch.withColumn("_incoming", F.lit(True))
+    if _exists(spark, target):
+        stored = spark.read.option("basePath", target).parquet(target).select(*cols).withColumn("_incoming", F.lit(False))
+        keys = incoming.select(key).distinct()
+        stored_hit = stored.join(keys, key, "left_semi")
+        merged = one_per_key(stored_hit.unionByName(incoming), [key], order)
+        touched_parts = stored_hit.select(partition_col).unionByName(merged.select(partition_col)).distinct()
+        # Other rows of the touched partitions stay as they are.
+        keep = stored.join(F.broadcast(touched_parts), stored[partition_col].eqNullSafe(touched_parts[partition_col]), "left_semi")
+        keep = keep.join(keys, key, "left_anti")
+    else:
+        merged = one_per_key(incoming, [key], order)
+        keep = None
+    if decide is not None:
+        merged = decide(merged)
+    rows = merged.select(*cols) if keep is None else keep.select(*cols).unionByName(merged.select(*cols))
+    stage = f"{target}_staging/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+    partition_overwrite(spark.read.option("basePath", stage).parquet(stage).select(*cols), target, partition_col)
