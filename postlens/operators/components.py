@@ -40,6 +40,41 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _local_contraction():
+    """Per partition: replace its edges by (node, smallest node reachable in this partition).
+
+    Connectivity is unchanged (every partition's edges become a spanning star
+    forest of the same groups), but a partition with many edges among few
+    nodes shrinks to at most one edge per node before any shuffle. Labels
+    are spread with vectorised min-propagation and pointer jumping.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        edges = pd.concat(frames, ignore_index=True)
+        nodes, inv = np.unique(np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()]), return_inverse=True)
+        m = len(edges)
+        a, b = inv[:m], inv[m:]
+        label = np.arange(len(nodes))
+        while True:
+            before = label.copy()
+            low = np.minimum(label[a], label[b])
+            np.minimum.at(label, a, low)
+            np.minimum.at(label, b, low)
+            label = label[label]
+            if np.array_equal(label, before):
+                break
+        keep = label != np.arange(len(nodes))
+        yield pd.DataFrame({"u": nodes[keep], "v": nodes[label[keep]]})
+
+    return run
+
+
 def _signature(e: DataFrame) -> tuple:
     row = e.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
     return (row.n, row.h)
@@ -52,7 +87,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     """
     checkpoint_root(nodes.sparkSession)
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    e = e.distinct().checkpoint()
+    e = e.mapInPandas(_local_contraction(), schema="u long, v long").distinct().checkpoint()
     previous = _signature(e)
     converged = False
     for _ in range(max_rounds):

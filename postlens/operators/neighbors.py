@@ -84,8 +84,14 @@ def _pairs_in_group(eps: float):
         li, ri = np.nonzero(cand)
         if len(li) == 0:
             return empty
-        diff = xl[li] - xr[ri]
-        dist = np.sqrt(np.cumsum(diff * diff, axis=1)[:, -1])
+        # Exact distance of each candidate, summed dimension by dimension in
+        # order (as the SQL definition does); memory stays O(candidates).
+        tl, tr = np.ascontiguousarray(xl.T), np.ascontiguousarray(xr.T)
+        acc = np.zeros(len(li))
+        for j in range(tl.shape[0]):
+            d = tl[j][li] - tr[j][ri]
+            acc += d * d
+        dist = np.sqrt(acc)
         keep = dist <= eps
         a, b = ids[left[li[keep]]], ids[right[ri[keep]]]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep]})
@@ -180,7 +186,7 @@ def _compare(groups: DataFrame, eps: float) -> DataFrame:
     return groups.groupBy("gkey").applyInPandas(_pairs_in_group(eps), schema=PAIR_SCHEMA)
 
 
-def exact_pairs(reps: DataFrame, eps: float, dim: int, k: int = 3, block_rows: int = 2048) -> DataFrame:
+def exact_pairs(reps: DataFrame, eps: float, dim: int, k: int = 2, block_rows: int = 2048) -> DataFrame:
     """All unordered pairs ``(a < b, distance)`` of distinct representatives within ``eps``."""
     k = min(k, dim)
     dirs = _directions(reps, dim, k)
