@@ -75,9 +75,17 @@ def _local_contraction():
     return run
 
 
-def _signature(e: DataFrame) -> tuple:
-    row = e.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return (row.n, row.h)
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every child has exactly one parent and no parent is itself a child.
+
+    Edges point from child ``u`` to a smaller parent ``v``; in this state each
+    component is a star around its smallest node, and star rounds change
+    nothing, so it is the exact stopping test.
+    """
+    parents = e.groupBy("u").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    if parents.where(F.col("lo") != F.col("hi")).limit(1).count():
+        return False
+    return e.select("v").join(parents.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -88,15 +96,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     checkpoint_root(nodes.sparkSession)
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v"))
     e = e.mapInPandas(_local_contraction(), schema="u long, v long").distinct().checkpoint()
-    previous = _signature(e)
-    converged = False
-    for _ in range(max_rounds):
+    converged = _is_star_forest(e)
+    rounds = 0
+    while not converged and rounds < max_rounds:
         e = _small_star(_large_star(e)).checkpoint()
-        current = _signature(e)
-        if current == previous:
-            converged = True
-            break
-        previous = current
+        rounds += 1
+        converged = _is_star_forest(e)
     if not converged:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every edge is (member, smallest member) of a star.

@@ -40,6 +40,7 @@ def upsert(
     partition_col: str,
     batch_id: int,
     decide=None,
+    fixed_partition: bool = False,
 ) -> None:
     """Merge ``batch`` into the partitioned table at ``target`` by ``key``.
 
@@ -47,12 +48,24 @@ def upsert(
     wins. ``decide`` may post-process the merged rows (for example, to label
     only rows that came from the batch). Rows whose partition changes leave
     their old partition, which is rewritten too.
+
+    ``fixed_partition`` declares that a key always lands in the same
+    partition (a post's day never changes); the stored rows are then read
+    only from the batch's partitions, which prunes the scan to a few days.
     """
     spark = batch.sparkSession
     cols = batch.columns
     incoming = batch.withColumn("_incoming", F.lit(True))
     if _exists(spark, target):
         stored = spark.read.option("basePath", target).parquet(target).select(*cols).withColumn("_incoming", F.lit(False))
+        if fixed_partition:
+            parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+            pcol = F.col(partition_col)
+            known = [p for p in parts if p is not None]
+            cond = pcol.isin(known) if known else F.lit(False)
+            if len(known) < len(parts):
+                cond = cond | pcol.isNull()
+            stored = stored.where(cond)
         keys = incoming.select(key).distinct()
         stored_hit = stored.join(keys, key, "left_semi")
         merged = one_per_key(stored_hit.unionByName(incoming), [key], order)

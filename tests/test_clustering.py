@@ -147,3 +147,40 @@ def test_approx_pairs_are_true_and_recall(spark, sf001):
 def test_no_cartesian_product_in_plan(spark, sf001):
     plan = C.eps_neighbors(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _union_find(nodes, edges):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, v in edges:
+        a, b = find(u), find(v)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(n), []).append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_components_match_union_find(spark, seed):
+    from postlens.operators.components import connected_components
+
+    rng = np.random.default_rng(seed)
+    nodes = list(range(0, 600, 2))
+    edges = [(int(a), int(b)) for a, b in rng.choice(nodes, size=(250, 2))]
+    # A long chain in shuffled order, which needs many rounds of naive propagation.
+    chain = list(range(1000, 1400))
+    rng.shuffle(chain)
+    edges += list(zip(chain[:-1], chain[1:]))
+    nodes += chain
+    nd = spark.createDataFrame([(n,) for n in nodes], "node long").repartition(5)
+    ed = spark.createDataFrame(edges, "u long, v long").repartition(7)
+    got = {r.node: r.component for r in connected_components(nd, ed).collect()}
+    assert got == _union_find(nodes, edges)
