@@ -171,6 +171,21 @@ def dump_bulk_load(spark: SparkSession, root: str, target: str | None = None) ->
     return read_partitioned(spark, target).select(*POST_COLUMNS)
 
 
+def csv_bulk_load(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load daily dump files (a folder or glob of CSV dumps) into the posts table.
+
+    The files are read as text with their dump names, validated like the
+    ``dump_rows`` table, bad rows go to ``<target>_quarantine``, and each
+    valid post is written once, replacing only the days being loaded.
+    """
+    from postlens.sources.dumps import csv_dump_rows
+
+    rows = csv_dump_rows(spark, path)
+    D.quarantine(rows).write.mode("overwrite").partitionBy("dump_name").parquet(f"{target}_quarantine")
+    partition_overwrite(D.load_posts(rows).select(*POST_COLUMNS), target)
+    return read_partitioned(spark, target).select(*POST_COLUMNS)
+
+
 def merge_posts(spark: SparkSession, incoming: DataFrame, target: str) -> int:
     """Upsert posts into the table at ``target``; rows already there always win.
 

@@ -55,3 +55,26 @@ def csv_dump_sink(df: DataFrame, path: str, chunk: int = 50_000, partition_by: s
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
+
+
+def csv_dump_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read dump files with every field as text, one row per data line, with the dump's name.
+
+    The output matches the ``dump_rows`` table, so the same validation,
+    quarantine and load apply to files and to that table.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in DUMP_HEADER])
+    opts = dict(READ_OPTIONS)
+    opts.pop("timestampFormat")
+    raw = spark.read.schema(schema).options(**opts).csv(path)
+    name = F.regexp_extract(F.input_file_name(), r"(tweet_dump_[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv)", 1)
+    return raw.select(
+        name.alias("dump_name"),
+        F.col(DUMP_HEADER[0]).alias("datetime"),
+        F.col(DUMP_HEADER[1]).alias("tweet_id"),
+        F.col(DUMP_HEADER[2]).alias("text"),
+        F.col(DUMP_HEADER[3]).alias("username"),
+    )

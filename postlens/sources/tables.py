@@ -51,3 +51,8 @@ def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         .option("recursiveFileLookup", "false")
         .load(path)
     )
+
+
+def embeddings_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored vector dataset ``(tweet_id, embeddings)``."""
+    return spark.read.parquet(path)

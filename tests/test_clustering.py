@@ -184,3 +184,41 @@ def test_components_match_union_find(spark, seed):
     ed = spark.createDataFrame(edges, "u long, v long").repartition(7)
     got = {r.node: r.component for r in connected_components(nd, ed).collect()}
     assert got == _union_find(nodes, edges)
+
+
+def test_custom_distance_column(spark):
+    from pyspark.sql import functions as F
+
+    from postlens.functions.vectors import euclidean_distance
+
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(size=(60, 3)), rng.normal(size=(5, 3))[:1].repeat(3, axis=0)])
+    assert _run(spark, pts, 1.2, 4, dist=euclidean_distance, block_rows=16) == _brute(pts, 1.2, 4)
+
+    def manhattan(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0), lambda s, v: s + v)
+
+    got = _run(spark, pts, 1.5, 4, dist=manhattan, block_rows=16)
+    d = np.abs(pts[:, None, :] - pts[None, :, :]).sum(-1)
+    core = (d <= 1.5).sum(1) >= 4
+    assert {p for p, (_, role) in got.items() if role == "core"} == set(np.flatnonzero(core).tolist())
+
+
+def test_basics(spark):
+    import datetime as dt
+
+    from postlens.functions.vectors import first_embedding, first_label
+    from postlens.operators import basics as B
+
+    raw = spark.createDataFrame(
+        [(1, dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc), "hi", ("u",), "en"),
+         (2, dt.datetime(2022, 5, 2, tzinfo=dt.timezone.utc), None, None, "es")],
+        "id long, date timestamp, content string, user struct<username string>, lang string",
+    )
+    assert [r.tweet_id for r in B.post_project(B.lang_filter(raw)).collect()] == [1]
+    assert B.slice_count(B.drop_null_text(B.post_project(raw))) == 1
+    assert B.slice_count(B.date_eq_filter(B.post_project(raw), "2022-05-02")) == 1
+    docs = B.document_assemble(B.post_project(raw)).select(first_label("document").alias("l"), first_embedding("document").alias("e"))
+    assert [(r.l, r.e) for r in docs.orderBy("l").collect()] == [(None, None), ("hi", None)]
+    vec = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0]), (3, None), (4, [1.0, None])], "i int, v array<float>")
+    assert [r.id for r in B.vector_dim_filter(B.points_project(vec, "i", "v"), 2).collect()] == [1]

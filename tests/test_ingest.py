@@ -114,3 +114,20 @@ def test_dedupe_is_idempotent(spark, sf001, scratch):
     once.select(F.col("tweet_id"), "created_at", "content", "username").write.parquet(f"{scratch}/src/posts.parquet")
     twice = ingest.posts_dedupe(spark, f"{scratch}/src", target=f"{scratch}/b")
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_csv_files_bulk_load(spark, sf001, scratch):
+    from postlens.functions.dates import post_day
+    from postlens.sources.tables import read_table
+
+    for day in ("2022-05-24", "2022-05-25"):
+        ingest.collect_day_dump(spark, sf001, day=day, out=f"{scratch}/dumps")
+    loaded = ingest.csv_bulk_load(spark, f"{scratch}/dumps/*", f"{scratch}/posts")
+    want = ingest.flatten_english(read_table(spark, sf001, "scraped_posts")).where(
+        F.col("post_date").isin(dt.date(2022, 5, 24), dt.date(2022, 5, 25))
+    )
+    # Dumps keep whole seconds of the posting time.
+    want = want.withColumn("created_at", F.date_trunc("second", "created_at"))
+    got = sorted(tuple(r) for r in loaded.collect())
+    exp = sorted(tuple(r) for r in want.select(*ingest.POST_COLUMNS).collect())
+    assert got == exp
