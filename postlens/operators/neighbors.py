@@ -34,7 +34,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +54,25 @@ def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _pairs_in_group(eps: float):
+    """Kernel for one group: pairs within ``eps`` among its rows (Arrow in, Arrow out).
+
+    Rows with side 0 are compared among themselves (upper triangle); rows
+    with side 1 are compared with rows with side 2. Candidates come from the
+    Gram form with a safety margin; each is then checked with the exact
+    distance.
+    """
     eps2 = eps * eps
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64"),
-                              "distance": pd.Series(dtype="float64")})
-        if pdf.empty:
+    def run(table: pa.Table) -> pa.Table:
+        empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()),
+                          "distance": pa.array([], pa.float64())})
+        n = table.num_rows
+        if n == 0:
             return empty
-        side = pdf["side"].to_numpy()
-        ids = pdf["rep"].to_numpy()
-        vecs = np.stack(pdf["value"].to_numpy()).astype(np.float64)
+        side = table.column("side").to_numpy()
+        ids = table.column("rep").to_numpy()
+        values = table.column("value").combine_chunks()
+        vecs = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
         if (side == 0).any():
             left = right = np.flatnonzero(side == 0)
             same = True
@@ -94,7 +103,7 @@ def _pairs_in_group(eps: float):
         dist = np.sqrt(acc)
         keep = dist <= eps
         a, b = ids[left[li[keep]]], ids[right[ri[keep]]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep]})
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep]})
 
     return run
 
@@ -183,7 +192,7 @@ def _neighbour_cell_members(df: DataFrame, k: int) -> DataFrame:
 
 def _compare(groups: DataFrame, eps: float) -> DataFrame:
     # The kernel is a closure, shipped to the workers by value.
-    return groups.groupBy("gkey").applyInPandas(_pairs_in_group(eps), schema=PAIR_SCHEMA)
+    return groups.groupBy("gkey").applyInArrow(_pairs_in_group(eps), schema=PAIR_SCHEMA)
 
 
 def exact_pairs(reps: DataFrame, eps: float, dim: int, k: int = 2, block_rows: int = 2048) -> DataFrame:
