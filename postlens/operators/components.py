@@ -88,10 +88,13 @@ def _is_star_forest(e: DataFrame) -> bool:
     return e.select("v").join(parents.select(F.col("u").alias("v")), "v", "left_semi").limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60, verify: bool = False) -> DataFrame:
     """``(node, component)`` for every node; ``component`` is the smallest node connected to it.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (any direction).
+    ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (any
+    direction). Rounds stop at the exact fixed point (a star forest); if it is
+    not reached within ``max_rounds`` the job fails. ``verify`` additionally
+    checks every input edge against the labels (one more pass over the edges).
     """
     checkpoint_root(nodes.sparkSession)
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v"))
@@ -104,10 +107,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         converged = _is_star_forest(e)
     if not converged:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every edge is (member, smallest member) of a star.
+    # At the fixed point every edge is (member, smallest member) of a star.
     parent = e.groupBy("u").agg(F.min("v").alias("p"))
     labels = nodes.select("node").distinct().join(parent.withColumnRenamed("u", "node"), "node", "left")
-    labels = labels.select("node", F.least(F.coalesce("p", "node"), F.col("node")).alias("component")).checkpoint()
+    labels = labels.select("node", F.least(F.coalesce("p", "node"), F.col("node")).alias("component"))
+    if not verify:
+        return labels
     bad = (
         edges.join(labels.withColumnRenamed("node", "u").withColumnRenamed("component", "cu"), "u")
         .join(labels.withColumnRenamed("node", "v").withColumnRenamed("component", "cv"), "v")

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the exploration and trend jobs return.
+"""DuckDB SQL that states what the jobs return.
 
 Each constant is a complete query over the tables registered as views under
 their own names. The test suite runs them next to the Spark jobs and compares
@@ -169,7 +169,7 @@ best AS (
 
 
 def classify_sql(head: str) -> str:
-    """Reference SQL for one head's label and best score per post."""
+    """DuckDB SQL for one head's label and best score per post."""
     return TOKEN_COUNTS_CTE + f"""
 SELECT p.tweet_id, b.label AS {head}, CAST(b.score AS DOUBLE) AS score
 FROM p LEFT JOIN best b ON b.tweet_id = p.tweet_id AND b.head = '{head}'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.dbscan import dbscan
 from postlens.plans import clustering as C
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 
@@ -182,7 +182,7 @@ def test_components_match_union_find(spark, seed):
     nodes += chain
     nd = spark.createDataFrame([(n,) for n in nodes], "node long").repartition(5)
     ed = spark.createDataFrame(edges, "u long, v long").repartition(7)
-    got = {r.node: r.component for r in connected_components(nd, ed).collect()}
+    got = {r.node: r.component for r in connected_components(nd, ed, verify=True).collect()}
     assert got == _union_find(nodes, edges)
 
 

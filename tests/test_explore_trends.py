@@ -1,11 +1,11 @@
-"""Exploration and trend jobs against their DuckDB reference SQL."""
+"""Exploration and trend jobs against their DuckDB SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from postlens.plans import explore, trends
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_matches_expected_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), duck(sf001, sql), ordered=ordered)
 
 

@@ -1,4 +1,4 @@
-"""Raw feed, dump and posts-table jobs against DuckDB reference SQL."""
+"""Raw feed, dump and posts-table jobs against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.cap import cap_per_day
 from postlens.plans import ingest
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 

@@ -1,4 +1,4 @@
-"""Hashed encoder and linear heads against DuckDB reference SQL."""
+"""Hashed encoder and linear heads against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.plans import labelling
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 

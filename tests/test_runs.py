@@ -1,10 +1,10 @@
-"""Stored-label bookkeeping jobs against DuckDB reference SQL."""
+"""Stored-label bookkeeping jobs against DuckDB SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from postlens.plans import runs
 from tests.oracle import assert_same, duck
 
@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 

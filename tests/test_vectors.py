@@ -1,13 +1,13 @@
-"""Vector export jobs against DuckDB reference SQL."""
+"""Vector export jobs against DuckDB SQL."""
 
 from __future__ import annotations
 
-from postlens.plans import reference_sql as R
+from postlens.plans import expected_sql as R
 from postlens.plans import vectors
 from tests.oracle import assert_same, duck
 
 
-def test_export_matches_reference_sql(spark, sf001, scratch):
+def test_export_matches_expected_sql(spark, sf001, scratch):
     assert_same(vectors.embedding_export(spark, sf001, out=scratch), duck(sf001, R.EMBEDDING_EXPORT_SQL))
 
 
