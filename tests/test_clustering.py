@@ -210,6 +210,7 @@ def test_basics(spark):
     from postlens.functions.vectors import first_embedding, first_label
     from postlens.operators import basics as B
 
+    # Made-up raw posts.
     raw = spark.createDataFrame(
         [(1, dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc), "hi", ("u",), "en"),
          (2, dt.datetime(2022, 5, 2, tzinfo=dt.timezone.utc), None, None, "es")],

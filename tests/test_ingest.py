@@ -37,6 +37,7 @@ def test_odd_rows(spark, odd, job, sql):
 
 
 def test_cap_matches_brute_force_with_ties(spark):
+    # Made-up posts over two days.
     base = dt.datetime(2022, 5, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
     rows = []
     for i in range(200):
@@ -90,6 +91,7 @@ def test_merge_twice_changes_nothing(spark, sf001, scratch):
 
 
 def test_merge_adds_new_posts_and_keeps_existing(spark, scratch):
+    # Made-up posts: id 1 exists already, id 2 is new.
     existing = spark.createDataFrame(
         [(1, dt.datetime(2022, 5, 1, 1, tzinfo=dt.timezone.utc), "old", "a", dt.date(2022, 5, 1))],
         "tweet_id long, created_at timestamp, content string, username string, post_date date",

@@ -31,6 +31,7 @@ def test_odd_rows(spark, odd, job, sql):
 def test_token_rules(spark):
     from postlens.functions.text import tokens
 
+    # Made-up text with mixed case, punctuation, digits, another script and an emoji.
     df = spark.createDataFrame([("Héllo, WORLD_x 12 日本語 😀 a-b",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(tokens("t")).collect()]
     assert got == [["héllo", "world", "x", "12", "日本語", "a", "b"], [], None]
