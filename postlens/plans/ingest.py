@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlens.functions.dates import as_date, dump_file_name, post_day
+from postlens.functions.dates import dump_file_name, post_day
 from postlens.operators import dumps as D
 from postlens.operators.cap import cap_per_day
 from postlens.operators.dedupe import latest_posts, one_per_key
 from postlens.operators.labelled import day_window_filter
-from postlens.schemas import DUMP_HEADER, POSTS as POSTS_SCHEMA
+from postlens.schemas import DUMP_HEADER, DUMP_TYPED
 from postlens.session import new_work_dir
 from postlens.sources.dumps import csv_dump_scan, csv_dump_sink
 from postlens.sources.sinks import partition_overwrite
@@ -128,11 +129,8 @@ def csv_dump_round_trip(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-def csv_dump_schema_with_day():
-    from pyspark.sql import types as T
-
-    from postlens.schemas import DUMP_TYPED
-
+def csv_dump_schema_with_day() -> T.StructType:
+    """The typed dump schema plus the ``post_date`` folder column."""
     return T.StructType(DUMP_TYPED.fields + [T.StructField("post_date", T.DateType())])
 
 

@@ -119,7 +119,6 @@ def test_dedupe_is_idempotent(spark, sf001, scratch):
 
 
 def test_csv_files_bulk_load(spark, sf001, scratch):
-    from postlens.functions.dates import post_day
     from postlens.sources.tables import read_table
 
     for day in ("2022-05-24", "2022-05-25"):
