@@ -129,8 +129,9 @@ def daily_volume(posts_one_per_id: DataFrame) -> DataFrame:
     )
 
 
-def _by_day(key: str):
-    return Window.partitionBy(key).orderBy(F.unix_date("post_date"))
+def _by_day(key):
+    keys = [key] if isinstance(key, str) else list(key)
+    return Window.partitionBy(*keys).orderBy(F.unix_date("post_date"))
 
 
 def emotion_day_over_day(daily: DataFrame, key: str = "emotion") -> DataFrame:
@@ -170,19 +171,21 @@ def with_baseline(daily: DataFrame, days: int = 7, key: str = "emotion") -> Data
     return daily.withColumn("baseline", F.avg("share").over(trailing))
 
 
-def emotion_spike(daily: DataFrame, days: int = 7, k: int = 1, key: str = "emotion") -> DataFrame:
+def emotion_spike(daily: DataFrame, days: int = 7, k: int = 1, key="emotion") -> DataFrame:
     """Per label, the ``k`` days whose share most exceeds its trailing baseline.
 
     Days with no earlier day in the window are not candidates; ties go to the
-    earlier day.
+    earlier day. ``key`` names the label column (or columns, such as
+    ``["head", "label"]``).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     scored = with_baseline(daily, days, key).where(F.col("baseline").isNotNull())
     scored = scored.withColumn("excess", F.col("share") - F.col("baseline"))
-    rank = Window.partitionBy(key).orderBy(F.col("excess").desc(), F.col("post_date").asc())
+    rank = Window.partitionBy(*keys).orderBy(F.col("excess").desc(), F.col("post_date").asc())
     return (
         scored.withColumn("rank", F.row_number().over(rank))
         .where(F.col("rank") <= k)
-        .select(key, "rank", "post_date", "share", "baseline", "excess")
+        .select(*keys, "rank", "post_date", "share", "baseline", "excess")
     )
 
 

@@ -478,3 +478,21 @@ STREAM_DAILY_VOLUME_SQL = """
 SELECT CAST(timezone('UTC', d) AS DATE) AS post_date, CAST(count(*) AS BIGINT) AS posts
 FROM (SELECT id, min(date) AS d FROM scraped_posts WHERE lang = 'en' GROUP BY id) GROUP BY 1
 """
+
+LABEL_SPIKE_SQL = LABELLED_POSTS_CTE + DOMAIN_CTE + """
+, sel AS (SELECT * FROM lab WHERE post_date IS NOT NULL AND label IS NOT NULL),
+days AS (SELECT head, post_date, count(*) AS n FROM sel GROUP BY ALL),
+daily AS (
+  SELECT d.head, days.post_date, d.label, count(sel.tweet_id) / any_value(days.n) AS share
+  FROM days JOIN dom d ON d.head = days.head
+  LEFT JOIN sel ON sel.head = d.head AND sel.label = d.label AND sel.post_date = days.post_date
+  GROUP BY d.head, days.post_date, d.label),
+based AS (
+  SELECT a.*, (SELECT avg(b.share) FROM daily b WHERE b.head = a.head AND b.label = a.label
+                 AND b.post_date BETWEEN a.post_date - 7 AND a.post_date - 1) AS baseline
+  FROM daily a)
+SELECT head, label, CAST(rank AS INTEGER) AS rank, post_date, share, baseline, excess FROM (
+  SELECT *, share - baseline AS excess,
+         row_number() OVER (PARTITION BY head, label ORDER BY share - baseline DESC, post_date) AS rank
+  FROM based WHERE baseline IS NOT NULL) WHERE rank <= 1
+"""

@@ -60,3 +60,12 @@ def emotion_trend_report(spark: SparkSession, root: str, days: int = 7) -> DataF
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Posts per UTC day, each post counted once."""
     return T.daily_volume(latest_posts(read_table(spark, root, POSTS)))
+
+
+def label_spike(spark: SparkSession, root: str, days: int = 7, k: int = 1) -> DataFrame:
+    """Per head and label, the days whose share most exceeds the trailing week's mean.
+
+    The emotion spike generalised to sarcasm and cyberbullying labels, for
+    spotting days when, say, racism labels surge.
+    """
+    return T.emotion_spike(label_daily(spark, root), days=days, k=k, key=["head", "label"])

@@ -21,6 +21,7 @@ CASES = [
     (trends.spike_drilldown, R.SPIKE_DRILLDOWN_SQL, True),
     (trends.emotion_trend_report, R.EMOTION_TREND_REPORT_SQL, False),
     (trends.daily_volume, R.DAILY_VOLUME_SQL, False),
+    (trends.label_spike, R.LABEL_SPIKE_SQL, False),
 ]
 
 
