@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import checkpoint_root
+from postlens.session import cut_lineage
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -96,13 +96,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     not reached within ``max_rounds`` the job fails. ``verify`` additionally
     checks every input edge against the labels (one more pass over the edges).
     """
-    checkpoint_root(nodes.sparkSession)
     e = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    e = e.mapInPandas(_local_contraction(), schema="u long, v long").distinct().checkpoint()
+    e = cut_lineage(e.mapInPandas(_local_contraction(), schema="u long, v long").distinct())
     converged = _is_star_forest(e)
     rounds = 0
     while not converged and rounds < max_rounds:
-        e = _small_star(_large_star(e)).checkpoint()
+        e = cut_lineage(_small_star(_large_star(e)))
         rounds += 1
         converged = _is_star_forest(e)
     if not converged:

@@ -14,7 +14,7 @@ from postlens.operators.dbscan import DbscanResult, dbscan
 from postlens.operators.dedupe import current_labels, latest_posts
 from postlens.operators.neighbors import approx_pairs, collapse_duplicates, exact_pairs, expand_pairs
 from postlens.schemas import CLUSTERS, EMOTIONS
-from postlens.session import new_work_dir
+from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.sinks import clusters_csv_sink
 from postlens.sources.tables import POST_VECTORS, POSTS, SENTIMENT, read_table
 
@@ -52,21 +52,21 @@ def _topic_dbscan(spark: SparkSession, root: str, epsilon: float, min_pts: int,
 def eps_neighbors(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON) -> DataFrame:
     """Every ordered pair of points within ``epsilon``, self pairs included."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
-    reps = reps.checkpoint()
+    reps = cut_lineage(reps)
     return expand_pairs(exact_pairs(reps, epsilon, DIM), members)
 
 
 def eps_neighbors_approx(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON) -> DataFrame:
     """Neighbour pairs from random-projection hashing: exact distances, a few pairs missed."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
-    reps = reps.checkpoint()
+    reps = cut_lineage(reps)
     return expand_pairs(approx_pairs(reps, epsilon, DIM), members)
 
 
 def core_points(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON, min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Points with at least ``min_pts`` neighbours (themselves included)."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
-    reps = reps.checkpoint()
+    reps = cut_lineage(reps)
     from postlens.operators.dbscan import neighbour_counts
 
     counts = neighbour_counts(reps, exact_pairs(reps, epsilon, DIM))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlens.operators import training as TR
 from postlens.operators.dedupe import latest_posts
 from postlens.schemas import HEADS
-from postlens.session import new_work_dir
+from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.tables import LABELLED_POSTS, POSTS, read_partitioned, read_table
 
 
@@ -18,7 +18,7 @@ def train_heads(spark: SparkSession, root: str, out: str) -> DataFrame:
     labelled = read_table(spark, root, LABELLED_POSTS)
     report = []
     for head in HEADS:
-        examples = TR.clean_examples(labelled, head).checkpoint()
+        examples = cut_lineage(TR.clean_examples(labelled, head))
         train, test = TR.split(examples)
         model = TR.head_pipeline(head).fit(train)
         model.write().overwrite().save(f"{out}/{head}")

@@ -38,3 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/postlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder (set up on first use).
+
+    Used where a plan is reused several times or grows round after round:
+    the data is written once, and a lost executor recomputes only from the
+    checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
