@@ -223,3 +223,22 @@ def test_basics(spark):
     assert [(r.l, r.e) for r in docs.orderBy("l").collect()] == [(None, None), ("hi", None)]
     vec = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0]), (3, None), (4, [1.0, None])], "i int, v array<float>")
     assert [r.id for r in B.vector_dim_filter(B.points_project(vec, "i", "v"), 2).collect()] == [1]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    coords=st.lists(
+        st.tuples(st.integers(-6, 6), st.integers(-6, 6)), min_size=1, max_size=40
+    ),
+    eps_tenths=st.integers(5, 30),
+    min_pts=st.integers(1, 5),
+)
+def test_dbscan_property_matches_brute_force(spark, coords, eps_tenths, min_pts):
+    # Points on a half-unit grid, so exact ties at distance epsilon and repeated points are common.
+    pts = np.array([[x / 2.0, y / 2.0] for x, y in coords])
+    eps = eps_tenths / 10.0
+    assert _run(spark, pts, eps, min_pts, block_rows=8) == _brute(pts, eps, min_pts)
