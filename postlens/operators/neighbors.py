@@ -13,9 +13,10 @@ Exact search (``exact_pairs``)
     or adjacent cells in every direction. Cells that hold many vectors are
     cut into chunks of at most ``block_rows``; every pair of (cell, chunk)
     that can hold a neighbour pair becomes one group, and each group is
-    compared with NumPy in ``applyInPandas``. Every unordered pair is
-    compared in exactly one group, and group memory is bounded by the chunk
-    size whatever the data size or skew.
+    compared with NumPy in ``applyInArrow``. A vector also travels, as a
+    halo row, to its lower neighbour cells only, where it meets each home
+    chunk once. Every unordered pair is compared in exactly one group, and
+    group memory is bounded by the chunk size whatever the data size or skew.
 
 Approximate search (``approx_pairs``)
     ``tables`` hash tables, each keyed by ``floor((x . g + b) / width)`` over
@@ -56,8 +57,10 @@ def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _pairs_in_group(eps: float):
     """Kernel for one group: pairs within ``eps`` among its rows (Arrow in, Arrow out).
 
-    Rows with side 0 are compared among themselves (upper triangle); rows
-    with side 1 are compared with rows with side 2. Candidates come from the
+    When the group has rows with side 0 (home rows of one cell chunk), they
+    are compared among themselves (upper triangle) and with the rows with
+    side 2 (halo rows from neighbouring cells); otherwise rows with side 1
+    are compared with rows with side 2. Candidates come from the
     Gram form with a safety margin; each is then checked with the exact
     distance.
     """
@@ -74,11 +77,13 @@ def _pairs_in_group(eps: float):
         values = table.column("value").combine_chunks()
         vecs = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
         if (side == 0).any():
-            left = right = np.flatnonzero(side == 0)
-            same = True
+            # Home rows among themselves (upper triangle), and against halo rows.
+            home = np.flatnonzero(side == 0)
+            left, right = home, np.concatenate([home, np.flatnonzero(side == 2)])
+            same = len(home)
         else:
             left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
-            same = False
+            same = 0
         if len(left) == 0 or len(right) == 0:
             return empty
         xl, xr = vecs[left], vecs[right]
@@ -89,7 +94,7 @@ def _pairs_in_group(eps: float):
         slack = 1e-6 * (1.0 + sq_l[:, None] + sq_r[None, :])
         cand = approx <= eps2 + slack
         if same:
-            cand = np.triu(cand, k=1)
+            cand[:, :same] = np.triu(cand[:, :same], k=1)
         li, ri = np.nonzero(cand)
         if len(li) == 0:
             return empty
@@ -159,35 +164,25 @@ def _same_cell_members(df: DataFrame) -> DataFrame:
     return x.select(gkey.alias("gkey"), side.alias("side"), "rep", "value")
 
 
-def _neighbour_cell_members(df: DataFrame, k: int) -> DataFrame:
-    """Group memberships for pairs between a cell and its forward neighbours."""
+def _halo_members(df: DataFrame, k: int) -> DataFrame | None:
+    """Group memberships that bring each row to its lower neighbour cells.
+
+    A row of cell ``c`` goes, as a halo row (side 2), to every non-empty cell
+    ``c - o`` for each forward offset ``o``, once per chunk of that cell, so
+    it meets each home chunk there exactly once. Pairs across cells are thus
+    compared only in the lower cell's groups.
+    """
     offsets = [o for o in itertools.product((-1, 0, 1), repeat=k) if next((v for v in o if v != 0), 0) > 0]
     if not offsets:
         return None
-    cells = df.select("cell", "chunks").distinct()
+    cells = df.select(F.col("cell").alias("other"), F.col("chunks").alias("ochunks")).distinct()
     off = F.explode(F.array(*[F.array(*[F.lit(v).cast("long") for v in o]) for o in offsets])).alias("off")
-    fwd = df.select("rep", "value", "cell", "chunk", off).withColumn(
-        "other", F.zip_with("cell", "off", lambda a, b: a + b)
-    )
-    # As the left side: pair with every chunk of the forward neighbour cell.
-    left = fwd.join(cells.withColumnRenamed("cell", "other").withColumnRenamed("chunks", "ochunks"), "other")
-    left = left.select(
-        "rep", "value", "cell", "chunk", "other", F.explode(F.sequence(F.lit(0), F.col("ochunks") - 1)).alias("j")
-    ).select(
-        F.concat(F.col("cell"), F.array(F.col("chunk").cast("long")), F.col("other"), F.array(F.col("j").cast("long"))).alias("gkey"),
-        F.lit(1).alias("side"), "rep", "value",
-    )
-    bwd = df.select("rep", "value", "cell", "chunk", off).withColumn(
-        "other", F.zip_with("cell", "off", lambda a, b: a - b)
-    )
-    right = bwd.join(cells.withColumnRenamed("cell", "other").withColumnRenamed("chunks", "ochunks"), "other")
-    right = right.select(
-        "rep", "value", "cell", "chunk", "other", F.explode(F.sequence(F.lit(0), F.col("ochunks") - 1)).alias("j")
-    ).select(
-        F.concat(F.col("other"), F.array(F.col("j").cast("long")), F.col("cell"), F.array(F.col("chunk").cast("long"))).alias("gkey"),
-        F.lit(2).alias("side"), "rep", "value",
-    )
-    return left.unionByName(right)
+    down = df.select("rep", "value", "cell", off).withColumn("other", F.zip_with("cell", "off", lambda a, b: a - b))
+    down = down.join(cells, "other")
+    i = F.explode(F.sequence(F.lit(0), F.col("ochunks") - 1)).alias("i")
+    down = down.select("rep", "value", "other", i)
+    key = F.concat(F.col("other"), F.array(F.col("i").cast("long")), F.col("other"), F.array(F.col("i").cast("long")))
+    return down.select(key.alias("gkey"), F.lit(2).alias("side"), "rep", "value")
 
 
 def _compare(groups: DataFrame, eps: float) -> DataFrame:
@@ -202,9 +197,9 @@ def exact_pairs(reps: DataFrame, eps: float, dim: int, k: int = 2, block_rows: i
     celled = reps.select("rep", "value", _project(F.col("value"), dirs, eps).alias("cell"))
     celled = _chunked(celled, "cell", block_rows)
     groups = _same_cell_members(celled)
-    nb = _neighbour_cell_members(celled, k)
-    if nb is not None:
-        groups = groups.unionByName(nb)
+    halo = _halo_members(celled, k)
+    if halo is not None:
+        groups = groups.unionByName(halo)
     return _compare(groups, eps)
 
 
