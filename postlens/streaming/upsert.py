@@ -50,23 +50,28 @@ def upsert(
     their old partition, which is rewritten too.
 
     ``fixed_partition`` declares that a key always lands in the same
-    partition (a post's day never changes); the stored rows are then read
-    only from the batch's partitions, which prunes the scan to a few days.
+    partition (a post's day never changes), which saves the narrow key scan
+    that otherwise finds the days where the batch's keys are stored.
     """
     spark = batch.sparkSession
     cols = batch.columns
     incoming = batch.withColumn("_incoming", F.lit(True))
     if _exists(spark, target):
-        stored = spark.read.option("basePath", target).parquet(target).select(*cols).withColumn("_incoming", F.lit(False))
-        if fixed_partition:
-            parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
-            pcol = F.col(partition_col)
-            known = [p for p in parts if p is not None]
-            cond = pcol.isin(known) if known else F.lit(False)
-            if len(known) < len(parts):
-                cond = cond | pcol.isNull()
-            stored = stored.where(cond)
+        table = spark.read.option("basePath", target).parquet(target)
         keys = incoming.select(key).distinct()
+        # Only day partitions that can hold a batch key are read in full: the
+        # batch's own days and, unless a key's day is fixed, the days where a
+        # narrow (key, day) scan finds the batch's keys.
+        parts = {r[0] for r in batch.select(partition_col).distinct().collect()}
+        if not fixed_partition:
+            hit = table.select(key, partition_col).join(keys, key, "left_semi").select(partition_col).distinct()
+            parts |= {r[0] for r in hit.collect()}
+        pcol = F.col(partition_col)
+        known = sorted(p for p in parts if p is not None)
+        cond = pcol.isin(known) if known else F.lit(False)
+        if None in parts:
+            cond = cond | pcol.isNull()
+        stored = table.where(cond).select(*cols).withColumn("_incoming", F.lit(False))
         stored_hit = stored.join(keys, key, "left_semi")
         merged = one_per_key(stored_hit.unionByName(incoming), [key], order)
         touched_parts = stored_hit.select(partition_col).unionByName(merged.select(partition_col)).distinct()
