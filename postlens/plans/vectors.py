@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,22 +72,29 @@ def embedding_backfill(
     names = sorted(r.dump_name for r in rows.select("dump_name").distinct().collect() if _is_dump(r.dump_name))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    done = 0
-    for name in names:
-        path = f"{out}/{vector_set_name(model, _day_of(name))}"
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        if marker.getFileSystem(conf).exists(marker):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        embeddings_sink(dump_vectors(rows.where(F.col("dump_name") == F.lit(name))), path)
-        done += 1
-        log.info("exported vectors of %s", name)
+
+    def exported(name: str) -> bool:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{out}/{vector_set_name(model, _day_of(name))}/_SUCCESS")
+        return bool(marker.getFileSystem(conf).exists(marker))
+
+    todo = [n for n in names if not exported(n)]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    if todo:
+        # One scan of the dump rows for all dumps still to do, kept by dump
+        # name in this run's own staging folder; each export then reads only
+        # its dump's partition.
+        stage = f"{out}/_rows_{uuid.uuid4().hex[:12]}"
+        rows.where(F.col("dump_name").isin(todo)).write.partitionBy("dump_name").parquet(stage)
+        staged = spark.read.option("basePath", stage).parquet(stage)
+        for name in todo:
+            path = f"{out}/{vector_set_name(model, _day_of(name))}"
+            embeddings_sink(dump_vectors(staged.where(F.col("dump_name") == F.lit(name))), path)
+            log.info("exported vectors of %s", name)
     frames = []
     for name in names:
         path = f"{out}/{vector_set_name(model, _day_of(name))}"
-        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-        if marker.getFileSystem(conf).exists(marker):
+        if exported(name):
             frames.append(spark.read.parquet(path).select(F.lit(_day_of(name)).alias("dump_day"), "tweet_id", "embeddings"))
     if not frames:
         return spark.createDataFrame([], "dump_day date, tweet_id bigint, embeddings array<float>")
