@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from postlens.session import cut_lineage
 
+FOREST_ROWS = 1_000_000
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -40,37 +42,46 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _contract(u, v):
+    """``(node, smallest node reachable)`` for every node of these edges that is not itself the smallest."""
+    import numpy as np
+
+    nodes, inv = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = inv[: len(u)], inv[len(u) :]
+    label = np.arange(len(nodes))
+    while True:
+        before = label.copy()
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+        if np.array_equal(label, before):
+            break
+    keep = label != np.arange(len(nodes))
+    return nodes[keep], nodes[label[keep]]
+
+
 def _local_contraction():
     """Per partition: replace its edges by (node, smallest node reachable in this partition).
 
     Connectivity is unchanged (every partition's edges become a spanning star
     forest of the same groups), but a partition with many edges among few
-    nodes shrinks to at most one edge per node before any shuffle. Labels
-    are spread with vectorised min-propagation and pointer jumping.
+    nodes shrinks to at most one edge per node before any shuffle. Edges are
+    folded in batch by batch, and the forest is passed on whenever it holds
+    ``FOREST_ROWS`` nodes, so memory stays bounded.
     """
 
     def run(batches):
         import numpy as np
         import pandas as pd
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        edges = pd.concat(frames, ignore_index=True)
-        nodes, inv = np.unique(np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()]), return_inverse=True)
-        m = len(edges)
-        a, b = inv[:m], inv[m:]
-        label = np.arange(len(nodes))
-        while True:
-            before = label.copy()
-            low = np.minimum(label[a], label[b])
-            np.minimum.at(label, a, low)
-            np.minimum.at(label, b, low)
-            label = label[label]
-            if np.array_equal(label, before):
-                break
-        keep = label != np.arange(len(nodes))
-        yield pd.DataFrame({"u": nodes[keep], "v": nodes[label[keep]]})
+        u = v = np.zeros(0, np.int64)
+        for batch in batches:
+            u, v = _contract(np.concatenate([u, batch["u"].to_numpy()]), np.concatenate([v, batch["v"].to_numpy()]))
+            if len(u) >= FOREST_ROWS:
+                yield pd.DataFrame({"u": u, "v": v})
+                u = v = np.zeros(0, np.int64)
+        yield pd.DataFrame({"u": u, "v": v})
 
     return run
 
