@@ -1,13 +1,58 @@
-"""Corpus jobs over a data folder: each reads ``<folder>/documents.parquet`` whole and returns one row per document."""
+"""Corpus jobs over a data folder.
+
+Each reads the whole of ``<folder>/documents.parquet`` (and ``labels.parquet``
+or ``benchmark.parquet`` where it learns from labels or looks for benchmark
+items) and returns one row per document unless it says otherwise.
+
+Jobs that learn from labels leave out a fixed part of the documents, chosen by
+the CRC-32 of the id, so that their accuracy can be measured on the rest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.llm import near_dedup
+from postlens.llm import credentials, decontamination, near_dedup, quality_model, quality_rules
 from postlens.sources.tables import read_table
 
+LIKELY = 0.3
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and the one document of each group to keep."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    return quality_rules.judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality; a fifth of the labels is held out."""
+    scores = quality_model.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(5) != 0)
+    return scores.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that stands in a document, also with other numbers or names: one row per document and item."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in every document: counts by kind, a digest of the certain ones, and all spans."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["rank"] < len(credentials.BASE))
+    counts = [
+        F.size(F.filter(spans, lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind.name}")
+        for rank, kind in enumerate(credentials.BASE)
+    ]
+    copied = F.size(F.filter(base, lambda s: s["owners"] >= credentials.WIDELY)).cast("long")
+    return credentials.found_credentials(read_table(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(credentials.as_text(base), 256).alias("base_sha256"), credentials.as_text(spans).alias("spans"), copied.alias("n_widely_copied")
+    )

@@ -105,8 +105,9 @@ class Texts:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
             return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(self.data) + 1)[starts])
 
-    def words(self) -> Words:
-        solid = ~_IS_SPACE[self.data]
+    def words(self, solid: np.ndarray | None = None) -> Words:
+        """All words; ``solid`` marks the bytes that belong to one where that isn't every byte but white space."""
+        solid = ~_IS_SPACE[self.data] if solid is None else solid
         edge = np.zeros(len(self.data) + 1, bool)
         edge[1:-1] = solid[1:] != solid[:-1]
         if len(solid):
