@@ -10,10 +10,12 @@ the CRC-32 of the id, so that their accuracy can be measured on the rest.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import credentials, decontamination, near_dedup, quality_model, quality_rules
+from postlens.llm import credentials, decontamination, near_dedup, pair_merges, quality_model, quality_rules, token_store
 from postlens.sources.tables import read_table
 
 LIKELY = 0.3
@@ -56,3 +58,17 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     return credentials.found_credentials(read_table(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(credentials.as_text(base), 256).alias("base_sha256"), credentials.as_text(spans).alias("spans"), copied.alias("n_widely_copied")
     )
+
+
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by pair merges and decoded again, as the number of tokens and digests of both."""
+    return pair_merges.encoded(read_table(spark, folder, "documents"), _vocabulary(), digests=True)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, read from newly written token shards that end documents with id 2."""
+    return token_store.stored_documents(token_store.new_store(read_table(spark, folder, "documents"), _vocabulary(), end_id=2))
