@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import credentials, decontamination, near_dedup, pair_merges, quality_model, quality_rules, token_store
+from postlens.llm import credentials, decontamination, language, near_dedup, pair_merges, quality_model, quality_rules, token_store, toxicity
 from postlens.sources.tables import read_table
 
 LIKELY = 0.3
@@ -72,3 +72,14 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum, read from newly written token shards that end documents with id 2."""
     return token_store.stored_documents(token_store.new_store(read_table(spark, folder, "documents"), _vocabulary(), end_id=2))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by its text; a third of the documents is held out from learning."""
+    return language.predicted_languages(read_table(spark, folder, "documents"), _fold(3) != 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a quarter of the labels is held out."""
+    scores = toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(4) != 2)
+    return scores.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
