@@ -222,3 +222,9 @@ def contaminated(
         return spark.createDataFrame([], FOUND)
     found = written(reduce(DataFrame.unionAll, parts), "leaks")
     return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("reworded").alias("reworded"))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", coverage: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns. Rows without an id stay."""
+    leaks = contaminated(docs, benchmark, id_col, text_col, coverage=coverage)
+    return docs.join(leaks.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)

@@ -257,3 +257,18 @@ def near_duplicates(
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    Of rows that repeat an id with the same text, one stays. Rows without an id all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, words, threshold)
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias(id_col)).distinct()
+    left = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(repeated, id_col, "left_anti").unionByName(once)

@@ -138,15 +138,38 @@ def judged(
     empty and fail. A null stratum is one of its own. The number of strata
     must be small, as each gets its own cutoffs.
     """
+    measured, cutoffs = _learned(docs, labels, id_col, text_col, stratum_col, label_col, risk, level)
+    return measured.select(
+        "doc_id", *(f"stats.{n}" for n in BASE_COUNTS), base_failed().alias("base_failed"), (~base_failed() & ~_rejected(cutoffs)).alias("kept")
+    )
+
+
+def good_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    stratum_col: str = "lang",
+    label_col: str = "quality",
+    risk: float = 0.02,
+    level: float = 0.05,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judged` keeps, with all their columns.
+
+    Texts are measured again rather than joined to the verdicts, so no text is shuffled.
+    """
+    _, cutoffs = _learned(docs, labels, id_col, text_col, stratum_col, label_col, risk, level)
+    measured = with_statistics(docs.withColumn("stratum", _stratum(stratum_col)), text_col, [*docs.columns, "stratum"])
+    return measured.where(~base_failed() & ~_rejected(cutoffs)).select(docs.columns)
+
+
+def _learned(docs, labels, id_col, text_col, stratum_col, label_col, risk, level) -> tuple[DataFrame, dict[tuple[str, str], int]]:
+    """``(doc_id, stratum, stats)`` of all rows, and the cutoffs."""
     measured = with_statistics(docs, text_col, [id_col, stratum_col]).select(
         F.col(id_col).alias("doc_id"), _stratum(stratum_col).alias("stratum"), "stats"
     )
     measured = written(measured, "statistics")
-    cutoffs = learn_cutoffs(measured.join(_labels(labels, id_col, label_col), "doc_id"), risk, level)
-    failed = base_failed()
-    return measured.select(
-        "doc_id", *(f"stats.{n}" for n in BASE_COUNTS), failed.alias("base_failed"), (~failed & ~_rejected(cutoffs)).alias("kept")
-    )
+    return measured, learn_cutoffs(measured.join(_labels(labels, id_col, label_col), "doc_id"), risk, level)
 
 
 def _labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:

@@ -116,7 +116,12 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     toxic = counts(1, None, LEAST_DOCS)
     clean = counts(0, set(toxic), 1)
     weights = {t: _weight(n, docs[1], clean.get(t, 0), docs[0]) for t, n in toxic.items()}
-    best = sorted((-w, t) for t, w in weights.items() if w >= LEAST_WEIGHT)[:MOST_TERMS]
+    longer: dict[str, float] = {}  # the highest weight of a term that goes on after this one
+    for term, weight in weights.items():
+        for k in range(2, len(term)):
+            longer[term[:k]] = max(weight, longer.get(term[:k], weight))
+    # Where a longer term says as much, the shorter one adds only other words.
+    best = sorted((-w, t) for t, w in weights.items() if w >= LEAST_WEIGHT and w > longer.get(t, 0.0))[:MOST_TERMS]
     return {t: -w for w, t in best}
 
 
@@ -138,21 +143,22 @@ def automaton(lexicon: dict[str, float], exceptions: tuple[str, ...]) -> ahocora
 
 
 def toxic_weights(column: pa.Array, terms: ahocorasick.Automaton) -> np.ndarray:
-    """Per text, the summed weights of its terms over the root of its length in hundreds of letters."""
+    """Per text, the summed weights of its different terms over the root of its length in hundreds of letters."""
     text, starts = folded(column)
-    heaviest: dict[int, float] = {}
+    heaviest: dict[int, tuple[float, int]] = {}
     excused: list[tuple[int, int]] = []
     for end, (length, weight) in terms.iter(text) if len(terms) else ():
         begin = end + 1 - length
         if weight is None:
             excused.append((begin, end))
         else:
-            heaviest[begin] = max(weight, heaviest.get(begin, 0.0))
+            heaviest[begin] = max((weight, length), heaviest.get(begin, (0.0, 0)))
     for begin, end in excused:
         for at in range(begin, end):
             heaviest.pop(at, None)
     owners = np.searchsorted(starts, np.fromiter(heaviest, np.int64, len(heaviest)), side="right") - 1
-    sums = np.bincount(owners, np.fromiter(heaviest.values(), float, len(heaviest)), minlength=len(starts) - 1)
+    once = {(owner, text[at : at + n]): w for owner, (at, (w, n)) in zip(owners.tolist(), heaviest.items(), strict=True)}
+    sums = np.bincount(np.array([o for o, _ in once], np.int64), list(once.values()), minlength=len(starts) - 1)
     return sums / np.sqrt(1 + np.diff(starts) / 100)
 
 
