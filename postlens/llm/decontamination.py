@@ -211,12 +211,12 @@ def contaminated(
     """``(doc_id, item_id, matched, reworded)``: every benchmark item that a document holds.
 
     ``matched`` is the share of the item's words found; ``reworded`` tells that
-    some numbers, names or units differ. Null and empty texts and items match
+    some numbers, names or units differ. Null and empty texts and items, and items without an id, match
     nothing. Repeated rows of ``docs`` or ``benchmark`` give one result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    wanted = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).where("text is not null").distinct()
+    wanted = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).dropna().distinct()
     parts = [texts.mapInArrow(_found(spark.sparkContext.broadcast(items), coverage), FOUND) for items in _blocks(wanted)]
     if not parts:
         return spark.createDataFrame([], FOUND)

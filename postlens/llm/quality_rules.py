@@ -159,8 +159,10 @@ def good_documents(
     Texts are measured again rather than joined to the verdicts, so no text is shuffled.
     """
     _, cutoffs = _learned(docs, labels, id_col, text_col, stratum_col, label_col, risk, level)
-    measured = with_statistics(docs.withColumn("stratum", _stratum(stratum_col)), text_col, [*docs.columns, "stratum"])
-    return measured.where(~base_failed() & ~_rejected(cutoffs)).select(docs.columns)
+    names = {c: f"given_{i}" for i, c in enumerate(docs.columns)}  # so that no column is mistaken for one made here
+    given = docs.toDF(*names.values()).withColumn("stratum", _stratum(names[stratum_col]))
+    measured = with_statistics(given, names[text_col], given.columns)
+    return measured.where(~base_failed() & ~_rejected(cutoffs)).select(*names.values()).toDF(*names)
 
 
 def _learned(docs, labels, id_col, text_col, stratum_col, label_col, risk, level) -> tuple[DataFrame, dict[tuple[str, str], int]]:

@@ -60,12 +60,13 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     for k in range(3):
         covered[at + k] = True
 
-    breaks = np.flatnonzero(data == 0x0A)
+    is_break = np.append(data == 0x0A, False)
+    breaks = np.flatnonzero(is_break)
     starts = np.unique(np.concatenate([texts.starts[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
     ends = np.minimum(np.append(starts[1:], len(data)), len(data))
     line_owner = np.searchsorted(texts.starts, starts, side="right") - 1
-    ends = ends - ((ends > starts) & (data[np.maximum(ends - 1, 0)] == 0x0A))
+    ends = ends - ((ends > starts) & is_break[ends - 1])
     solid = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends, line_owner = starts[solid], ends[solid], line_owner[solid]
     same = again(within(texts.hashes(starts, ends), line_owner))

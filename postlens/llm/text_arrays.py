@@ -55,7 +55,7 @@ _CACHED: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept between calls."""
-    if len(_CACHED.get(base, ())) < n:
+    if base not in _CACHED or len(_CACHED[base]) < n:
         _CACHED[base] = _powers(base, max(n, CHUNK_BYTES // 4))
     return _CACHED[base][:n]
 
