@@ -98,13 +98,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("text"), part.column("label"), pa.array(lowest, pa.int64())], ["text", "label", "near"])
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Terms and weights from rows with ``doc_id``, ``text`` and ``label`` (1 toxic, 0 clean)."""
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+def learn_lexicon(docs: DataFrame, known: DataFrame) -> dict[str, float]:
+    """Terms and weights from texts (``doc_id``, ``text``) and their labels (``doc_id``, ``label``: 1 toxic, 0 clean)."""
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return {}
     share = F.when(F.col("label") == 1, SAMPLE / sizes[1]).otherwise(SAMPLE / sizes[0])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000).select("text", "label")
+    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    # The sample has about 2 * SAMPLE ids at any size of the corpus, so it can go to all texts.
+    chosen = docs.join(F.broadcast(sample), "doc_id").select("text", "label")
     chosen = written(chosen.mapInArrow(_signatures, "text string, label int, near long").dropDuplicates(["near", "label"]).drop("near"), "toxicity-sample")
     docs = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
 
@@ -199,7 +201,7 @@ def toxicity_scores(
     given = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(F.max(label_col).cast("int").alias("label"))
     known = known.where(train)
-    lexicon = learn_lexicon(given.join(known, "doc_id"))
+    lexicon = learn_lexicon(given, known)
     weighed = written(given.mapInArrow(_scored(lexicon, exceptions), "doc_id long, weight double"), "toxicity")
     curve = fit_isotonic(weighed.join(known, "doc_id"), "weight", "label")
     rows = weighed.select("doc_id", F.coalesce(~train, F.lit(True)).alias("held_out"), "weight")
