@@ -21,14 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.word_tokens import Encoded, TextEncoder, Vocabulary, vocabulary
-
-
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a vocabulary: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
+from postlens.llm.word_tokens import Encoded, TextEncoder, Vocabulary, byte_letters, vocabulary
 
 
 class PairIndex:

@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from postlens.llm.shared_files import read_file, write_file
 from postlens.llm.tables import written
 from postlens.llm.wavelet import WaveletMatrix
-from postlens.llm.word_tokens import Encoded, TextEncoder, vocabulary
+from postlens.llm.word_tokens import Codes, Encoded, TextEncoder, byte_letters, gather, vocabulary
 from postlens.session import new_work_dir
 
 MAGIC = np.frombuffer(b"TOKWAVE1", np.uint8)
@@ -29,17 +31,32 @@ SHARD_TOKENS = 4_000_000
 
 
 def library_encoder(path: str) -> Callable[[list[str]], Encoded]:
-    """Encodes lists of words with the tokenizer in file ``path``."""
+    """Encodes lists of normalised words with the tokenizer in file ``path``.
+
+    The words are split here and each distinct piece is given to the library once,
+    with its bytes as the letters of the vocabulary, so the library's own
+    normalising and splitting is switched off.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.normalizer = tokenizer.pre_tokenizer = None
+    split, letters = regex.compile(vocabulary(path).split), dict(enumerate(byte_letters()))
 
     def encode(words: list[str]) -> Encoded:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for own in ids for i in own], np.uint32), np.concatenate([[0], np.cumsum([len(own) for own in ids], dtype=np.int64)])
+        codes = Codes()
+        pieces = [[codes[w]] if w.isalpha() else [codes[p] for p in split.findall(w)] for w in words]
+        texts = [p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(letters) for p in codes]
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        starts = np.concatenate([[0], np.cumsum([len(own) for own in ids], dtype=np.int64)])
+        used = np.fromiter(chain.from_iterable(pieces), np.int64)
+        out, ends = gather(flat, starts, used)
+        first = np.concatenate([[0], np.cumsum([len(own) for own in pieces], dtype=np.int64)])
+        return out, np.concatenate([[0], ends])[first]
 
     return encode
 

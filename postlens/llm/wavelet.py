@@ -56,6 +56,10 @@ class Plane:
         return low
 
 
+def _narrow(depth: int) -> type:
+    return np.uint16 if depth <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """``len``, ``get``, ``count``, ``find`` and ``all`` over a row of token ids."""
 
@@ -64,9 +68,10 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, order = [], ids.astype(np.uint32)
-        for bit in range(max(1, int(order.max()).bit_length() if len(order) else 1) - 1, -1, -1):
-            ones = (order >> np.uint32(bit)) & np.uint32(1) == 1
+        depth = max(1, int(ids.max()).bit_length() if len(ids) else 1)
+        planes, order = [], ids.astype(_narrow(depth))
+        for bit in range(depth - 1, -1, -1):
+            ones = (order & order.dtype.type(1 << bit)) != 0
             planes.append(Plane.of(ones))
             order = np.concatenate([order[~ones], order[ones]])
         return cls(len(ids), planes)
@@ -111,13 +116,13 @@ class WaveletMatrix:
 
     def all(self) -> np.ndarray:
         """All ids: the splits undone from the last plane to the first."""
-        ids = np.zeros(self._n, np.uint32)
+        ids = np.zeros(self._n, _narrow(len(self._planes)))
         for bit, plane in enumerate(reversed(self._planes)):
             ones, order = plane.bits(self._n), ids
             ids = np.empty_like(order)
             ids[~ones] = order[: plane.zeros]
-            ids[ones] = order[plane.zeros :] | np.uint32(1 << bit)
-        return ids
+            ids[ones] = order[plane.zeros :] | ids.dtype.type(1 << bit)
+        return ids.astype(np.uint32)
 
     def to_bytes(self) -> bytes:
         head = np.array([self._n, len(self._planes), *(p.zeros for p in self._planes)], "<i8")

@@ -78,7 +78,22 @@ def normal_words(text: str) -> list[str]:
     return text.split()
 
 
-class _Codes(dict):
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a vocabulary: itself if printable, else the next one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
+
+
+def gather(ids: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words numbered ``codes`` in a row, and where each word's end."""
+    low = starts[codes]
+    n = starts[codes + 1] - low
+    ends = np.cumsum(n)
+    return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - ends + n, n)], ends
+
+
+class Codes(dict):
     """Numbers words in the order of their first use."""
 
     def __missing__(self, word: str) -> int:
@@ -95,7 +110,7 @@ class TextEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self._codes = _Codes({s: k for k, s in enumerate(self._special)})
+        self._codes = Codes({s: k for k, s in enumerate(self._special)})
         self._ids = np.array(list(self._special.values()), np.uint32)
         self._starts = np.arange(len(self._special) + 1)
 
@@ -113,11 +128,6 @@ class TextEncoder:
             self._starts = np.concatenate([self._starts, self._starts[-1] + starts[1:]])
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
 
-    def _ids_of(self, codes: np.ndarray) -> np.ndarray:
-        low, n = self._starts[codes], self._starts[codes + 1] - self._starts[codes]
-        ends = np.cumsum(n)
-        return self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - ends + n, n)]
-
     def stream(self, batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         """Each batch without its texts, and the ids of each of its rows. Null texts have none.
 
@@ -130,14 +140,15 @@ class TextEncoder:
         def ready() -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
             self._encode_new()
             for batch, codes in held:
-                yield batch, [self._ids_of(own) for own in codes]
+                yield batch, [gather(self._ids, self._starts, own)[0] for own in codes]
             held.clear()
             if len(self._codes) > MOST_NEW_WORDS:
                 self._reset()
 
         for whole in batches:
             for batch in chunks(whole, text_col):
-                codes = [np.array(list(map(self._codes.__getitem__, self._words(t.as_py()))), np.int32) for t in batch.column(text_col)]
+                texts = map(self._words, batch.column(text_col).to_pylist())
+                codes = [np.fromiter(map(self._codes.__getitem__, words_), np.int32, len(words_)) for words_ in texts]
                 held.append((batch.drop_columns([text_col]), codes))
                 words += sum(map(len, codes))
                 if words >= MOST_WORDS or len(self._codes) - len(self._starts) >= MOST_NEW_WORDS:
