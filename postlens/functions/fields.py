@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
-ID_SHAPE = r"^[0-9]{1,19}$"
-DUMP_NAME_DAY = r"^tweet_dump_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
+ID_SHAPE = r"^[0-9]{1,19}\z"
+DUMP_NAME_DAY = r"^tweet_dump_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def _col(c: Column | str) -> Column:

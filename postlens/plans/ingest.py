@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from pyspark.sql import types as T
 from postlens.functions.dates import dump_file_name, post_day
 from postlens.operators import dumps as D
 from postlens.operators.cap import cap_per_day
-from postlens.operators.dedupe import latest_posts, one_per_key
+from postlens.operators.dedupe import latest_posts, one_per_key, post_order
 from postlens.operators.labelled import day_window_filter
 from postlens.schemas import DUMP_HEADER, DUMP_TYPED
 from postlens.session import new_work_dir
 from postlens.sources.dumps import csv_dump_scan, csv_dump_sink
 from postlens.sources.sinks import partition_overwrite
 from postlens.sources.tables import DUMP_ROWS, POSTS, SCRAPED_POSTS, read_partitioned, read_table
+from postlens.streaming.upsert import stored_rows, upsert
 
 POST_COLUMNS = ("tweet_id", "created_at", "content", "username", "post_date")
 
@@ -147,7 +149,7 @@ def dump_quarantine(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or new_work_dir(spark, "quarantine")
     bad = D.quarantine(read_table(spark, root, DUMP_ROWS))
     bad.write.mode("overwrite").partitionBy("dump_name").parquet(out)
-    return spark.read.parquet(out).select("dump_name", "datetime", "tweet_id", "text", "username", "reason")
+    return spark.read.schema(bad.schema).parquet(out).select("dump_name", "datetime", "tweet_id", "text", "username", "reason")
 
 
 def dump_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -159,14 +161,18 @@ def dump_bulk_load(spark: SparkSession, root: str, target: str | None = None) ->
     """Validate all dumps, quarantine bad rows, and load valid posts once each.
 
     The posts table at ``target`` is written partitioned by ``post_date``;
-    only the days being loaded are replaced, so loading the same dumps again
+    posts already there are merged with, so loading the same dumps again
     leaves the table unchanged. Bad rows go to ``<target>_quarantine``.
     """
-    target = target or new_work_dir(spark, "posts")
-    rows = read_table(spark, root, DUMP_ROWS)
-    D.quarantine(rows).write.mode("overwrite").partitionBy("dump_name").parquet(f"{target}_quarantine")
-    partition_overwrite(D.load_posts(rows).select(*POST_COLUMNS), target)
-    return read_partitioned(spark, target).select(*POST_COLUMNS)
+    return _load_dumps(spark, read_table(spark, root, DUMP_ROWS), target or new_work_dir(spark, "posts"))
+
+
+def _load_dumps(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
+    """Merge valid rows into the posts at ``target``, so that loading dumps one by one equals loading them together."""
+    partition_overwrite(D.quarantine(rows), f"{target}_quarantine", "dump_name")
+    posts = D.load_posts(rows).select(*POST_COLUMNS)
+    upsert(posts, target, "tweet_id", post_order(), "post_date", uuid.uuid4().hex)
+    return stored_rows(spark, target, "tweet_id", posts.schema).select(*POST_COLUMNS)
 
 
 def csv_bulk_load(spark: SparkSession, path: str, target: str) -> DataFrame:
@@ -174,14 +180,12 @@ def csv_bulk_load(spark: SparkSession, path: str, target: str) -> DataFrame:
 
     The files are read as text with their dump names, validated like the
     ``dump_rows`` table, bad rows go to ``<target>_quarantine``, and each
-    valid post is written once, replacing only the days being loaded.
+    valid post is merged into the posts already there.
     """
     from postlens.sources.dumps import csv_dump_rows
 
     rows = csv_dump_rows(spark, path)
-    D.quarantine(rows).write.mode("overwrite").partitionBy("dump_name").parquet(f"{target}_quarantine")
-    partition_overwrite(D.load_posts(rows).select(*POST_COLUMNS), target)
-    return read_partitioned(spark, target).select(*POST_COLUMNS)
+    return _load_dumps(spark, rows, target)
 
 
 def merge_posts(spark: SparkSession, incoming: DataFrame, target: str) -> int:

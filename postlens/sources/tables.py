@@ -7,6 +7,7 @@ Other formats go through :func:`table_scan`, which takes any Spark connector.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlens.session import use_utc
 
@@ -42,11 +43,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table_scan(spark, table_path(root, name))
 
 
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table written partitioned by ``post_date`` (partition pruning applies)."""
+def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Read a table written partitioned by ``post_date`` (partition pruning applies).
+
+    With ``schema``, a table without any rows can be read too.
+    """
     use_utc(spark)
+    reader = spark.read.format(fmt)
     return (
-        spark.read.format(fmt)
+        (reader.schema(schema) if schema else reader)
         .option("basePath", path)
         .option("recursiveFileLookup", "false")
         .load(path)

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.operators.dedupe import one_per_key
 from postlens.sources.sinks import partition_overwrite
@@ -32,22 +33,30 @@ def stream_glob(path: str) -> str:
     return path
 
 
+def stored_rows(spark: SparkSession, target: str, key: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a table kept by :func:`upsert`, without the placeholders of emptied partitions."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", target).parquet(target).where(F.col(key).isNotNull())
+
+
 def upsert(
     batch: DataFrame,
     target: str,
     key: str,
     order: list[Column],
     partition_col: str,
-    batch_id: int,
+    batch_id: int | str,
     decide=None,
     fixed_partition: bool = False,
 ) -> None:
     """Merge ``batch`` into the partitioned table at ``target`` by ``key``.
 
     For each key the first row under ``order`` among stored and incoming rows
-    wins. ``decide`` may post-process the merged rows (for example, to label
+    wins; between equal rows the stored one does. ``decide`` may post-process the merged rows (for example, to label
     only rows that came from the batch). Rows whose partition changes leave
-    their old partition, which is rewritten too.
+    their old partition, which is rewritten too. A partition that loses its last
+    row keeps one placeholder whose other columns are null, because an overwrite only
+    replaces partitions that get rows; :func:`stored_rows` leaves it out.
 
     ``fixed_partition`` declares that a key always lands in the same
     partition (a post's day never changes), which saves the narrow key scan
@@ -57,7 +66,7 @@ def upsert(
     cols = batch.columns
     incoming = batch.withColumn("_incoming", F.lit(True))
     if _exists(spark, target):
-        table = spark.read.option("basePath", target).parquet(target)
+        table = stored_rows(spark, target, key, batch.schema)
         keys = incoming.select(key).distinct()
         # Only day partitions that can hold a batch key are read in full: the
         # batch's own days and, unless a key's day is fixed, the days where a
@@ -73,7 +82,7 @@ def upsert(
             cond = cond | pcol.isNull()
         stored = table.where(cond).select(*cols).withColumn("_incoming", F.lit(False))
         stored_hit = stored.join(keys, key, "left_semi")
-        merged = one_per_key(stored_hit.unionByName(incoming), [key], order)
+        merged = one_per_key(stored_hit.unionByName(incoming), [key], [*order, F.col("_incoming").asc()])
         touched_parts = stored_hit.select(partition_col).unionByName(merged.select(partition_col)).distinct()
         # Other rows of the touched partitions stay as they are.
         keep = stored.join(F.broadcast(touched_parts), stored[partition_col].eqNullSafe(touched_parts[partition_col]), "left_semi")
@@ -84,6 +93,13 @@ def upsert(
     if decide is not None:
         merged = decide(merged)
     rows = merged.select(*cols) if keep is None else keep.select(*cols).unionByName(merged.select(*cols))
+    if keep is not None:
+        left = rows.select(partition_col).distinct()
+        same = stored_hit[partition_col].eqNullSafe(left[partition_col])
+        emptied = stored_hit.select(partition_col).distinct().join(left, same, "left_anti")
+        nothing = [F.col(c) if c == partition_col else F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in cols]
+        rows = rows.unionByName(emptied.select(*nothing))
     stage = f"{target}_staging/batch={batch_id}"
     rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    partition_overwrite(spark.read.option("basePath", stage).parquet(stage).select(*cols), target, partition_col)
+    staged = spark.read.schema(batch.schema).option("basePath", stage).parquet(stage)
+    partition_overwrite(staged.select(*cols), target, partition_col)

@@ -132,3 +132,30 @@ def test_csv_files_bulk_load(spark, sf001, scratch):
     got = sorted(tuple(r) for r in loaded.collect())
     exp = sorted(tuple(r) for r in want.select(*ingest.POST_COLUMNS).collect())
     assert got == exp
+
+
+def _dump_rows(spark, *rows):
+    """Made-up dump rows of one day each."""
+    return spark.createDataFrame(list(rows), "dump_name string, datetime string, tweet_id string, text string, username string")
+
+
+def test_loading_dumps_one_by_one_equals_loading_them_together(spark, scratch):
+    first = [("tweet_dump_2022-05-21.csv", f"2022-05-21 10:00:0{k}+00:00", str(k), f"t{k}", "u") for k in range(1, 6)]
+    second = [
+        ("tweet_dump_2022-05-22.csv", "2022-05-21 23:59:30+00:00", "8", "spilled over", "u"),
+        ("tweet_dump_2022-05-22.csv", "2022-05-22 08:00:00+00:00", "9", "next day", "u"),
+        ("tweet_dump_2022-05-22.csv", "2022-05-22 09:00:00+00:00", "1", "moved", "u"),
+        ("tweet_dump_2022-05-22.csv", "2022-05-22 09:00:00+00:00", "10\n", "id ends in a line break", "u"),
+    ]
+    ingest._load_dumps(spark, _dump_rows(spark, *first), f"{scratch}/steps")
+    steps = ingest._load_dumps(spark, _dump_rows(spark, *second), f"{scratch}/steps")
+    whole = ingest._load_dumps(spark, _dump_rows(spark, *first, *second), f"{scratch}/whole")
+    assert sorted(steps.collect()) == sorted(whole.collect())
+    assert steps.count() == 7
+
+
+def test_a_day_that_loses_its_last_post_is_emptied(spark, scratch):
+    for day in ("21", "22"):
+        rows = _dump_rows(spark, (f"tweet_dump_2022-05-{day}.csv", f"2022-05-{day} 10:00:00+00:00", "1", "same post", "u"))
+        found = ingest._load_dumps(spark, rows, f"{scratch}/posts").collect()
+    assert [str(r["post_date"]) for r in found] == ["2022-05-22"]
