@@ -58,6 +58,12 @@ def latest_posts(posts: DataFrame, since=None) -> DataFrame:
     return one_per_key(df, ["tweet_id"], post_order()).withColumn("post_date", post_day("created_at"))
 
 
+def latest_days(posts: DataFrame) -> DataFrame:
+    """``(tweet_id, created_at, post_date)`` as in :func:`latest_posts`, without reading or shuffling texts."""
+    latest = posts.groupBy("tweet_id").agg(F.max("created_at").alias("created_at"))
+    return latest.withColumn("post_date", post_day("created_at"))
+
+
 def current_labels(sentiment: DataFrame) -> DataFrame:
     """One label row per ``tweet_id``: the latest scoring run wins."""
     df = sentiment.select("tweet_id", "emotion", "sarcasm", "cyberbullying", "scored_at")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import runs as R
 from postlens.operators.dedupe import current_labels as resolve_labels
-from postlens.operators.dedupe import latest_posts
+from postlens.operators.dedupe import latest_days, latest_posts
 from postlens.sources.tables import POSTS, SENTIMENT, read_table
 
 
@@ -17,7 +17,7 @@ def current_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def scoring_runs(spark: SparkSession, root: str) -> DataFrame:
     """Past labelling runs: rows, posts, orphans and the post days covered."""
-    return R.scoring_runs(read_table(spark, root, SENTIMENT), latest_posts(read_table(spark, root, POSTS)))
+    return R.scoring_runs(read_table(spark, root, SENTIMENT), latest_days(read_table(spark, root, POSTS)))
 
 
 def rescore_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def rescore_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def label_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day: posts, scored and unscored, to plan backfills."""
-    return R.label_coverage_daily(latest_posts(read_table(spark, root, POSTS)), read_table(spark, root, SENTIMENT))
+    return R.label_coverage_daily(latest_days(read_table(spark, root, POSTS)), read_table(spark, root, SENTIMENT))
 
 
 def unscored_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import labelled as L
 from postlens.operators import trends as T
-from postlens.operators.dedupe import latest_posts
+from postlens.operators.dedupe import latest_days
 from postlens.sources.tables import POSTS, SENTIMENT, read_table
 
 PERIOD = ("2022-05-01", "2022-07-12")
@@ -59,7 +59,7 @@ def emotion_trend_report(spark: SparkSession, root: str, days: int = 7) -> DataF
 
 def daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Posts per UTC day, each post counted once."""
-    return T.daily_volume(latest_posts(read_table(spark, root, POSTS)))
+    return T.daily_volume(latest_days(read_table(spark, root, POSTS)))
 
 
 def label_spike(spark: SparkSession, root: str, days: int = 7, k: int = 1) -> DataFrame:
