@@ -58,7 +58,7 @@ def _day_of(dump: str):
 
 
 def embedding_backfill(
-    spark: SparkSession, root: str, out: str | None = None, model: str = MODEL, stop_after: int | None = None
+    spark: SparkSession, root: str, out: str | None = None, model: str = MODEL
 ) -> DataFrame:
     """Export vectors for every dump, one dataset per dump, skipping dumps already done.
 
@@ -78,8 +78,6 @@ def embedding_backfill(
         return bool(marker.getFileSystem(conf).exists(marker))
 
     todo = [n for n in names if not exported(n)]
-    if stop_after is not None:
-        todo = todo[:stop_after]
     if todo:
         # One scan of the dump rows for all dumps still to do, kept by dump
         # name in this run's own staging folder; each export then reads only

@@ -80,3 +80,16 @@ def assert_same(df, expected: pd.DataFrame, ordered: bool = False) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"row {i} differs:\n spark  {a}\n duckdb {b}"
+
+
+def stop_at_call(monkeypatch, module, name: str, call: int) -> None:
+    """Make ``module.name`` raise at its ``call``-th use, as a job that is stopped half way."""
+    real, calls = getattr(module, name), []
+
+    def counted(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == call:
+            raise InterruptedError(name)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, counted)

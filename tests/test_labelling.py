@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.plans import labelling
 from postlens.plans import expected_sql as R
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, stop_at_call
 
 CASES = [
     (labelling.classify_emotion, R.CLASSIFY_EMOTION_SQL),
@@ -58,10 +58,12 @@ def test_label_date_range_appends_labels(spark, sf001, scratch):
     assert_same(out.drop("scored_at"), want)
 
 
-def test_backfill_resumes_and_reruns(spark, sf001, scratch):
+def test_backfill_resumes_and_reruns(spark, sf001, scratch, monkeypatch):
     target = f"{scratch}/b"
-    part = labelling.score_backfill(spark, sf001, "2022-05-01", "2022-05-20", days=5, target=target, stop_after=2)
-    assert part.select(F.max("post_date")).first()[0].isoformat() <= "2022-05-10"
+    labelling.score_backfill(spark, sf001, "2022-05-01", "2022-05-05", days=5, target=target)  # the range is extended below
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        stop_at_call(m, labelling, "partition_overwrite", 3)
+        labelling.score_backfill(spark, sf001, "2022-05-01", "2022-05-20", days=5, target=target)
     full = labelling.score_backfill(spark, sf001, "2022-05-01", "2022-05-20", days=5, target=target)
     first = sorted(tuple(r) for r in full.collect())
     again = sorted(tuple(r) for r in labelling.score_backfill(spark, sf001, "2022-05-01", "2022-05-20", days=5, target=target).collect())
