@@ -101,7 +101,7 @@ def found_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def as_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*(F.lit(k.name) for k in KINDS))
-    one = lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])
+    one = lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])
     return F.array_join(F.transform(spans, one), ",")
 
 

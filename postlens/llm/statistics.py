@@ -48,7 +48,7 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     """
     data, words = texts.data, texts.words()
     owners, hashes = words.owners(), words.hashes()
-    count = lambda at: np.bincount(at, minlength=len(texts))
+    count = lambda at: np.bincount(at, minlength=len(texts))
 
     first_bytes = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     sizes = first_bytes[words.ends] - first_bytes[words.starts]

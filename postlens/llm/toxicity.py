@@ -44,7 +44,7 @@ LEAST_WEIGHT = 1.0
 LOOKALIKES = (
     "0134578@$" "авеорсухікмнт" "αβεικνορτυχ",
     "oieastbas" "abeopcyxikmht" "abeikvoptux",
-)
+)
 
 #: Harmless phrases around a word that is an insult elsewhere.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "loser bracket", "pond scum", "soap scum")

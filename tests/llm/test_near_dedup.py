@@ -13,7 +13,7 @@ from postlens.llm import near_dedup
 def made_up_corpus() -> list[tuple[int, str]]:
     """Copies edited more and more, a passage that many texts share, and short texts."""
     rng = random.Random(3)
-    word = lambda: f"w{rng.randrange(4000)}"
+    word = lambda: f"w{rng.randrange(4000)}"
     texts, passage = [], [word() for _ in range(60)]
     for size in (30, 120, 400):
         base = [word() for _ in range(size)]
