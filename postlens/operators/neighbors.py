@@ -1,29 +1,34 @@
 """Epsilon-neighbour search over vectors, exact and approximate.
 
 Both searches work on *distinct* vectors: identical vectors (reposts, the
-same bot text) are first collapsed into one weighted representative, so a
-hot group of copies never turns into a quadratic number of pairs inside one
-task. Callers expand representatives back to points where they need to.
-
-Exact search (``exact_pairs``)
+same bot text) are first collapsed into one weighted representative. Callers
+expand representatives back to points where they need to.
+
+The searches deal the representatives out into comparison groups
+(:func:`exact_groups`, :func:`approx_groups`), and a NumPy kernel compares
+each group in ``applyInArrow``. A group holds up to ``block_rows`` home rows
+and up to about as many halo rows (rows are spread by hash), however dense a
+region is. What a kernel returns is up to the caller: all pairs
+(:func:`pairs_within`), weighted neighbour counts (:func:`neighbour_counts`)
+or the links between dense points (:func:`core_links`). The last two return
+a number of rows that grows with the vectors, never with the pairs.
+
+Exact search
     Each vector gets a cell: ``floor(x . u_i / eps)`` along ``k`` unit
-    directions ``u_i`` (the raw axes for low dimensions, otherwise the top
-    principal directions fitted with Spark ML's PCA). For any unit ``u``,
+    directions ``u_i``, the raw axes for low dimensions and otherwise the top
+    principal directions of all vectors. For any unit ``u``,
     ``|x.u - y.u| <= |x - y|``, so two vectors within ``eps`` sit in the same
-    or adjacent cells in every direction. Cells that hold many vectors are
-    cut into chunks of at most ``block_rows``; every pair of (cell, chunk)
-    that can hold a neighbour pair becomes one group, and each group is
-    compared with NumPy in ``applyInArrow``. A vector also travels, as a
-    halo row, to its lower neighbour cells only, where it meets each home
-    chunk once. Every unordered pair is compared in exactly one group, and
-    group memory is bounded by the chunk size whatever the data size or skew.
-
-Approximate search (``approx_pairs``)
-    ``tables`` hash tables, each keyed by ``floor((x . g + b) / width)`` over
-    ``k`` seeded Gaussian directions. Vectors sharing a key in any table are
-    compared exactly, so every returned pair is a true pair with its exact
-    distance; pairs that never share a key are missed. Work per vector is
-    ``tables`` groups, independent of the data size.
+    or adjacent cells in every direction. Vectors meet those of their own
+    cell and travel, as halo rows, to the occupied cells below theirs, so
+    each pair is compared in exactly one group. The work still grows with the
+    square of the density of a region.
+
+Approximate search
+    ``tables`` randomly shifted grids of cells ``width * eps`` wide, without
+    halo rows. Vectors that share a cell in any grid are compared exactly, in
+    the first such grid only. A pair is missed when every grid splits it,
+    each with a chance of at most ``sqrt(k) / width``; it is far smaller when
+    the difference of the two vectors spreads over many dimensions.
 
 Distances are checked in double precision as ``sqrt(sum((x - y)^2))``
 summed left to right, the same way the SQL expression in
@@ -36,10 +41,15 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIR_SCHEMA = "a long, b long, distance double"
+GROUP_KEY = ["home", "chunk", "part"]
+# Rows of one cell join the cell table under this many keys, so a dense cell is no hot key.
+CELL_SALTS = 16
 
 
 def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,184 +64,209 @@ def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reps, members
 
 
-def _pairs_in_group(eps: float):
-    """Kernel for one group: pairs within ``eps`` among its rows (Arrow in, Arrow out).
-
-    When the group has rows with side 0 (home rows of one cell chunk), they
-    are compared among themselves (upper triangle) and with the rows with
-    side 2 (halo rows from neighbouring cells); otherwise rows with side 1
-    are compared with rows with side 2. Candidates come from the
-    Gram form with a safety margin; each is then checked with the exact
-    distance.
-    """
-    eps2 = eps * eps
-
-    def run(table: pa.Table) -> pa.Table:
-        empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()),
-                          "distance": pa.array([], pa.float64())})
-        n = table.num_rows
-        if n == 0:
-            return empty
-        side = table.column("side").to_numpy()
-        ids = table.column("rep").to_numpy()
-        values = table.column("value").combine_chunks()
-        vecs = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1)
-        if (side == 0).any():
-            # Home rows among themselves (upper triangle), and against halo rows.
-            home = np.flatnonzero(side == 0)
-            left, right = home, np.concatenate([home, np.flatnonzero(side == 2)])
-            same = len(home)
-        else:
-            left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
-            same = 0
-        if len(left) == 0 or len(right) == 0:
-            return empty
-        xl, xr = vecs[left], vecs[right]
-        sq_l = np.einsum("ij,ij->i", xl, xl)
-        sq_r = np.einsum("ij,ij->i", xr, xr)
-        approx = sq_l[:, None] + sq_r[None, :] - 2.0 * (xl @ xr.T)
-        # Generous margin for rounding in the Gram form; candidates are re-checked exactly.
-        slack = 1e-6 * (1.0 + sq_l[:, None] + sq_r[None, :])
-        cand = approx <= eps2 + slack
-        if same:
-            cand[:, :same] = np.triu(cand[:, :same], k=1)
-        li, ri = np.nonzero(cand)
-        if len(li) == 0:
-            return empty
-        # Exact distance of each candidate, summed dimension by dimension in
-        # order (as the SQL definition does); memory stays O(candidates).
-        tl, tr = np.ascontiguousarray(xl.T), np.ascontiguousarray(xr.T)
-        acc = np.zeros(len(li))
-        for j in range(tl.shape[0]):
-            d = tl[j][li] - tr[j][ri]
-            acc += d * d
-        dist = np.sqrt(acc)
-        keep = dist <= eps
-        a, b = ids[left[li[keep]]], ids[right[ri[keep]]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "distance": dist[keep]})
-
-    return run
-
-
-def _directions(reps: DataFrame, dim: int, k: int, sample_rows: int = 2000) -> np.ndarray:
-    """Unit directions for the cells.
-
-    The axes when ``dim <= k``; otherwise the top principal directions of a
-    bounded sample of at most ``sample_rows`` vectors. Any unit directions
-    keep the search exact, so the sample only affects how well cells prune.
-    """
-    if dim <= k:
-        return np.eye(dim)
-    rows = [r.value for r in reps.select("value").limit(sample_rows).collect()]
-    if len(rows) < 2:
+def _directions(reps: DataFrame, dim: int, k: int) -> np.ndarray:
+    """``k`` unit directions: the axes when ``dim <= k``, else the top principal directions of all vectors."""
+    if dim <= k or reps.limit(2).count() < 2:
         return np.eye(dim)[:k]
-    x = np.asarray(rows, dtype=np.float64)
-    _, _, vt = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
-    comps = vt[:k]
-    return comps / np.linalg.norm(comps, axis=1, keepdims=True)
+    model = PCA(k=k, inputCol="v", outputCol="p").fit(reps.select(array_to_vector("value").alias("v")))
+    found = model.pc.toArray().T
+    # Rounded, so that the order of summation in the fit does not move a cell border.
+    return np.round(found / np.linalg.norm(found, axis=1, keepdims=True), 9)
 
 
-def _project(value_col, directions: np.ndarray, eps: float, offsets=None, width=None):
-    w = width if width is not None else eps
+def _cell(directions: np.ndarray, width: float, shifts=None):
+    """Cell coordinates of ``value`` along the directions."""
     coords = []
-    for i, u in enumerate(directions):
-        dot = F.aggregate(
-            F.zip_with(value_col, F.array(*[F.lit(float(x)) for x in u]), lambda a, b: a * b),
-            F.lit(0.0),
-            lambda acc, v: acc + v,
-        )
-        shift = float(offsets[i]) if offsets is not None else 0.0
-        coords.append(F.floor(dot / F.lit(w) + F.lit(shift)).cast("long"))
+    for u, shift in zip(directions, shifts if shifts is not None else np.zeros(len(directions))):
+        products = F.zip_with("value", F.array(*[F.lit(float(x)) for x in u]), lambda a, b: a * b)
+        dot = F.aggregate(products, F.lit(0.0), lambda total, v: total + v)
+        coords.append(F.floor(dot / F.lit(width) + F.lit(float(shift))).cast("long"))
     return F.array(*coords)
 
 
-def _chunked(df: DataFrame, key: str, block_rows: int) -> DataFrame:
-    """Add ``chunks`` (chunks in the row's key group) and ``chunk`` (its own)."""
-    sizes = df.groupBy(key).agg(F.count("*").alias("_n"))
-    sizes = sizes.select(key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("chunks"))
-    out = df.join(sizes, key)
-    return out.withColumn("chunk", F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int"))
+def _groups(placed: DataFrame, offsets: list[tuple[int, ...]], block_rows: int) -> DataFrame:
+    """Deal rows with a ``cell`` out into bounded comparison groups.
 
+    A cell's rows are cut into chunks, and all rows that a chunk must meet
+    (later chunks of its cell, and the cells at ``offsets`` above it) into
+    parts. Each (cell, chunk, part) is one group: the chunk's rows with
+    ``halo`` false, the part's rows with ``halo`` true.
+    """
+    sizes = placed.groupBy("cell").agg(F.count("*").alias("n"))
+    own = sizes.select("cell", F.col("cell").alias("home"), "n")
+    near = own
+    if offsets:
+        steps = F.explode(F.array(*[F.array(*[F.lit(v).cast("long") for v in o]) for o in offsets]))
+        below = sizes.select("cell", "n", steps.alias("step")).select(
+            "cell", F.zip_with("cell", "step", lambda c, s: c - s).alias("home"), "n"
+        )
+        near = own.unionByName(below.join(sizes.select(F.col("cell").alias("home")), "home", "left_semi"))
+    met = near.groupBy("home").agg(
+        F.sum(F.when(F.col("cell") == F.col("home"), F.col("n"))).alias("n"),
+        F.sum(F.when(F.col("cell") != F.col("home"), F.col("n")).otherwise(0)).alias("others"),
+    )
+    chunks = F.ceil(F.col("n") / block_rows).cast("int")
+    rest = F.col("others") + F.when(F.col("n") > block_rows, F.col("n")).otherwise(0)
+    parts = F.greatest(F.lit(1), F.ceil(rest / block_rows)).cast("int")
+    targets = near.select("cell", "home").join(met.select("home", chunks.alias("chunks"), parts.alias("parts")), "home")
+    targets = targets.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CELL_SALTS - 1))))
+
+    mine = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
+    part = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("parts")).cast("int")
+    at_home = F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1),
+        lambda p: F.struct(mine.alias("chunk"), p.alias("part"), F.lit(False).alias("halo")),
+    )
+    visits = F.transform(
+        F.sequence(F.lit(0), F.col("chunks") - 1),
+        lambda c: F.struct(c.alias("chunk"), part.alias("part"), F.lit(True).alias("halo")),
+    )
+    same = F.col("cell") == F.col("home")
+    places = F.when(same, F.concat(at_home, F.filter(visits, lambda v: v["chunk"] < mine))).otherwise(visits)
+    salted = placed.withColumn("salt", F.pmod(F.xxhash64("rep", F.lit(2)), F.lit(CELL_SALTS)).cast("int"))
+    dealt = salted.join(targets, ["cell", "salt"])
+    return dealt.select("home", F.inline(places), *[c for c in placed.columns if c != "cell"])
 
-def _same_cell_members(df: DataFrame) -> DataFrame:
-    """Group memberships for pairs inside one cell (across its chunks)."""
-    j = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("j")
-    x = df.select("rep", "value", "cell", "chunk", j)
-    key_lo = F.when(F.col("j") >= F.col("chunk"), F.col("chunk")).otherwise(F.col("j"))
-    key_hi = F.when(F.col("j") >= F.col("chunk"), F.col("j")).otherwise(F.col("chunk"))
-    side = F.when(F.col("j") == F.col("chunk"), 0).when(F.col("j") > F.col("chunk"), 1).otherwise(2)
-    gkey = F.concat(F.col("cell"), F.array(key_lo.cast("long")), F.col("cell"), F.array(key_hi.cast("long")))
-    return x.select(gkey.alias("gkey"), side.alias("side"), "rep", "value")
 
+def exact_groups(reps: DataFrame, eps: float, dim: int, k: int = 4, block_rows: int = 2048) -> DataFrame:
+    """Groups in which every two representatives within ``eps`` meet exactly once."""
+    k = min(k, dim)
+    # A little wider than eps, so that rounding in a projection cannot part neighbours.
+    cell = _cell(_directions(reps, dim, k), eps * (1 + 1e-6))
+    forward = [o for o in itertools.product((-1, 0, 1), repeat=k) if next((v for v in o if v), 0) > 0]
+    placed = reps.withColumn("cell", cell).withColumn("grids", F.array().cast("array<long>")).withColumn("grid", F.lit(0))
+    return _groups(placed, forward, block_rows)
 
-def _halo_members(df: DataFrame, k: int) -> DataFrame | None:
-    """Group memberships that bring each row to its lower neighbour cells.
 
-    A row of cell ``c`` goes, as a halo row (side 2), to every non-empty cell
-    ``c - o`` for each forward offset ``o``, once per chunk of that cell, so
-    it meets each home chunk there exactly once. Pairs across cells are thus
-    compared only in the lower cell's groups.
-    """
-    offsets = [o for o in itertools.product((-1, 0, 1), repeat=k) if next((v for v in o if v != 0), 0) > 0]
-    if not offsets:
-        return None
-    cells = df.select(F.col("cell").alias("other"), F.col("chunks").alias("ochunks")).distinct()
-    off = F.explode(F.array(*[F.array(*[F.lit(v).cast("long") for v in o]) for o in offsets])).alias("off")
-    down = df.select("rep", "value", "cell", off).withColumn("other", F.zip_with("cell", "off", lambda a, b: a - b))
-    down = down.join(cells, "other")
-    i = F.explode(F.sequence(F.lit(0), F.col("ochunks") - 1)).alias("i")
-    down = down.select("rep", "value", "other", i)
-    key = F.concat(F.col("other"), F.array(F.col("i").cast("long")), F.col("other"), F.array(F.col("i").cast("long")))
-    return down.select(key.alias("gkey"), F.lit(2).alias("side"), "rep", "value")
-
-
-def _compare(groups: DataFrame, eps: float) -> DataFrame:
-    # The kernel is a closure, shipped to the workers by value.
-    return groups.groupBy("gkey").applyInArrow(_pairs_in_group(eps), schema=PAIR_SCHEMA)
-
-
-def exact_pairs(reps: DataFrame, eps: float, dim: int, k: int = 2, block_rows: int = 2048) -> DataFrame:
-    """All unordered pairs ``(a < b, distance)`` of distinct representatives within ``eps``."""
-    k = min(k, dim)
-    dirs = _directions(reps, dim, k)
-    celled = reps.select("rep", "value", _project(F.col("value"), dirs, eps).alias("cell"))
-    celled = _chunked(celled, "cell", block_rows)
-    groups = _same_cell_members(celled)
-    halo = _halo_members(celled, k)
-    if halo is not None:
-        groups = groups.unionByName(halo)
-    return _compare(groups, eps)
-
-
-def approx_pairs(
-    reps: DataFrame,
-    eps: float,
-    dim: int,
-    tables: int = 8,
-    k: int = 2,
-    width: float | None = None,
-    seed: int = 17,
+def approx_groups(
+    reps: DataFrame, eps: float, dim: int, k: int = 4, tables: int = 2, width: float = 2.0, seed: int = 17,
     block_rows: int = 2048,
 ) -> DataFrame:
-    """Unordered pairs within ``eps`` found by random-projection hashing.
-
-    Every pair returned is exact; pairs that share no bucket in any table
-    are missed. Deterministic for a given ``seed``.
+    """Groups in which most representatives within ``eps`` meet. Deterministic for a given ``seed``."""
+    k = min(k, dim)
+    directions = _directions(reps, dim, k)
+    shifts = np.random.default_rng(seed).uniform(size=(tables, k))
+    cells = F.array(*[_cell(directions, width * eps, s) for s in shifts])
+    placed = reps.withColumn("cells", cells).withColumn("grids", F.transform("cells", lambda c: F.xxhash64(c)))
+    placed = placed.select("*", F.posexplode("cells").alias("grid", "at")).drop("cells")
+    placed = placed.withColumn("cell", F.concat(F.array(F.col("grid").cast("long")), "at")).drop("at")
+    return _groups(placed, [], block_rows)
+
+
+def _ordered_distance(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Distances of the rows ``x[i]`` and ``y[j]``, summed dimension by dimension as SQL does."""
+    total = np.zeros(len(i))
+    for a, b in zip(np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)):
+        d = a[i] - b[j]
+        total += d * d
+    return np.sqrt(total)
+
+
+def _within(x: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` are within ``eps``: a matrix product, and exact sums where rounding could decide."""
+    sx, sy = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", y, y)
+    gap = sx[:, None] + sy[None, :] - 2.0 * (x @ y.T) - eps * eps
+    slack = 1e-9 * (1.0 + sx[:, None] + sy[None, :])
+    near = gap < -slack
+    i, j = np.nonzero(np.abs(gap) <= slack)
+    near[i, j] = _ordered_distance(x, y, i, j) <= eps
+    return near
+
+
+def _comparisons(table: pa.Table, eps: float):
+    """``(left rows, right rows, near, vectors)`` of a group: its home rows with themselves, then with the halo rows."""
+    n = table.num_rows
+    vectors = table.column("value").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+    halo = table.column("halo").to_numpy()
+    home, visiting = np.flatnonzero(~halo), np.flatnonzero(halo)
+    grid = table.column("grid")[0].as_py()
+    grids = table.column("grids").combine_chunks().flatten().to_numpy().reshape(n, -1)
+    # Home rows meet in the first part only; the other parts hold them for further halo rows.
+    first = table.column("part")[0].as_py() == 0
+    for left, right in ([(home, home)] if first else []) + [(home, visiting)]:
+        if len(left) and len(right):
+            near = _within(vectors[left], vectors[right], eps)
+            for earlier in range(grid):
+                near &= grids[left, earlier][:, None] != grids[right, earlier][None, :]
+            yield left, right, near, vectors
+
+
+def pairs_within(groups: DataFrame, eps: float) -> DataFrame:
+    """All unordered pairs ``(a < b, distance)`` of representatives within ``eps`` that share a group."""
+
+    def kernel(table: pa.Table) -> pa.Table:
+        ids = table.column("rep").to_numpy()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for left, right, near, vectors in _comparisons(table, eps):
+            i, j = np.nonzero(np.triu(near, 1) if left is right else near)
+            a, b = ids[left[i]], ids[right[j]]
+            found.append((np.minimum(a, b), np.maximum(a, b), _ordered_distance(vectors[left], vectors[right], i, j)))
+        return pa.table(dict(zip(("a", "b", "distance"), map(np.concatenate, zip(*found)))))
+
+    return groups.groupBy(*GROUP_KEY).applyInArrow(kernel, PAIR_SCHEMA)
+
+
+def neighbour_counts(groups: DataFrame, eps: float) -> DataFrame:
+    """``(rep, neighbours)``: points within ``eps`` of each representative, itself and its copies included."""
+
+    def kernel(table: pa.Table) -> pa.Table:
+        weight = table.column("weight").to_numpy().astype(np.float64)
+        total = np.zeros(len(weight))
+        for left, right, near, _ in _comparisons(table, eps):
+            near = near.astype(np.float64)
+            total[left] += near @ weight[right]
+            if left is not right:
+                total[right] += weight[left] @ near
+        hit = total > 0
+        return pa.table({"rep": table.column("rep").to_numpy()[hit], "w": total[hit].astype(np.int64)})
+
+    counted = groups.groupBy(*GROUP_KEY).applyInArrow(kernel, "rep long, w long")
+    return counted.groupBy("rep").agg(F.sum("w").alias("neighbours"))
+
+
+def _stars(near: np.ndarray, left: np.ndarray, right: np.ndarray):
+    """Links ``(u, v)`` that connect what ``near`` connects, one for each id of a connected part."""
+    us, vs = [], []
+    todo_l, todo_r = near.any(axis=1), np.ones(len(right), bool)
+    while todo_l.any():
+        front = np.flatnonzero(todo_l)[:1]
+        centre = left[front[0]]
+        while len(front):
+            todo_l[front] = False
+            reached = near[front].any(axis=0) & todo_r
+            todo_r &= ~reached
+            us += [left[front], right[reached]]
+            front = np.flatnonzero(near[:, reached].any(axis=1) & todo_l)
+        vs.append(np.full(sum(map(len, us)) - sum(map(len, vs)), centre))
+    return us, vs
+
+
+def core_links(groups: DataFrame, eps: float) -> DataFrame:
+    """Links from representatives to core ones, for groups with a column ``core``.
+
+    ``border`` false: ``u`` and ``v`` are core and connected; together these
+    links connect all core representatives that neighbour each other.
+    ``border`` true: ``u`` is not core and has the core neighbour ``v``. Such a
+    ``u`` has fewer neighbours than a core point needs, so these stay few.
     """
-    width = width if width is not None else 4.0 * eps
-    rng = np.random.default_rng(seed)
-    parts = []
-    for t in range(tables):
-        g = rng.normal(size=(k, dim))
-        off = rng.uniform(0.0, 1.0, size=k)
-        cell = F.concat(F.array(F.lit(t).cast("long")), _project(F.col("value"), g, eps, offsets=off, width=width))
-        parts.append(reps.select("rep", "value", cell.alias("cell")))
-    hashed = parts[0]
-    for p in parts[1:]:
-        hashed = hashed.unionByName(p)
-    hashed = _chunked(hashed, "cell", block_rows)
-    pairs = _compare(_same_cell_members(hashed), eps)
-    return pairs.dropDuplicates(["a", "b"])
+
+    def kernel(table: pa.Table) -> pa.Table:
+        ids, core = table.column("rep").to_numpy(), table.column("core").to_numpy()
+        us, vs, border = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for left, right, near, _ in _comparisons(table, eps):
+            cl, cr = core[left], core[right]
+            u, v = _stars(near[np.ix_(cl, cr)], ids[left[cl]], ids[right[cr]])
+            us, vs = us + u, vs + v
+            border.append(np.zeros(sum(map(len, u)), bool))
+            sides = [(left, right, near)] if left is right else [(left, right, near), (right, left, near.T)]
+            for some, others, adjacent in sides:
+                loose, dense = some[~core[some]], others[core[others]]
+                i, j = np.nonzero(adjacent[np.ix_(~core[some], core[others])])
+                us, vs = us + [ids[loose[i]]], vs + [ids[dense[j]]]
+                border.append(np.ones(len(i), bool))
+        return pa.table({"u": np.concatenate(us), "v": np.concatenate(vs), "border": np.concatenate(border)})
+
+    return groups.groupBy(*GROUP_KEY).applyInArrow(kernel, "u long, v long, border boolean")
 
 
 def column_pairs(reps: DataFrame, eps: float, dist, block_rows: int = 2048) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,14 +10,19 @@ from pyspark.sql import functions as F
 from postlens.functions.vectors import vector_xy
 from postlens.operators.dbscan import DbscanResult, dbscan
 from postlens.operators.dedupe import current_labels, latest_posts
-from postlens.operators.neighbors import approx_pairs, collapse_duplicates, exact_pairs, expand_pairs
+from postlens.operators.neighbors import (
+    approx_groups,
+    collapse_duplicates,
+    exact_groups,
+    expand_pairs,
+    neighbour_counts,
+    pairs_within,
+)
 from postlens.schemas import CLUSTERS, EMOTIONS
 from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.sinks import clusters_csv_sink
 from postlens.sources.tables import POST_VECTORS, POSTS, SENTIMENT, read_table
 
-log = logging.getLogger("postlens")
-
 # Settings for the 256-element topic vectors.
 DIM = 256
 TOPIC_EPSILON = 1.0
@@ -53,23 +56,21 @@ def eps_neighbors(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON
     """Every ordered pair of points within ``epsilon``, self pairs included."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
     reps = cut_lineage(reps)
-    return expand_pairs(exact_pairs(reps, epsilon, DIM), members)
+    return expand_pairs(pairs_within(exact_groups(reps, epsilon, DIM), epsilon), members)
 
 
 def eps_neighbors_approx(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON) -> DataFrame:
-    """Neighbour pairs from random-projection hashing: exact distances, a few pairs missed."""
+    """Neighbour pairs from randomly shifted grids: exact distances, a few pairs missed."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
     reps = cut_lineage(reps)
-    return expand_pairs(approx_pairs(reps, epsilon, DIM), members)
+    return expand_pairs(pairs_within(approx_groups(reps, epsilon, DIM), epsilon), members)
 
 
 def core_points(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON, min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Points with at least ``min_pts`` neighbours (themselves included)."""
     reps, members = collapse_duplicates(points_from_vectors(spark, root))
     reps = cut_lineage(reps)
-    from postlens.operators.dbscan import neighbour_counts
-
-    counts = neighbour_counts(reps, exact_pairs(reps, epsilon, DIM))
+    counts = neighbour_counts(exact_groups(reps, epsilon, DIM), epsilon)
     core = counts.where(F.col("neighbours") >= F.lit(min_pts))
     return members.join(core, "rep").select("id", "neighbours")
 
@@ -111,9 +112,7 @@ def topic_clusters_approx(spark: SparkSession, root: str, out: str | None = None
                           min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Topic clustering over approximate neighbour pairs, for inputs too large for exact pairs."""
     out = out or f"{new_work_dir(spark, 'clusters')}/post_vectors_clusters_approx.csv"
-    r = _topic_dbscan(spark, root, epsilon, min_pts, approximate=True)
-    log.info("approximate search found %d neighbour pairs of distinct vectors", r.pairs.count())
-    return _write_assignments(r.points(), out)
+    return _write_assignments(_topic_dbscan(spark, root, epsilon, min_pts, approximate=True).points(), out)
 
 
 def cluster_join(spark: SparkSession, root: str) -> DataFrame:
