@@ -120,3 +120,28 @@ def label_filter_export(
         emotion=emotion,
     )
     return df.select("tweet_id", "content", *LABEL_COLUMNS, "created_at")
+
+
+def abuse_targets(labelled: DataFrame) -> DataFrame:
+    """Accounts mentioned in racist or sexist posts, with the number of people who wrote those.
+
+    A mention is ``@`` and a run of ASCII letters, digits or underscores, not
+    preceded by one of these (as in a mail address). A post counts once per
+    account, and the case of names does not matter.
+    """
+    names = F.regexp_extract_all("content", F.lit("(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), 1)
+    mentions = labelled.where(F.col("content").isNotNull() & F.col("cyberbullying").isNotNull()).select(
+        F.explode(F.array_distinct(F.transform(names, F.lower))).alias("account"), "cyberbullying", F.lower("username").alias("author")
+    )
+    # One row per account and author first, so that a much mentioned account is no hot key.
+    label = F.col("cyberbullying")
+    by_author = mentions.groupBy("account", "author").agg(
+        F.count_if(label == "racism").alias("racism"), F.count_if(label == "sexism").alias("sexism"), F.count("*").alias("mentions")
+    )
+    abusive = F.col("racism") + F.col("sexism") > 0
+    return by_author.groupBy("account").agg(
+        F.sum("racism").alias("racism"),
+        F.sum("sexism").alias("sexism"),
+        F.sum("mentions").alias("mentions"),
+        F.count_if(abusive & F.col("author").isNotNull()).alias("authors"),
+    ).where(abusive)

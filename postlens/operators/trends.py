@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.text import tokens
 from postlens.schemas import EMOTIONS, HEADS
 
 
@@ -223,3 +224,32 @@ def spike_drilldown(labelled: DataFrame, daily: DataFrame, emotion: str = "fear"
         .limit(limit)
         .select("tweet_id", "content", "emotion", "created_at", "post_date")
     )
+
+
+def spike_terms(labelled: DataFrame, daily: DataFrame, days: int = 7, top: int = 20) -> DataFrame:
+    """The words that set the posts of each emotion's spike day apart from the ``days`` before.
+
+    ``excess`` is the share of that day's posts that hold a word, less its
+    share in the earlier posts. Words are compared by their exact counts, so
+    rounding decides no rank; ties go to the smaller word.
+    """
+    spikes = emotion_spike(daily, days, 1).select("emotion", F.col("post_date").alias("spike"))
+    near = labelled.where(F.col("content").isNotNull()).join(F.broadcast(spikes), "emotion").where(
+        F.col("post_date").between(F.date_sub("spike", days), F.col("spike"))
+    )
+    marked = near.select("emotion", "spike", (F.col("post_date") == F.col("spike")).alias("on_day"), "content")
+    totals = marked.groupBy("emotion").agg(F.count_if("on_day").alias("all_day"), F.count_if(~F.col("on_day")).alias("all_before"))
+    words = marked.select("emotion", "spike", "on_day", F.explode(F.array_distinct(tokens("content"))).alias("token"))
+    counts = words.groupBy("emotion", "spike", "token").agg(
+        F.count_if("on_day").alias("posts"), F.count_if(~F.col("on_day")).alias("before")
+    )
+    counts = counts.where(F.col("posts") > 0).join(F.broadcast(totals), "emotion")
+    whole = [F.col(c).cast("decimal(19,0)") for c in ("posts", "all_before", "before", "all_day")]
+    exact = F.when(F.col("all_before") == 0, whole[0]).otherwise(whole[0] * whole[1] - whole[2] * whole[3])
+    rank = F.row_number().over(Window.partitionBy("emotion").orderBy(exact.desc(), "token"))
+    share = F.col("posts") / F.col("all_day")
+    baseline = F.coalesce(F.try_divide("before", "all_before"), F.lit(0.0))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "emotion", "rank", F.col("spike").alias("post_date"), "token", "posts",
+        share.alias("share"), baseline.alias("baseline"), (share - baseline).alias("excess"),
+    )

@@ -496,3 +496,47 @@ SELECT head, label, CAST(rank AS INTEGER) AS rank, post_date, share, baseline, e
          row_number() OVER (PARTITION BY head, label ORDER BY share - baseline DESC, post_date) AS rank
   FROM based WHERE baseline IS NOT NULL) WHERE rank <= 1
 """
+
+SPIKE_TERMS_SQL = EMOTION_DAILY_CTE + """
+, near AS (
+  SELECT lp.emotion, lp.content, k.post_date AS spike, lp.post_date = k.post_date AS on_day
+  FROM lp JOIN spikes k ON k.emotion = lp.emotion AND k.rank = 1
+  WHERE lp.content IS NOT NULL AND lp.post_date BETWEEN k.post_date - 7 AND k.post_date),
+totals AS (
+  SELECT emotion, count(*) FILTER (on_day) AS n, count(*) FILTER (NOT on_day) AS m FROM near GROUP BY emotion),
+words AS (
+  SELECT emotion, spike, on_day,
+         unnest(list_distinct(regexp_extract_all(lower(content), '[\\p{L}\\p{N}]+'))) AS token FROM near),
+counted AS (
+  SELECT emotion, spike, token, count(*) FILTER (on_day) AS a, count(*) FILTER (NOT on_day) AS b
+  FROM words GROUP BY ALL HAVING a > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY emotion
+    ORDER BY CASE WHEN m = 0 THEN a ELSE a * m - b * n END DESC, token) AS rank
+  FROM counted JOIN totals USING (emotion))
+SELECT emotion, CAST(rank AS INTEGER) AS rank, spike AS post_date, token, a AS posts, a / n AS share,
+       coalesce(b / nullif(m, 0), 0) AS baseline, a / n - coalesce(b / nullif(m, 0), 0) AS excess
+FROM ranked WHERE rank <= 20
+"""
+
+CYBERBULLYING_TARGETS_SQL = LABELLED_POSTS_CTE + """
+, mentioned AS (
+  SELECT cyberbullying, lower(p.username) AS author,
+         unnest(list_distinct(list_transform(
+           regexp_extract_all(lp.content, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2), lambda x: lower(x)))) AS account
+  FROM lp JOIN p USING (tweet_id) WHERE lp.content IS NOT NULL AND cyberbullying IS NOT NULL)
+SELECT account, count(*) FILTER (cyberbullying = 'racism') AS racism,
+       count(*) FILTER (cyberbullying = 'sexism') AS sexism, count(*) AS mentions,
+       count(DISTINCT author) FILTER (cyberbullying IN ('racism', 'sexism')) AS authors
+FROM mentioned GROUP BY account HAVING racism + sexism > 0
+"""
+
+COLLECT_PERIOD_DUMPS_SQL = """
+SELECT day AS dump_day, date_trunc('second', date) AS datetime, id AS tweet_id, nullif(content, '') AS text, username
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, day
+    ORDER BY content ASC NULLS LAST, username ASC NULLS LAST, date) AS rn
+  FROM (SELECT id, date, content, "user".username AS username, CAST(timezone('UTC', date) AS DATE) AS day
+        FROM scraped_posts WHERE lang = 'en'))
+WHERE rn = 1 AND day BETWEEN DATE '2022-05-01' AND DATE '2022-07-12'
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.dates import dump_file_name, post_day
+from postlens.functions.dates import dump_file_name, post_day, utc_instant
 from postlens.operators import dumps as D
 from postlens.operators.cap import cap_per_day
 from postlens.operators.dedupe import latest_posts, one_per_key, post_order
@@ -27,8 +27,8 @@ POST_COLUMNS = ("tweet_id", "created_at", "content", "username", "post_date")
 # ---- raw feed -------------------------------------------------------------------
 
 
-def flatten_english(raw: DataFrame, lang: str = "en") -> DataFrame:
-    """Raw posts tagged ``lang`` in post shape, one row per id.
+def flatten_english(raw: DataFrame, lang: str = "en", by_day: bool = False) -> DataFrame:
+    """Raw posts tagged ``lang`` in post shape, one row per id (with ``by_day``, per id and UTC day).
 
     When re-fetched rows of an id differ, the smallest content, then the
     smallest user name win (nulls last). Empty text becomes null.
@@ -44,13 +44,14 @@ def flatten_english(raw: DataFrame, lang: str = "en") -> DataFrame:
         F.col("username").asc_nulls_last(),
         F.col("created_at").asc_nulls_last(),
     ]
-    one = one_per_key(tagged, ["tweet_id"], order)
+    tagged = tagged.withColumn("post_date", post_day("created_at"))
+    one = one_per_key(tagged, ["tweet_id", "post_date"] if by_day else ["tweet_id"], order)
     return one.select(
         "tweet_id",
         "created_at",
         F.when(F.col("raw_content") != F.lit(""), F.col("raw_content")).alias("content"),
         "username",
-        post_day("created_at").alias("post_date"),
+        "post_date",
     )
 
 
@@ -59,12 +60,13 @@ def english_posts(spark: SparkSession, root: str) -> DataFrame:
     return flatten_english(read_table(spark, root, SCRAPED_POSTS))
 
 
-def _as_dump(df: DataFrame) -> DataFrame:
+def _as_dump(df: DataFrame, *more) -> DataFrame:
     return df.select(
         F.col("created_at").alias(DUMP_HEADER[0]),
         F.col("tweet_id").cast("string").alias(DUMP_HEADER[1]),
         F.col("content").alias(DUMP_HEADER[2]),
         F.col("username").alias(DUMP_HEADER[3]),
+        *more,
     )
 
 
@@ -94,6 +96,40 @@ def collect_day_dump(
     )
 
 
+def _day_first(text: str) -> dt.date:
+    """The date in a text such as ``24-05-2022``; ValueError when it is none."""
+    return dt.datetime.strptime(text, "%d-%m-%Y").date()
+
+
+def collect_period_dumps(
+    spark: SparkSession, root: str, first: str = "01-05-2022", last: str = "12-07-2022", n: int = 2_000_000,
+    out: str | None = None,
+) -> DataFrame:
+    """The English posts of each day of a period, at most ``n`` newest a day, in one CSV dump per day.
+
+    ``first`` and ``last`` are written day-first and both included. All days
+    are written in one job, as ``<out>/dump=tweet_dump_YYYY-MM-DD``; collecting
+    a day again replaces its dump. Returns the dumps as read back.
+    """
+    start, end = _day_first(first), _day_first(last)
+    out = out or new_work_dir(spark, "dumps")
+    raw = read_table(spark, root, SCRAPED_POSTS).where(
+        (F.col("date") >= F.lit(utc_instant(start))) & (F.col("date") < F.lit(utc_instant(end + dt.timedelta(days=1))))
+    )
+    kept = cap_per_day(flatten_english(raw, by_day=True), n)
+    name = F.concat(F.lit("tweet_dump_"), F.date_format("post_date", "yyyy-MM-dd"))
+    rows = _as_dump(kept, name.alias("dump")).hint("rebalance", F.col("dump"))
+    csv_dump_sink(rows, out, partition_by="dump", mode="overwrite")
+    back = csv_dump_scan(spark, out, T.StructType([*DUMP_TYPED.fields, T.StructField("dump", T.StringType())]))
+    return back.select(
+        F.to_date(F.substring("dump", -10, 10)).alias("dump_day"),
+        F.col(DUMP_HEADER[0]).alias("datetime"),
+        F.col(DUMP_HEADER[1]).alias("tweet_id"),
+        F.col(DUMP_HEADER[2]).alias("text"),
+        F.col(DUMP_HEADER[3]).alias("username"),
+    ).where(F.col("dump_day").between(start, end))
+
+
 # ---- posts table ----------------------------------------------------------------
 
 

@@ -69,3 +69,14 @@ def label_spike(spark: SparkSession, root: str, days: int = 7, k: int = 1) -> Da
     spotting days when, say, racism labels surge.
     """
     return T.emotion_spike(label_daily(spark, root), days=days, k=k, key=["head", "label"])
+
+
+def spike_terms(spark: SparkSession, root: str, days: int = 7, top: int = 20) -> DataFrame:
+    """Per emotion, the words that explain its spike day."""
+    labelled = _labelled(spark, root)
+    return T.spike_terms(labelled, T.emotion_daily(labelled), days=days, top=top)
+
+
+def cyberbullying_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts that racist and sexist posts are aimed at."""
+    return L.abuse_targets(_labelled(spark, root))

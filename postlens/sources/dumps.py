@@ -53,7 +53,7 @@ def csv_dump_sink(df: DataFrame, path: str, chunk: int = 50_000, partition_by: s
         raise ValueError(f"dump rows lack columns {missing}")
     writer = df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", chunk)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.csv(path)
 
 

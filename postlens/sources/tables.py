@@ -18,6 +18,8 @@ SENTIMENT = "sentiment"
 POST_VECTORS = "post_vectors"
 LABELLED_POSTS = "labelled_posts"
 HEAD_WEIGHTS = "head_weights"
+ENCODER_TOKENS = "encoder_tokens"
+NEURAL_LAYERS = "neural_layers"
 
 
 def table_path(root: str, name: str) -> str:

@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("scraped_posts", "dump_rows", "posts", "sentiment", "post_vectors", "labelled_posts", "head_weights")
+TABLES = ("scraped_posts", "dump_rows", "posts", "sentiment", "post_vectors", "labelled_posts", "head_weights",
+          "encoder_tokens", "neural_layers")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

@@ -22,6 +22,8 @@ CASES = [
     (trends.emotion_trend_report, R.EMOTION_TREND_REPORT_SQL, False),
     (trends.daily_volume, R.DAILY_VOLUME_SQL, False),
     (trends.label_spike, R.LABEL_SPIKE_SQL, False),
+    (trends.spike_terms, R.SPIKE_TERMS_SQL, False),
+    (trends.cyberbullying_targets, R.CYBERBULLYING_TARGETS_SQL, False),
 ]
 
 
@@ -30,7 +32,7 @@ def test_matches_expected_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), duck(sf001, sql), ordered=ordered)
 
 
-@pytest.mark.parametrize("job,sql,ordered", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
+@pytest.mark.parametrize("job,sql,ordered", CASES[:6] + CASES[-2:], ids=[c[0].__name__ for c in CASES[:6] + CASES[-2:]])
 def test_odd_rows(spark, odd, job, sql, ordered):
     assert_same(job(spark, odd), duck(odd, sql), ordered=ordered)
 

@@ -159,3 +159,18 @@ def test_a_day_that_loses_its_last_post_is_emptied(spark, scratch):
         rows = _dump_rows(spark, (f"tweet_dump_2022-05-{day}.csv", f"2022-05-{day} 10:00:00+00:00", "1", "same post", "u"))
         found = ingest._load_dumps(spark, rows, f"{scratch}/posts").collect()
     assert [str(r["post_date"]) for r in found] == ["2022-05-22"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_period_dumps_match_sql_and_can_be_collected_again(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    expected = duck(root, R.COLLECT_PERIOD_DUMPS_SQL)
+    assert_same(ingest.collect_period_dumps(spark, root, out=f"{scratch}/dumps"), expected)
+    again = ingest.collect_period_dumps(spark, root, out=f"{scratch}/dumps")
+    assert again.count() == len(expected)
+
+
+@pytest.mark.parametrize("day", ["31-02-2022", "05-13-2022", "2022-05-01", ""])
+def test_period_dates_must_be_day_first(spark, sf001, day):
+    with pytest.raises(ValueError):
+        ingest.collect_period_dumps(spark, sf001, first=day)
