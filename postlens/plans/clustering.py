@@ -1,4 +1,8 @@
-"""Topic clustering of post vectors with DBSCAN, and reports over the clusters."""
+"""Topic clustering of post vectors with DBSCAN, and reports over the clusters.
+
+Each report clusters the vectors of the data folder, or reads the assignments
+that ``topic_clusters`` wrote to ``saved``.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,16 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import as_date
 from postlens.functions.vectors import vector_xy
 from postlens.operators.dbscan import DbscanResult, dbscan
-from postlens.operators.dedupe import current_labels, latest_posts
+from postlens.operators.dedupe import current_labels, latest_days, latest_posts
 from postlens.operators.neighbors import (
     approx_groups,
     collapse_duplicates,
     exact_groups,
     expand_pairs,
+    lowest_near,
     neighbour_counts,
     pairs_within,
 )
@@ -92,10 +98,18 @@ def dbscan_first_two(spark: SparkSession, root: str, epsilon: float = PLANE_EPSI
     return dbscan(pts, epsilon, min_pts, 2).points()
 
 
+def saved_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Assignments written by :func:`topic_clusters`: ``(point, component, role)``."""
+    return spark.read.schema(CLUSTERS).option("header", "false").csv(path)
+
+
+def _clusters(spark: SparkSession, root: str, saved: str | None) -> DataFrame:
+    return saved_clusters(spark, saved) if saved else dbscan_clusters(spark, root)
+
+
 def _write_assignments(df: DataFrame, out: str) -> DataFrame:
     clusters_csv_sink(df, out)
-    spark = df.sparkSession
-    return spark.read.schema(CLUSTERS).option("header", "false").csv(out)
+    return saved_clusters(df.sparkSession, out)
 
 
 def topic_clusters(spark: SparkSession, root: str, out: str | None = None, epsilon: float = TOPIC_EPSILON,
@@ -115,27 +129,27 @@ def topic_clusters_approx(spark: SparkSession, root: str, out: str | None = None
     return _write_assignments(_topic_dbscan(spark, root, epsilon, min_pts, approximate=True).points(), out)
 
 
-def cluster_join(spark: SparkSession, root: str) -> DataFrame:
+def cluster_join(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """Each point's vector with its cluster; unclustered points keep nulls."""
     points = points_from_vectors(spark, root)
-    clusters = dbscan(points, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points()
+    clusters = _clusters(spark, root, saved)
     return points.join(clusters, points["id"] == clusters["point"], "left").select("id", "value", "component", "role")
 
 
-def cluster_plot_points(spark: SparkSession, root: str) -> DataFrame:
+def cluster_plot_points(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """Plot coordinates (elements 0 and 1) and cluster of each point."""
     points = points_from_vectors(spark, root)
-    clusters = dbscan(points, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points()
+    clusters = _clusters(spark, root, saved)
     x, y = vector_xy("value")
     return points.join(clusters, points["id"] == clusters["point"], "left").select(
         "id", x.alias("x_coord"), y.alias("y_coord"), "component"
     )
 
 
-def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """Size, core count and centroid of each cluster; noise is left out."""
     points = points_from_vectors(spark, root)
-    clusters = dbscan(points, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points().where(F.col("component").isNotNull())
+    clusters = _clusters(spark, root, saved).where(F.col("component").isNotNull())
     joined = clusters.join(points, clusters["point"] == points["id"])
     agg = joined.groupBy("component").agg(
         F.count("*").alias("size"),
@@ -150,19 +164,19 @@ def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def distinct_components(spark: SparkSession, root: str) -> DataFrame:
+def distinct_components(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """The cluster ids found."""
-    return dbscan_clusters(spark, root).where(F.col("component").isNotNull()).select("component").distinct()
+    return _clusters(spark, root, saved).where(F.col("component").isNotNull()).select("component").distinct()
 
 
-def assignment_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def assignment_preview(spark: SparkSession, root: str, n: int = 10, saved: str | None = None) -> DataFrame:
     """The ``n`` assignments with the smallest point ids."""
-    return dbscan_clusters(spark, root).orderBy("point").limit(n)
+    return _clusters(spark, root, saved).orderBy("point").limit(n)
 
 
-def topic_emotion_mix(spark: SparkSession, root: str) -> DataFrame:
+def topic_emotion_mix(spark: SparkSession, root: str, saved: str | None = None) -> DataFrame:
     """How each cluster's labelled points split across emotions (zeros kept)."""
-    clusters = dbscan_clusters(spark, root).where(F.col("component").isNotNull())
+    clusters = _clusters(spark, root, saved).where(F.col("component").isNotNull())
     labels = current_labels(read_table(spark, root, SENTIMENT)).where(F.col("emotion").isNotNull())
     joined = clusters.join(labels, clusters["point"] == labels["tweet_id"])
     wide = joined.groupBy("component").agg(
@@ -174,14 +188,39 @@ def topic_emotion_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cluster_examples(spark: SparkSession, root: str, per_cluster: int = 5) -> DataFrame:
+def cluster_examples(spark: SparkSession, root: str, per_cluster: int = 5, saved: str | None = None) -> DataFrame:
     """Up to ``per_cluster`` example texts per cluster: its members with text and the smallest ids.
 
     The per-cluster limit is applied partially before the shuffle, so a big
     cluster never lands whole in one task.
     """
-    clusters = dbscan_clusters(spark, root).where(F.col("component").isNotNull())
+    clusters = _clusters(spark, root, saved).where(F.col("component").isNotNull())
     texts = latest_posts(read_table(spark, root, POSTS)).where(F.col("content").isNotNull()).select("tweet_id", "content")
     joined = clusters.join(texts, clusters["point"] == texts["tweet_id"]).select("component", "tweet_id", "content")
     w = Window.partitionBy("component").orderBy("tweet_id")
     return joined.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_cluster).drop("_r")
+
+
+def topic_assign_new(spark: SparkSession, root: str, first_new: str = "2022-07-01", saved: str | None = None) -> DataFrame:
+    """Place the posts from ``first_new`` on into the topics of the posts before that day.
+
+    The older posts are clustered once and their clusters saved (or read from
+    ``saved``). A new post joins the smallest cluster with a core point within
+    epsilon, or none; it never changes a cluster.
+    """
+    days = latest_days(read_table(spark, root, POSTS)).where(F.col("post_date").isNotNull())
+    dated = points_from_vectors(spark, root).join(days.select(F.col("tweet_id").alias("id"), "post_date"), "id")
+    dated = cut_lineage(dated)
+    is_new = F.col("post_date") >= F.lit(as_date(first_new))
+    old, new = dated.where(~is_new).select("id", "value"), dated.where(is_new).select("id", "value")
+    if saved:
+        clusters = saved_clusters(spark, saved)
+    else:
+        path = f"{new_work_dir(spark, 'clusters')}/before_{first_new}.csv"
+        clusters = _write_assignments(dbscan(old, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points(), path)
+    core = clusters.where(F.col("role") == "core").select(F.col("point").alias("id"), "component")
+    known = old.join(core, "id").groupBy("value").agg(F.min("id").alias("rep"), F.min("component").alias("component"))
+    reps, members = collapse_duplicates(new)
+    both = cut_lineage(known.unionByName(reps.select("value", "rep", F.lit(None).cast("long").alias("component"))))
+    found = lowest_near(exact_groups(both, TOPIC_EPSILON, DIM), TOPIC_EPSILON)
+    return members.join(found, "rep", "left").select(F.col("id").alias("point"), "component")

@@ -242,3 +242,61 @@ def test_dbscan_property_matches_brute_force(spark, coords, eps_tenths, min_pts)
     pts = np.array([[x / 2.0, y / 2.0] for x, y in coords])
     eps = eps_tenths / 10.0
     assert _run(spark, pts, eps, min_pts, block_rows=8) == _brute(pts, eps, min_pts)
+
+
+@pytest.mark.parametrize("search", ["exact_groups", "approx_groups"])
+def test_groups_stay_bounded_in_a_dense_region(spark, search):
+    from postlens.operators import neighbors as N
+
+    pts = np.random.default_rng(3).normal(size=(3000, 6)) * 0.05
+    reps = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(pts)], "rep long, value array<double>, weight long")
+    groups = getattr(N, search)(reps, 1.0, 6, block_rows=200)
+    sizes = groups.groupBy(*N.GROUP_KEY).agg(F.count_if("halo").alias("n_halo"), F.count_if(~F.col("halo")).alias("n_home"))
+    largest = sizes.agg(F.max("n_halo"), F.max("n_home")).first()
+    # Hashing spreads rows evenly but not exactly.
+    assert max(largest) <= 1.4 * 200
+    # All 4.5 million pairs are neighbours, but what is stored for them stays near the number of group rows.
+    marked = groups.withColumn("core", F.lit(True))
+    assert N.core_links(marked, 1.0).count() <= 2 * groups.count()
+    assert N.neighbour_counts(groups, 1.0).where("neighbours = 3000").count() == 3000
+
+
+def test_reports_read_saved_clusters(spark, sf001, scratch):
+    C.topic_clusters(spark, sf001, out=f"{scratch}/topics.csv")
+    assert_same(C.cluster_summary(spark, sf001, saved=f"{scratch}/topics.csv"), duck(sf001, R.CLUSTER_SUMMARY_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_points_join_saved_topics(spark, data_dir, folder):
+    from postlens.operators.dedupe import latest_days
+    from postlens.sources.tables import POSTS, read_table
+
+    root = f"{data_dir}/{folder}"
+    days = {r.tweet_id: str(r.post_date) for r in latest_days(read_table(spark, root, POSTS)).collect() if r.post_date}
+    points = sorted((r.id, r.value) for r in C.points_from_vectors(spark, root).collect() if r.id in days)
+    old = [(i, v) for i, v in points if days[i] < "2022-07-01"]
+    new = [(i, v) for i, v in points if days[i] >= "2022-07-01"]
+    values = np.array([v for _, v in old])
+    plain = _brute(values, 1.0, 5)
+    expected = {}
+    for i, v in new:
+        near = np.flatnonzero(np.sqrt(((values - np.array(v)) ** 2).sum(1)) <= 1.0)
+        expected[i] = min((old[plain[j][0]][0] for j in near if plain[j][1] == "core"), default=None)
+    assert {r.point: r.component for r in C.topic_assign_new(spark, root).collect()} == expected
+
+
+def test_dump_topics_equal_clustering_each_dump_alone(spark, sf001, scratch):
+    from postlens.plans.dump_topics import dump_topic_clusters
+
+    got = {(r.dump_day, r.point): (r.component, r.role) for r in dump_topic_clusters(spark, sf001, out=scratch).collect()}
+    vectors = {}
+    for r in spark.read.parquet(f"{scratch}/vectors").collect():
+        vectors.setdefault(r.dataset[-10:], []).append((r.tweet_id, r.embeddings))
+    expected = {}
+    for day, points in vectors.items():
+        points.sort()
+        for i, (first, role) in _brute(np.array([v for _, v in points]), 7.0, 5).items():
+            expected[day, points[i][0]] = (None if first is None else points[first][0], role)
+    assert {(str(day), point): v for (day, point), v in got.items()} == expected
+    with pytest.raises(FileExistsError):
+        dump_topic_clusters(spark, sf001, out=scratch)
