@@ -34,11 +34,10 @@ def post_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def day_bounds(text: Column | str, fmt: str = "d-M-yyyy") -> tuple[Column, Column]:
-    """Parse a day-first date string; return that day and the next one."""
-    col = F.col(text) if isinstance(text, str) else text
-    day = F.to_date(col, fmt)
-    return day, F.date_add(day, 1)
+def day_bounds(text: str) -> tuple[dt.date, dt.date]:
+    """The day that a day-first text such as ``24-05-2022`` names, and the next one; ValueError when it names none."""
+    day = dt.datetime.strptime(text, "%d-%m-%Y").date()
+    return day, day + dt.timedelta(days=1)
 
 
 def dataset_names(day: Column, model: str) -> Column:

@@ -47,48 +47,10 @@ def points_project(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).cast("array<double>").alias("value"))
 
 
-def sentiment_project(labelled: DataFrame, run_time) -> DataFrame:
-    """Label rows as stored: id, three labels, the run's time and the post's day."""
-    return labelled.select(
-        "tweet_id",
-        "emotion",
-        "sarcasm",
-        "cyberbullying",
-        F.lit(run_time).cast("timestamp").alias("scored_at"),
-        post_day("created_at").alias("post_date"),
-    )
-
-
 def slice_count(df: DataFrame) -> int:
     """Number of rows in a selection (one aggregation)."""
     return int(df.agg(F.count(F.lit(1)).alias("n")).first().n)
 
 
-def preview(df: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows by ``key`` (a top-k, not a full sort)."""
-    return df.orderBy(key).limit(n)
-
-
-ANNOTATION = T.ArrayType(
-    T.StructType([T.StructField("result", T.StringType()), T.StructField("embeddings", T.ArrayType(T.FloatType()))])
-)
-
-
-class DocumentAssembler(Transformer, HasInputCol, HasOutputCol):
-    """Wrap each text as a one-element annotation array ``[{result: text, embeddings: null}]``.
-
-    Null text gives an empty array, so ``first_label`` of it is null.
-    """
-
-    def __init__(self, inputCol: str = "content", outputCol: str = "document"):
-        super().__init__()
-        self._set(inputCol=inputCol, outputCol=outputCol)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        text = F.col(self.getInputCol())
-        one = F.array(F.struct(text.alias("result"), F.lit(None).cast("array<float>").alias("embeddings")))
-        return df.withColumn(self.getOutputCol(), F.when(text.isNotNull(), one).otherwise(F.array().cast(ANNOTATION)))
-
-
 def document_assemble(df: DataFrame, input_col: str = "content", output_col: str = "document") -> DataFrame:
     return DocumentAssembler(inputCol=input_col, outputCol=output_col).transform(df)

@@ -38,7 +38,7 @@ def cap_per_day(df: DataFrame, n: int, day: str = "post_date", ts: str = "create
     )
     # One row per day over the cap: the table grows with the number of days,
     # not with the rows, so the join below is a broadcast-sized lookup.
-    marked = rows.join(cuts, day, "left")
+    marked = rows.join(F.broadcast(cuts), day, "left")
     keep_all = marked.where(F.col("_cut").isNull() | (F.col("_sec") > F.col("_cut")))
     edge = marked.where(F.col("_sec") == F.col("_cut"))
     rank = Window.partitionBy(day).orderBy(F.col(ts).desc(), F.col(key).asc())

@@ -7,12 +7,11 @@ Arrow and caches the loaded model in each Python worker.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,32 +48,28 @@ class LinearModel:
     def __init__(self, groups: dict[str, np.ndarray]):
         self.groups = {k: np.asarray(v, dtype=np.float64) for k, v in groups.items()}
 
-    def save(self, path: str) -> str:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-        with open(path, "wb") as fh:
-            np.savez(fh, **self.groups)
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the weights to ``path``, on any file system that Spark reaches."""
+        rows = [(name, w.tolist()) for name, w in self.groups.items()]
+        spark.createDataFrame(rows, "name string, weights array<array<double>>").coalesce(1).write.parquet(path)
         return path
 
     @classmethod
-    def load(cls, path: str) -> "LinearModel":
-        with np.load(path) as data:
-            return cls({k: data[k] for k in data.files})
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        """Read a saved model: one row per output group."""
+        return cls({r.name: np.array(r.weights) for r in spark.read.parquet(path).collect()})
 
     def predict(self, x: np.ndarray) -> dict[str, np.ndarray]:
         return {name: x @ w.T for name, w in self.groups.items()}
 
 
-def linear_model_loader(path: str) -> Callable[[], Callable]:
-    """A ``make_predict_fn`` that loads a saved :class:`LinearModel` once per worker."""
+def linear_model_loader(model: LinearModel) -> Callable[[], Callable]:
+    """A ``make_predict_fn`` for a :class:`LinearModel`, whose weights travel with the function."""
+    groups = model.groups
 
     def make_predict_fn():
-        # Self-contained so that workers need only NumPy to run it.
-        with np.load(path) as data:
-            groups = {k: np.asarray(data[k], dtype=np.float64) for k in data.files}
-
         def predict(x: np.ndarray) -> dict[str, np.ndarray]:
-            x = x.astype(np.float64)
-            return {name: x @ w.T for name, w in groups.items()}
+            return {name: x.astype(np.float64) @ w.T for name, w in groups.items()}
 
         return predict
 

@@ -192,22 +192,10 @@ def emotion_spike(daily: DataFrame, days: int = 7, k: int = 1, key="emotion") ->
 
 def emotion_trend_report(daily: DataFrame, days: int = 7) -> DataFrame:
     """The charted trend table: counts, shares, change, baseline and spike flag."""
-    dod = emotion_day_over_day(daily).select("post_date", "emotion", "share_change")
-    base = with_baseline(daily, days)
-    spikes = emotion_spike(daily, days, 1).select("emotion", "post_date", F.lit(True).alias("is_spike"))
-    return (
-        base.join(dod, ["post_date", "emotion"], "left")
-        .join(spikes, ["post_date", "emotion"], "left")
-        .select(
-            "post_date",
-            "emotion",
-            "posts",
-            "share",
-            "share_change",
-            "baseline",
-            F.coalesce(F.col("is_spike"), F.lit(False)).alias("is_spike"),
-        )
-    )
+    scored = with_baseline(emotion_day_over_day(daily), days)
+    largest_excess = Window.partitionBy("emotion").orderBy((F.col("share") - F.col("baseline")).desc_nulls_last(), "post_date")
+    is_spike = F.col("baseline").isNotNull() & (F.row_number().over(largest_excess) == 1)
+    return scored.select("post_date", "emotion", "posts", "share", "share_change", "baseline", is_spike.alias("is_spike"))
 
 
 def spike_drilldown(labelled: DataFrame, daily: DataFrame, emotion: str = "fear", days: int = 7, limit: int = 15) -> DataFrame:

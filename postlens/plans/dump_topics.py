@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.dates import cluster_set_name, vector_set_name
+from postlens.functions.dates import cluster_set_name, dataset_names
 from postlens.functions.fields import dump_day, parse_tweet_id
 from postlens.operators.dbscan import dbscan
 from postlens.operators.neural import NeuralTextModel
 from postlens.schemas import CLUSTERS
 from postlens.session import cut_lineage, new_work_dir
-from postlens.sources.tables import DUMP_ROWS, ENCODER_TOKENS, NEURAL_LAYERS, read_table
+from postlens.sources.tables import DUMP_ROWS, ENCODER_TOKENS, NEURAL_LAYERS, embeddings_scan, read_table
 
 MODEL = "neural512"
 DIM = 512
@@ -36,8 +36,9 @@ def export_dump_vectors(spark: SparkSession, root: str, out: str, dumps: list[st
     model = NeuralTextModel.from_tables(read_table(spark, root, ENCODER_TOKENS), read_table(spark, root, NEURAL_LAYERS))
     posts = rows.select(dump_day("dump_name").alias("day"), parse_tweet_id("tweet_id").alias("tweet_id"), "text")
     one = posts.where(F.col("tweet_id").isNotNull()).groupBy("day", "tweet_id").agg(F.min("text").alias("text"))
-    name = F.concat(F.lit(vector_set_name(MODEL, "2000-01-01")[:-10]), F.col("day").cast("string"))
-    vectors = one.select("tweet_id", model.sentence_vector("text").alias("embeddings"), name.alias("dataset"))
+    vectors = one.select(
+        "tweet_id", model.sentence_vector("text").alias("embeddings"), dataset_names(F.col("day"), MODEL)["vectors"].alias("dataset")
+    )
     vectors.hint("rebalance", F.col("dataset")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("dataset").parquet(out)
@@ -56,11 +57,7 @@ def dump_topic_clusters(
     """
     out = out or new_work_dir(spark, "dump_topics")
     export_dump_vectors(spark, root, f"{out}/vectors", dumps)
-    schema = T.StructType([
-        T.StructField("tweet_id", T.LongType()), T.StructField("embeddings", T.ArrayType(T.DoubleType())),
-        T.StructField("dataset", T.StringType()),
-    ])
-    stored = spark.read.schema(schema).parquet(f"{out}/vectors").withColumn("day", F.to_date(F.substring("dataset", -10, 10)))
+    stored = embeddings_scan(spark, f"{out}/vectors").withColumn("day", F.to_date(F.substring("dataset", -10, 10)))
     if dumps is not None:
         stored = stored.where(F.concat(F.lit("tweet_dump_"), F.col("day").cast("string"), F.lit(".csv")).isin(dumps))
     # One row per day, a list that grows with the calendar only.
@@ -78,7 +75,7 @@ def dump_topic_clusters(
 
     names = numbered.select(F.col("id").alias("component"), F.col("tweet_id").alias("first"))
     named = found.join(names, "component", "left").join(numbered.select(F.col("id").alias("point"), "day", "tweet_id"), "point")
-    dataset = F.concat(F.lit(cluster_set_name(MODEL, "2000-01-01")[:-10]), F.col("day").cast("string"))
+    dataset = dataset_names(F.col("day"), MODEL)["clusters"]
     rows = named.select(F.col("tweet_id").alias("point"), F.col("first").alias("component"), "role", dataset.alias("dataset"))
     rows.hint("rebalance", F.col("dataset")).write.mode("append").partitionBy("dataset").csv(f"{out}/clusters")
     back = spark.read.schema(T.StructType([*CLUSTERS.fields, T.StructField("dataset", T.StringType())])).csv(f"{out}/clusters")

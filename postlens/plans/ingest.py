@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.dates import dump_file_name, post_day, utc_instant
+from postlens.functions.dates import day_bounds, dump_file_name, post_day, utc_instant
 from postlens.operators import dumps as D
 from postlens.operators.cap import cap_per_day
 from postlens.operators.dedupe import latest_posts, one_per_key, post_order
@@ -31,7 +31,8 @@ def flatten_english(raw: DataFrame, lang: str = "en", by_day: bool = False) -> D
     """Raw posts tagged ``lang`` in post shape, one row per id (with ``by_day``, per id and UTC day).
 
     When re-fetched rows of an id differ, the smallest content, then the
-    smallest user name win (nulls last). Empty text becomes null.
+    smallest user name win (nulls last). Empty text becomes null; ``empty_text``
+    tells it from a missing one.
     """
     tagged = raw.where(F.col("lang") == F.lit(lang)).select(
         F.col("id").alias("tweet_id"),
@@ -52,12 +53,13 @@ def flatten_english(raw: DataFrame, lang: str = "en", by_day: bool = False) -> D
         F.when(F.col("raw_content") != F.lit(""), F.col("raw_content")).alias("content"),
         "username",
         "post_date",
+        F.coalesce(F.col("raw_content") == F.lit(""), F.lit(False)).alias("empty_text"),
     )
 
 
 def english_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every raw English post, once, in post shape with its UTC day."""
-    return flatten_english(read_table(spark, root, SCRAPED_POSTS))
+    return flatten_english(read_table(spark, root, SCRAPED_POSTS)).select(*POST_COLUMNS)
 
 
 def _as_dump(df: DataFrame, *more) -> DataFrame:
@@ -96,11 +98,6 @@ def collect_day_dump(
     )
 
 
-def _day_first(text: str) -> dt.date:
-    """The date in a text such as ``24-05-2022``; ValueError when it is none."""
-    return dt.datetime.strptime(text, "%d-%m-%Y").date()
-
-
 def collect_period_dumps(
     spark: SparkSession, root: str, first: str = "01-05-2022", last: str = "12-07-2022", n: int = 2_000_000,
     out: str | None = None,
@@ -111,10 +108,10 @@ def collect_period_dumps(
     are written in one job, as ``<out>/dump=tweet_dump_YYYY-MM-DD``; collecting
     a day again replaces its dump. Returns the dumps as read back.
     """
-    start, end = _day_first(first), _day_first(last)
+    start, after = day_bounds(first)[0], day_bounds(last)[1]
     out = out or new_work_dir(spark, "dumps")
     raw = read_table(spark, root, SCRAPED_POSTS).where(
-        (F.col("date") >= F.lit(utc_instant(start))) & (F.col("date") < F.lit(utc_instant(end + dt.timedelta(days=1))))
+        (F.col("date") >= F.lit(utc_instant(start))) & (F.col("date") < F.lit(utc_instant(after)))
     )
     kept = cap_per_day(flatten_english(raw, by_day=True), n)
     name = F.concat(F.lit("tweet_dump_"), F.date_format("post_date", "yyyy-MM-dd"))
@@ -127,7 +124,7 @@ def collect_period_dumps(
         F.col(DUMP_HEADER[1]).alias("tweet_id"),
         F.col(DUMP_HEADER[2]).alias("text"),
         F.col(DUMP_HEADER[3]).alias("username"),
-    ).where(F.col("dump_day").between(start, end))
+    ).where((F.col("dump_day") >= start) & (F.col("dump_day") < after))
 
 
 # ---- posts table ----------------------------------------------------------------

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import as_date, vector_set_name
-from postlens.functions.fields import dump_day
 from postlens.operators.dumps import export_rows
 from postlens.operators.encoder import HashedSentenceEncoder
 from postlens.session import new_work_dir
@@ -108,8 +107,3 @@ def _is_dump(name: str | None) -> bool:
         return True
     except ValueError:
         return False
-
-
-def dump_days(rows: DataFrame) -> DataFrame:
-    """The distinct dump days of a dump-rows table."""
-    return rows.select(dump_day("dump_name").alias("dump_day")).distinct()

@@ -61,5 +61,5 @@ def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", schem
 
 
 def embeddings_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored vector dataset ``(tweet_id, embeddings)``."""
-    return spark.read.parquet(path)
+    """Read vector datasets stored side by side: ``(tweet_id, embeddings, dataset)``, also when there are none."""
+    return spark.read.schema("tweet_id long, embeddings array<double>, dataset string").parquet(path)

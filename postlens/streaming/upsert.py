@@ -5,13 +5,13 @@ same post arrives again in later files. Each micro-batch is merged instead:
 the batch's rows and the stored rows of the same keys compete under the
 table's row order, and only the partitions that hold affected rows are
 rewritten (staged first, then swapped in with dynamic partition overwrite).
-Replaying a micro-batch after a restart therefore leaves the same table.
+Replaying a micro-batch after a restart therefore leaves the same table. A swap that
+was cut short is finished from its staged copy before anything else is merged.
 """
 
 from __future__ import annotations
 
-import os
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,17 +20,44 @@ from postlens.operators.dedupe import one_per_key
 from postlens.sources.sinks import partition_overwrite
 
 
+def _file(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, p = _file(spark, path)
+    return bool(fs.exists(p))
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _file(spark, path)
+    out = fs.create(p, True)
+    out.writeUTF(text)
+    out.close()
 
 
-def stream_glob(path: str) -> str:
+def _read_note(spark: SparkSession, path: str) -> str:
+    fs, p = _file(spark, path)
+    if not fs.exists(p):
+        return ""
+    note = fs.open(p)
+    try:
+        return note.readUTF()
+    except Py4JJavaError:
+        # Cut off while it was written, which happens before or after a swap, never during one.
+        return ""
+    finally:
+        note.close()
+
+
+def stream_glob(spark: SparkSession, path: str) -> str:
     """A file source path: folders stay as they are, a single file becomes a glob matching it."""
-    if os.path.isfile(path) and not any(ch in path for ch in "*?["):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    if any(ch in path for ch in "*?["):
+        return path
+    fs, p = _file(spark, path)
+    return f"{path[:-1]}[{path[-1]}]" if fs.exists(p) and fs.getFileStatus(p).isFile() else path
 
 
 def stored_rows(spark: SparkSession, target: str, key: str, schema: StructType | None = None) -> DataFrame:
@@ -64,6 +91,17 @@ def upsert(
     """
     spark = batch.sparkSession
     cols = batch.columns
+    note = f"{target}_staging/_PENDING"
+
+    def swap_in(stage: str) -> None:
+        staged = spark.read.schema(batch.schema).option("basePath", stage).parquet(stage)
+        partition_overwrite(staged.select(*cols), target, partition_col)
+        _write_note(spark, note, "")
+
+    unfinished = _read_note(spark, note)
+    if unfinished:
+        # The job stopped while partitions were being replaced. The staged copy still has all their rows.
+        swap_in(unfinished)
     incoming = batch.withColumn("_incoming", F.lit(True))
     if _exists(spark, target):
         table = stored_rows(spark, target, key, batch.schema)
@@ -101,5 +139,5 @@ def upsert(
         rows = rows.unionByName(emptied.select(*nothing))
     stage = f"{target}_staging/batch={batch_id}"
     rows.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    staged = spark.read.schema(batch.schema).option("basePath", stage).parquet(stage)
-    partition_overwrite(staged.select(*cols), target, partition_col)
+    _write_note(spark, note, stage)
+    swap_in(stage)

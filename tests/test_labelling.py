@@ -72,3 +72,15 @@ def test_backfill_resumes_and_reruns(spark, sf001, scratch, monkeypatch):
     assert full.groupBy("post_date").agg(F.countDistinct("scored_at").alias("n")).where("n > 1").count() == 0
     want = duck(sf001, _labels(spark, sf001).replace("{lo}", "2022-05-01").replace("{hi}", "2022-05-20"))
     assert_same(full.drop("scored_at"), want)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, tiny, scratch):
+    from postlens.operators.encoder import head_weights
+    from postlens.operators.inference import LinearModel
+    from postlens.sources.tables import HEAD_WEIGHTS, read_table
+
+    weights = head_weights(read_table(spark, tiny, HEAD_WEIGHTS))
+    model = LinearModel({f"{head}_scores": w.matrix for head, w in weights.items()})
+    path = model.save(spark, f"file:{scratch}/model")
+    from_file = labelling.linear_model_inference(spark, tiny, model_path=path)
+    assert from_file.exceptAll(labelling.linear_model_inference(spark, tiny)).count() == 0
