@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.dates import post_day
 from postlens.operators.labelled import date_range_filter
 
 
