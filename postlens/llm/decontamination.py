@@ -7,9 +7,9 @@ of ``WINDOW`` words of the benchmark are looked up in every document in both
 forms, plain and template.
 
 Matches of an item on one diagonal (document position minus item position)
-form one alignment. Its placeholders must be consistent: the same number or
-name of the item always became the same one in the document. Otherwise only
-the plain matches count. An item is reported if the words matched make up
+form one alignment. Its placeholders must be consistent: the same number, name
+or unit of the item always became the same one in the document, though two
+different ones may have become the same. Otherwise only the plain matches count. An item is reported if the words matched make up
 at least ``coverage`` of it.
 
 Documents are never shuffled. The benchmark is sent to the tasks in blocks of
@@ -43,6 +43,9 @@ UNITS = (
     "cent cents dollar dollars euro euros percent degree degrees"
 ).split()
 
+#: Plurals that don't just add an s.
+PLURALS = {"feet": "foot", "inches": "inch"}
+
 PLAIN, NUMBER, NAME, UNIT = range(4)
 _MARKS = mix(np.array([0, 101, 102, 103], np.uint64))
 _BYTES = np.arange(256)
@@ -55,9 +58,10 @@ _ENDS_SENTENCE = np.isin(_BYTES, np.frombuffer(b".!?:;\n\"(", np.uint8))
 
 @dataclass
 class Canonical:
-    """The words of many texts: plain hashes, kinds (plain or a placeholder's), and where each text's begin."""
+    """The words of many texts: plain hashes, the same with units in the singular, kinds (plain or a placeholder's), and where each text's begin."""
 
     plain: np.ndarray
+    values: np.ndarray
     kinds: np.ndarray
     first: np.ndarray
 
@@ -65,9 +69,12 @@ class Canonical:
         return np.where(self.kinds == PLAIN, self.plain, _MARKS[self.kinds])
 
 
-def _unit_hashes() -> np.ndarray:
-    texts = Texts.of(pa.array([" ".join(UNITS)]))
-    return np.sort(texts.words().hashes())
+def _unit_hashes() -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all units, and those of their singulars."""
+    singulars = [PLURALS.get(u, u.removesuffix("s") if u.removesuffix("s") in UNITS else u) for u in UNITS]
+    units, singular = (Texts.of(pa.array([" ".join(words)])).words().hashes() for words in (UNITS, singulars))
+    order = np.argsort(units)
+    return units[order], singular[order]
 
 
 def canonical(texts: Texts) -> Canonical:
@@ -85,10 +92,12 @@ def canonical(texts: Texts) -> Canonical:
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     opens[words.first[:-1][words.counts > 0]] = True
     name = _CAPITAL[data[words.starts]] & _SMALL[data[second]] & (second < words.ends) & ~opens
-    units = _unit_hashes()
-    unit = np.zeros(len(plain), bool)
-    unit[1:] = number[:-1] & (units[np.minimum(np.searchsorted(units, plain[1:]), len(units) - 1)] == plain[1:])
-    return Canonical(plain, np.select([number, name, unit], [NUMBER, NAME, UNIT], PLAIN), words.first)
+    units, singular = _unit_hashes()
+    nearest = np.minimum(np.searchsorted(units, plain), len(units) - 1)
+    unit = units[nearest] == plain
+    unit[:1] = False
+    unit[1:] &= number[:-1]
+    return Canonical(plain, np.where(unit, singular[nearest], plain), np.select([number, name, unit], [NUMBER, NAME, UNIT], PLAIN), words.first)
 
 
 def _keys(words: Canonical, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,9 +148,8 @@ class Items:
 
 
 def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether each value on one side always stands for the same value on the other."""
-    pairs = len(np.unique(np.column_stack([ours, theirs]), axis=0))
-    return pairs == len(np.unique(ours)) == len(np.unique(theirs))
+    """Whether each of our values always became the same one of theirs."""
+    return len(np.unique(np.column_stack([ours, theirs]), axis=0)) == len(np.unique(ours))
 
 
 def find_items(docs: Canonical, items: Items, coverage: float) -> list[tuple[int, int, float, bool]]:
@@ -162,7 +170,7 @@ def find_items(docs: Canonical, items: Items, coverage: float) -> list[tuple[int
         offset = int(at[run[0]] - place[run[0]])
         covered = np.unique((place[run][:, None] + np.arange(sizes[run].max()))[np.arange(sizes[run].max()) < sizes[run][:, None]])
         slots = covered[(items.words.kinds[covered] != PLAIN) & (docs.kinds[covered + offset] != PLAIN)]
-        ours, theirs = items.words.plain[slots], docs.plain[slots + offset]
+        ours, theirs = items.words.values[slots], docs.values[slots + offset]
         if not _consistent(ours, theirs):
             run = run[~template[run]]
             covered = np.unique((place[run][:, None] + np.arange(WINDOW))[np.arange(WINDOW) < sizes[run][:, None]])
