@@ -2,14 +2,18 @@
 
 Texts are read as words (letters and digits; a number keeps its decimal point
 or comma) in lower case. In the template form, numbers, capitalised names
-inside a sentence, and units after a number become typed placeholders. Windows
-of ``WINDOW`` words of the benchmark are looked up in every document in both
-forms, plain and template.
-
-Matches of an item on one diagonal (document position minus item position)
-form one alignment. Its placeholders must be consistent: the same number, name
+inside a sentence, and units after a number become typed placeholders. A
+capitalised word that opens a sentence may be a name or not, so there is a second
+template form in which it is a placeholder too. Windows of ``WINDOW`` words of the
+benchmark are looked up in every document in all forms.
+
+A window found puts an item beside a document: one alignment. There, all words of
+the item are compared, and runs of at least ``WINDOW`` words that fit are matched.
+Placeholders must be consistent: the same number, name
 or unit of the item always became the same one in the document, though two
-different ones may have become the same. Otherwise only the plain matches count. An item is reported if the words matched make up
+different ones may have become the same. At least ``SAME_WORDS`` of the matched words
+must be the same on both sides, since placeholders alone fit any list of
+numbers or names. Otherwise only the plain matches count. An item is reported if the words matched make up
 at least ``coverage`` of it.
 
 Documents are never shuffled. The benchmark is sent to the tasks in blocks of
@@ -32,7 +36,8 @@ from postlens.llm.tables import written
 from postlens.llm.text_arrays import Texts, chunks, mix, windows
 
 WINDOW = 8
-LITERALS = 4
+SAME_WORDS = 4
+ALIGNED_WORDS = 1 << 21
 BLOCK_WORDS = 2_000_000
 FOUND = "doc_id long, item_id long, matched double, reworded boolean"
 
@@ -58,16 +63,19 @@ _ENDS_SENTENCE = np.isin(_BYTES, np.frombuffer(b".!?:;\n\"(", np.uint8))
 
 @dataclass
 class Canonical:
-    """The words of many texts: plain hashes, the same with units in the singular, kinds (plain or a placeholder's), and where each text's begin."""
+    """The words of many texts, and where each text's begin.
+
+    ``plain`` has their hashes and ``values`` the same with units in the singular.
+    ``kinds`` tells plain words and placeholders apart; in ``named``, capitalised
+    words that open a sentence are names too.
+    """
 
     plain: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
+    named: np.ndarray
     first: np.ndarray
 
-    def template(self) -> np.ndarray:
-        return np.where(self.kinds == PLAIN, self.plain, _MARKS[self.kinds])
-
 
 def _unit_hashes() -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of all units, and those of their singulars."""
@@ -91,27 +99,30 @@ def canonical(texts: Texts) -> Canonical:
     opens = np.ones(len(plain), bool)  # first in its text or sentence, where a capital says nothing
     opens[1:] = stops[words.starts[1:]] > stops[words.ends[:-1]]
     opens[words.first[:-1][words.counts > 0]] = True
-    name = _CAPITAL[data[words.starts]] & _SMALL[data[second]] & (second < words.ends) & ~opens
+    name = _CAPITAL[data[words.starts]] & _SMALL[data[second]] & (second < words.ends)
     units, singular = _unit_hashes()
     nearest = np.minimum(np.searchsorted(units, plain), len(units) - 1)
     unit = units[nearest] == plain
     unit[:1] = False
     unit[1:] &= number[:-1]
-    return Canonical(plain, np.where(unit, singular[nearest], plain), np.select([number, name, unit], [NUMBER, NAME, UNIT], PLAIN), words.first)
+    kinds, named = (np.select([number, names, unit], [NUMBER, NAME, UNIT], PLAIN) for names in (name & ~opens, name))
+    return Canonical(plain, np.where(unit, singular[nearest], plain), kinds, named, words.first)
 
 
-def _keys(words: Canonical, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows, plain ones first; their positions; whether each is a template.
-
-    Templates with fewer than ``LITERALS`` words of their own would match too
-    much, so they are left to their plain form.
-    """
+def _keys(words: Canonical, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows in every form that says something of its own, and their positions."""
     plain, at = windows(words.plain, words.first, size)
-    filled, _ = windows(words.template(), words.first, size)
-    slots = np.concatenate([[0], np.cumsum(words.kinds != PLAIN)])
-    own = slots[at + size] - slots[at]
-    use = (own > 0) & (size - own >= min(LITERALS, size))
-    return np.concatenate([plain, mix(filled[use])]), np.concatenate([at, at[use]]), np.arange(len(plain) + use.sum()) >= len(plain)
+    keys, places = [plain], [at]
+    before = np.zeros(len(at), np.int64)
+    for kinds in (words.kinds, words.named):
+        slots = np.concatenate([[0], np.cumsum(kinds != PLAIN)])
+        own = slots[at + size] - slots[at]
+        use = (own > before) & (own < size)
+        filled, _ = windows(np.where(kinds == PLAIN, words.plain, _MARKS[kinds]), words.first, size)
+        keys.append(mix(filled[use]))
+        places.append(at[use])
+        before = own
+    return np.concatenate(keys), np.concatenate(places)
 
 
 @dataclass
@@ -127,16 +138,16 @@ class Items:
         words = canonical(Texts.of(pa.array(texts, pa.string())))
         counts, tables = np.diff(words.first), []
         for size in sorted({min(WINDOW, int(n)) for n in counts if n}):
-            keys, at, _ = _keys(words, size)
+            keys, at = _keys(words, size)
             mine = np.minimum(counts[np.searchsorted(words.first, at, side="right") - 1], WINDOW) == size
             order = np.argsort(keys[mine], kind="stable")
             tables.append((size, keys[mine][order], at[mine][order]))
         return cls(np.array(ids, np.int64), words, tables)
 
-    def matches(self, docs: Canonical) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Window size, positions in the documents and in the items, and whether the match is a template's."""
+    def matches(self, docs: Canonical) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in the documents and in the items where windows match."""
         for size, known, places in self.tables:
-            keys, at, template = _keys(docs, size)
+            keys, at = _keys(docs, size)
             seen = np.zeros(1 << 20, bool)
             seen[(known >> np.uint64(44)).astype(np.int64)] = True
             maybe = np.flatnonzero(seen[(keys >> np.uint64(44)).astype(np.int64)])
@@ -144,42 +155,72 @@ class Items:
             n = np.searchsorted(known, keys[maybe], side="right") - low
             maybe, low, n = maybe[n > 0], low[n > 0], n[n > 0]
             k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield size, np.repeat(at[maybe], n), places[np.repeat(low, n) + k], np.repeat(template[maybe], n)
-
-
-def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether each of our values always became the same one of theirs."""
-    return len(np.unique(np.column_stack([ours, theirs]), axis=0)) == len(np.unique(ours))
+            yield np.repeat(at[maybe], n), places[np.repeat(low, n) + k]
+
+
+def _runs(marks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The length of the run of marks that each place lies in, 0 where there is no mark. A run has one owner."""
+    begins = np.ones(len(marks), bool)
+    begins[1:] = (marks[1:] != marks[:-1]) | (owners[1:] != owners[:-1])
+    run = np.cumsum(begins) - 1
+    return np.where(marks, np.bincount(run)[run], 0) if len(run) else run
+
+
+def _clashing(owners: np.ndarray, ours: np.ndarray, theirs: np.ndarray, n: int) -> np.ndarray:
+    """Marks those of ``n`` owners for which one of our values became different ones of theirs."""
+    order = np.lexsort((theirs, ours, owners))
+    owners, ours, theirs = owners[order], ours[order], theirs[order]
+    marks = np.zeros(n, bool)
+    marks[owners[1:][(owners[1:] == owners[:-1]) & (ours[1:] == ours[:-1]) & (theirs[1:] != theirs[:-1])]] = True
+    return marks
+
+
+def _matched(docs: Canonical, items: Canonical, doc: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matched words of alignments: the alignment's number, the position in the items, and whether the document has another word."""
+    low = np.maximum(items.first[item], docs.first[doc] - offset)
+    n = np.minimum(items.first[item + 1], docs.first[doc + 1] - offset) - low
+    owner = np.repeat(np.arange(len(n)), n)
+    place = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+    at = place + offset[owner]
+    same = items.plain[place] == docs.plain[at]
+    least = np.minimum(np.diff(items.first)[item], WINDOW)[owner]
+    matched = _runs(same, owner) >= least
+    for ours, theirs in ((items.kinds[place], docs.kinds[at]), (items.named[place], docs.named[at])):  # the later one matches more
+        slot = (ours == theirs) & (ours != PLAIN)
+        wider = _runs(same | slot, owner) >= least
+        filled = np.flatnonzero(wider & slot)
+        fits = ~_clashing(owner[filled], items.values[place[filled]], docs.values[at[filled]], len(n))
+        fits &= np.bincount(owner[wider & same], minlength=len(n)) >= SAME_WORDS
+        matched = np.where(fits[owner], wider, matched)
+    return owner[matched], place[matched], ~same[matched]
 
 
 def find_items(docs: Canonical, items: Items, coverage: float) -> list[tuple[int, int, float, bool]]:
     """``(text number, item number, share of the item matched, whether a placeholder differs)``."""
     hits = list(items.matches(docs))
-    sizes = np.concatenate([np.full(len(p), s) for s, p, _, _ in hits] or [np.zeros(0, int)])
-    if not len(sizes):
+    if not sum(len(at) for at, _ in hits):
         return []
-    at, place, template = (np.concatenate([h[k] for h in hits]) for k in (1, 2, 3))
-    doc = np.searchsorted(docs.first, at, side="right") - 1
-    item = np.searchsorted(items.words.first, place, side="right") - 1
-    shift = at - docs.first[doc] - place
-    order = np.lexsort((shift, item, doc))
-    edges = np.flatnonzero(np.diff(doc[order]) | np.diff(item[order]) | np.diff(shift[order])) + 1
-    matched: dict[tuple[int, int], tuple[set[int], bool]] = {}
-    for run in np.split(order, edges):
-        a, b = int(doc[run[0]]), int(item[run[0]])
-        offset = int(at[run[0]] - place[run[0]])
-        covered = np.unique((place[run][:, None] + np.arange(sizes[run].max()))[np.arange(sizes[run].max()) < sizes[run][:, None]])
-        slots = covered[(items.words.kinds[covered] != PLAIN) & (docs.kinds[covered + offset] != PLAIN)]
-        ours, theirs = items.words.values[slots], docs.values[slots + offset]
-        if not _consistent(ours, theirs):
-            run = run[~template[run]]
-            covered = np.unique((place[run][:, None] + np.arange(WINDOW))[np.arange(WINDOW) < sizes[run][:, None]])
-        differs = len(covered) > 0 and bool((items.words.plain[covered] != docs.plain[covered + offset]).any())
-        words, reworded = matched.setdefault((a, b), (set(), False))
-        words.update(covered.tolist())
-        matched[a, b] = words, reworded or differs
+    at, place = (np.concatenate([h[k] for h in hits]) for k in (0, 1))
+    found = np.column_stack([np.searchsorted(docs.first, at, side="right") - 1, np.searchsorted(items.words.first, place, side="right") - 1, at - place])
+    found = found[np.lexsort(found.T[::-1])]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]).any(1)
+    doc, item, offset = found[new].T
+    pair = np.concatenate([[0], np.cumsum((np.diff(doc) != 0) | (np.diff(item) != 0))])
     totals = np.diff(items.words.first)
-    return [(a, b, len(w) / totals[b], r) for (a, b), (w, r) in matched.items() if len(w) >= coverage * totals[b]]
+    parts = []
+    cuts = np.flatnonzero(np.diff(np.cumsum(totals[item]) // ALIGNED_WORDS)) + 1
+    for some in np.split(np.arange(len(doc)), cuts):
+        owner, place, differs = _matched(docs, items.words, doc[some], item[some], offset[some])
+        parts.append((pair[some][owner], place, differs))
+    owner, place, differs = (np.concatenate([p[k] for p in parts]) for k in range(3))
+    words = np.unique(owner * len(items.words.plain) + place) // len(items.words.plain)
+    n = np.bincount(words, minlength=pair[-1] + 1)
+    reworded = np.bincount(owner[differs], minlength=len(n)) > 0
+    heads = np.searchsorted(pair, np.arange(len(n)))
+    doc, item = doc[heads], item[heads]
+    rows = np.flatnonzero((n > 0) & (n >= coverage * totals[item]))
+    return [(int(doc[k]), int(item[k]), float(n[k] / totals[item[k]]), bool(reworded[k])) for k in rows]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
