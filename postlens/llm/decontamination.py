@@ -14,7 +14,8 @@ or unit of the item always became the same one in the document, though two
 different ones may have become the same. At least ``SAME_WORDS`` of the matched words
 must be the same on both sides, since placeholders alone fit any list of
 numbers or names. Otherwise only the plain matches count. An item is reported if the words matched make up
-at least ``coverage`` of it.
+at least ``coverage`` of it, or if ``COPIED_WORDS`` of its words stand in the document
+in a row and unchanged, whatever share of a long item that is.
 
 Documents are never shuffled. The benchmark is sent to the tasks in blocks of
 at most ``BLOCK_WORDS`` words, so a benchmark of any size works, with one pass
@@ -37,6 +38,7 @@ from postlens.llm.text_arrays import Texts, chunks, mix, windows
 
 WINDOW = 8
 SAME_WORDS = 4
+COPIED_WORDS = 50
 ALIGNED_WORDS = 1 << 21
 BLOCK_WORDS = 2_000_000
 FOUND = "doc_id long, item_id long, matched double, reworded boolean"
@@ -175,8 +177,12 @@ def _clashing(owners: np.ndarray, ours: np.ndarray, theirs: np.ndarray, n: int)
     return marks
 
 
-def _matched(docs: Canonical, items: Canonical, doc: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The matched words of alignments: the alignment's number, the position in the items, and whether the document has another word."""
+def _matched(docs: Canonical, items: Canonical, doc: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The matched words of alignments.
+
+    For each, the alignment's number, the position in the items, whether the
+    document has another word, and whether it is in a long unchanged run.
+    """
     low = np.maximum(items.first[item], docs.first[doc] - offset)
     n = np.minimum(items.first[item + 1], docs.first[doc + 1] - offset) - low
     owner = np.repeat(np.arange(len(n)), n)
@@ -184,7 +190,8 @@ def _matched(docs: Canonical, items: Canonical, doc: np.ndarray, item: np.ndarra
     at = place + offset[owner]
     same = items.plain[place] == docs.plain[at]
     least = np.minimum(np.diff(items.first)[item], WINDOW)[owner]
-    matched = _runs(same, owner) >= least
+    unchanged = _runs(same, owner)
+    matched = unchanged >= least
     for ours, theirs in ((items.kinds[place], docs.kinds[at]), (items.named[place], docs.named[at])):  # the later one matches more
         slot = (ours == theirs) & (ours != PLAIN)
         wider = _runs(same | slot, owner) >= least
@@ -192,7 +199,7 @@ def _matched(docs: Canonical, items: Canonical, doc: np.ndarray, item: np.ndarra
         fits = ~_clashing(owner[filled], items.values[place[filled]], docs.values[at[filled]], len(n))
         fits &= np.bincount(owner[wider & same], minlength=len(n)) >= SAME_WORDS
         matched = np.where(fits[owner], wider, matched)
-    return owner[matched], place[matched], ~same[matched]
+    return owner[matched], place[matched], ~same[matched], unchanged[matched] >= COPIED_WORDS
 
 
 def find_items(docs: Canonical, items: Items, coverage: float) -> list[tuple[int, int, float, bool]]:
@@ -211,15 +218,16 @@ def find_items(docs: Canonical, items: Items, coverage: float) -> list[tuple[int
     parts = []
     cuts = np.flatnonzero(np.diff(np.cumsum(totals[item]) // ALIGNED_WORDS)) + 1
     for some in np.split(np.arange(len(doc)), cuts):
-        owner, place, differs = _matched(docs, items.words, doc[some], item[some], offset[some])
-        parts.append((pair[some][owner], place, differs))
-    owner, place, differs = (np.concatenate([p[k] for p in parts]) for k in range(3))
+        owner, *marks = _matched(docs, items.words, doc[some], item[some], offset[some])
+        parts.append((pair[some][owner], *marks))
+    owner, place, differs, copied = (np.concatenate([p[k] for p in parts]) for k in range(4))
     words = np.unique(owner * len(items.words.plain) + place) // len(items.words.plain)
     n = np.bincount(words, minlength=pair[-1] + 1)
     reworded = np.bincount(owner[differs], minlength=len(n)) > 0
+    long_run = np.bincount(owner[copied], minlength=len(n)) > 0
     heads = np.searchsorted(pair, np.arange(len(n)))
     doc, item = doc[heads], item[heads]
-    rows = np.flatnonzero((n > 0) & (n >= coverage * totals[item]))
+    rows = np.flatnonzero((n > 0) & (n >= coverage * totals[item]) | long_run)
     return [(int(doc[k]), int(item[k]), float(n[k] / totals[item[k]]), bool(reworded[k])) for k in rows]
 
 
@@ -257,7 +265,7 @@ def _found(items, coverage: float):
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", coverage: float = 0.5
 ) -> DataFrame:
-    """``(doc_id, item_id, matched, reworded)``: every benchmark item that a document holds.
+    """``(doc_id, item_id, matched, reworded)``: every benchmark item that a document holds, or a long part of.
 
     ``matched`` is the share of the item's words found; ``reworded`` tells that
     some numbers, names or units differ. Null and empty texts and items, and items without an id, match
