@@ -77,7 +77,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _shingled(size: int, most: int | None):
-    """Per document: id, set size, set hash, and the ``most`` smallest shingles (all if None) in ascending order."""
+    """Per document: id, text hash, set size, set hash, and the ``most`` smallest shingles (all if None) in ascending order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,14 +90,14 @@ def _shingled(size: int, most: int | None):
                         own = np.partition(own, most)[:most]
                     kept.append(np.sort(own))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_hashes(values, first)), _lists(kept)],
-                    ["doc_id", "n_shingles", "node", "shingles"],
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(first)), pa.array(_set_hashes(values, first)), _lists(kept)],
+                    ["doc_id", "text_hash", "n_shingles", "node", "shingles"],
                 )
 
     return run
 
 
-SHINGLED = "doc_id long, n_shingles long, node long, shingles array<long>"
+SHINGLED = "doc_id long, text_hash long, n_shingles long, node long, shingles array<long>"
 
 
 def _common_slots(nodes: DataFrame) -> np.ndarray:
@@ -208,7 +208,13 @@ def near_duplicates(
     ``component_id`` is the smallest id in the document's group, and ``kept``
     marks the document that has it.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _judged(docs, id_col, text_col, words, threshold).drop("text_hash")
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
+    """The rows of ``near_duplicates`` with a hash of the text, which tells rows of one id apart."""
+    text = F.col(text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     sketched = written(texts.mapInArrow(_shingled(words, SKETCH), SHINGLED), "sketches")
     nodes = written(
         sketched.where("n_shingles > 0 and doc_id is not null")
@@ -248,10 +254,11 @@ def near_duplicates(
     component = nodes.select("node", "doc_id").join(linked, "node", "left")
     component = component.select("node", F.coalesce("linked_id", "doc_id").alias("smallest"))
     return (
-        sketched.select("doc_id", "n_shingles", "node")
+        sketched.select("doc_id", "text_hash", "n_shingles", "node")
         .join(component, "node", "left")
         .select(
             "doc_id",
+            "text_hash",
             "n_shingles",
             F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
         )
@@ -262,11 +269,13 @@ def near_duplicates(
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.75) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
-    Of rows that repeat an id with the same text, one stays. Rows without an id all stay.
+    Of rows that repeat an id with the same text, one stays; with different texts, each is
+    judged by its own. Rows without an id all stay.
     """
-    found = near_duplicates(docs, id_col, text_col, words, threshold)
-    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias(id_col)).distinct()
-    left = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    found = _judged(docs, id_col, text_col, words, threshold)
+    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash")).distinct()
+    same = (docs[id_col] == F.col("_dropped_id")) & (F.xxhash64(docs[text_col]) == F.col("_dropped_hash"))
+    left = docs.join(dropped, same, "left_anti")
     repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_col))
     if repeated.isEmpty():
         return left

@@ -50,6 +50,12 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_rows_of_one_id_are_judged_by_their_own_text(spark):
+    copied, own = " ".join(f"a{k}" for k in range(40)), " ".join(f"b{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, copied), (2, f"{copied} more"), (2, own)], "doc_id long, text string")
+    assert {tuple(r) for r in near_dedup.one_of_each(docs).collect()} == {(1, copied), (2, own)}
+
+
 def test_links_connect_but_do_not_list_all_pairs():
     sets = [np.arange(100)] * 50
     links = near_dedup.link_group(np.arange(50), np.concatenate(sets), np.arange(51) * 100, 0, 0.75)
