@@ -34,7 +34,6 @@ from postlens.llm.tables import written
 from postlens.llm.text_arrays import Texts, chunks
 
 SAMPLE = 10_000
-MOST_TERMS = 5_000
 PREFIXES = range(3, 9)
 DEVIATIONS = 2.0
 LEAST_DOCS = 5
@@ -123,8 +122,7 @@ def learn_lexicon(docs: DataFrame, known: DataFrame) -> dict[str, float]:
         for k in range(2, len(term)):
             longer[term[:k]] = max(weight, longer.get(term[:k], weight))
     # Where a longer term says as much, the shorter one adds only other words.
-    best = sorted((-w, t) for t, w in weights.items() if w >= LEAST_WEIGHT and w > longer.get(t, 0.0))[:MOST_TERMS]
-    return {t: -w for w, t in best}
+    return {t: w for t, w in weights.items() if w >= LEAST_WEIGHT and w > longer.get(t, 0.0)}
 
 
 def _weight(toxic: int, all_toxic: int, clean: int, all_clean: int) -> float:
