@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 import numpy as np
 from pyarrow import fs
@@ -17,13 +18,14 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
-def write_file(uri: str, data: bytes) -> None:
-    """Write a file whole or not at all: a task that is lost or runs twice leaves no half-written one under its name."""
+def write_file(uri: str, data: bytes | Iterable[bytes]) -> None:
+    """Write a file, given whole or in parts, whole or not at all: a task that is lost or runs twice leaves no half-written one under its name."""
     store, path = _open(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     part = f"{path}.{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
-        out.write(data)
+        for piece in [data] if isinstance(data, bytes) else data:
+            out.write(piece)
     store.move(part, path)
 
 
