@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import credentials, decontamination, language, near_dedup, pair_merges, quality_model, quality_rules, token_store, toxicity
+from postlens.llm import credentials, decontamination, fill_in_middle, language, near_dedup, pair_merges, quality_model, quality_rules, token_store, toxicity
 from postlens.sources.tables import read_table
 
 LIKELY = 0.3
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic; a quarter of the labels is held out."""
     scores = toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(4) != 2)
     return scores.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to learn filling gaps and restored again, as its form, the lengths of its parts and digests of both texts."""
+    return fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), digests=True).withColumnRenamed("n_tokens", "n")
