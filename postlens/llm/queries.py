@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import credentials, decontamination, fill_in_middle, language, near_dedup, pair_merges, quality_model, quality_rules, token_store, toxicity
+from postlens.llm import alignment, credentials, decontamination, fill_in_middle, language, near_dedup, pair_merges, quality_model, quality_rules, token_store, toxicity
 from postlens.sources.tables import read_table
 
 LIKELY = 0.3
@@ -88,3 +88,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document rearranged to learn filling gaps and restored again, as its form, the lengths of its parts and digests of both texts."""
     return fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), digests=True).withColumnRenamed("n_tokens", "n")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, and how common its links are in the corpus."""
+    files = alignment.Pair(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    return alignment.aligned_documents(read_table(spark, folder, "documents"), files, digests=True).withColumnRenamed("groups", "groups_sha256")
