@@ -74,10 +74,11 @@ class Aligner:
         self._lengths = tuple(np.array([len(x) for x in own]) for own in self._bytes)
         # Every id as text with what may follow it: another id of its side, the other side, or the next group.
         self._words = np.array([f"{i}{mark}" for i in range(max(len(a_bytes), self.width)) for mark in ",|;"], object)
+        self.link_type = np.int32 if len(a_bytes) * self.width < 1 << 31 else np.int64
         self._reset()
 
     def _reset(self) -> None:
-        self._codes, self.links = Codes(), Lists(np.int64)
+        self._codes, self.links = Codes(), Lists(self.link_type)
         self._measures = np.zeros((0, 4), np.int64)
         self._groups: list[str] = []
 
@@ -101,7 +102,7 @@ class Aligner:
         for own in codes:
             sums = self._measures[own].sum(0).tolist()
             if sums[3]:
-                yield [0, 0, 0], None, np.zeros(0, np.int64)
+                yield [0, 0, 0], None, np.zeros(0, self.link_type)
             else:
                 yield sums[:3], ";".join(map(self._groups.__getitem__, own.tolist())), self.links.of(own)[0]
 
@@ -150,12 +151,12 @@ class Aligner:
             at += n
 
 
-def _long_lists(parts: list[np.ndarray]) -> pa.Array:
+def _int_lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
 
-ALIGNED = "text_key binary, copies long, n_a long, n_b long, n_groups long, groups string, links array<long>"
+ALIGNED = "text_key binary, copies long, n_a long, n_b long, n_groups long, groups string"
 
 
 def _aligned(files: Pair, digests: bool):
@@ -169,7 +170,7 @@ def _aligned(files: Pair, digests: bool):
                 groups = [hashlib.sha256(g.encode()).hexdigest() if digests and g is not None else g for _, g, _ in rows]
                 counts = np.array([n for n, *_ in rows], np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_key"), batch.column("copies"), *map(pa.array, counts), pa.array(groups, pa.string()), _long_lists([x for *_, x in rows])],
+                    [batch.column("text_key"), batch.column("copies"), *map(pa.array, counts), pa.array(groups, pa.string()), _int_lists([x for *_, x in rows])],
                     ["text_key", "copies", "n_a", "n_b", "n_groups", "groups", "links"],
                 )
 
@@ -181,11 +182,26 @@ def _link_lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return links.flatten().to_numpy(), np.diff(links.offsets.to_numpy())
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the number of each value among them."""
+    found = pa.array(values).dictionary_encode()
+    return found.dictionary.to_numpy().astype(np.int64), found.indices.to_numpy()
+
+
 def _summed(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, place, np.concatenate(counts))
-    return distinct, sums
+    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` links."""
+    for batch in batches:
+        ends, start = np.cumsum(_link_lists(batch)[1]), 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def _counted(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,15 +212,15 @@ def _counted(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "count"])
 
-    for batch in batches:
+    for batch in _slices(batches, most):
         flat, n = _link_lists(batch)
-        copies = batch.column("copies").to_numpy()
-        at = 0
-        for size, weight in zip(n.tolist(), copies.tolist(), strict=True):
-            own = np.unique(flat[at : at + size])
+        distinct, place = _numbered(flat)
+        found, at = np.zeros(len(distinct), np.int64), 0
+        for size, copies in zip(n.tolist(), batch.column("copies").to_pylist(), strict=True):
+            found[place[at : at + size]] += copies  # once for a pair, however often it stands there
             at += size
-            pairs.append(own)
-            counts.append(np.full(len(own), weight, np.int64))
+        pairs.append(distinct)
+        counts.append(found)
         if sum(map(len, pairs)) > most:
             pairs, counts = ([x] for x in _summed(pairs, counts))
             if len(pairs[0]) > most // 2:
@@ -254,39 +270,24 @@ def _blocks(counts: DataFrame) -> list[tuple[int, str]]:
 
 
 def _measured(blocks: list[tuple[int, str]], most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over the links of each text; pairs are looked up for many texts at once, one block after the other."""
+    """Sums over the links of each text. The pairs of many texts are looked up at once, one block after the other."""
     firsts = np.array([first for first, _ in blocks])
 
-    def rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = [_link_lists(b) for b in held]
-        flat, n = (np.concatenate(x) for x in zip(*lists, strict=True))
-        pairs, place = np.unique(flat, return_inverse=True)
-        counts, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
+    for batch in _slices(batches, most):
+        flat, n = _link_lists(batch)
+        distinct, place = _numbered(flat)
+        order = np.argsort(distinct)
+        pairs, counts, best = distinct[order], np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         cuts = [*np.searchsorted(pairs, firsts).tolist(), len(pairs)]
         for (_, path), start, stop in zip(blocks, cuts[:-1], cuts[1:], strict=True):
             if start < stop:
                 block = read_file(path).view(_COUNT)
                 found = block[np.searchsorted(block["pair"], pairs[start:stop])]
-                counts[start:stop], best[start:stop] = found["count"], found["best"]
-        sums = [np.concatenate([[0], np.cumsum(x[place])]) for x in (best, counts)]
-        stops = np.cumsum(n)
-        starts, at = stops - n, 0
-        for batch in held:
-            start, stop = starts[at : at + len(batch)], stops[at : at + len(batch)]
-            at += len(batch)
-            kept = batch.drop_columns(["links"])
-            columns = [pa.array(stop - start), *(pa.array(x[stop] - x[start]) for x in sums)]
-            yield pa.RecordBatch.from_arrays([*kept.columns, *columns], [*kept.schema.names, "n_links", "n_best", "count_sum"])
-
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(_link_lists(batch)[0])
-        if size >= most:
-            yield from rows(held)
-            held, size = [], 0
-    if held:
-        yield from rows(held)
+                counts[order[start:stop]], best[order[start:stop]] = found["count"], found["best"]
+        stops = np.concatenate([[0], np.cumsum(n)])
+        sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(x[place])])[stops])) for x in (best, counts)]
+        kept = batch.drop_columns(["links"])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(n, pa.int64()), *sums], [*kept.schema.names, "n_links", "n_best", "count_sum"])
 
 
 def aligned_documents(docs: DataFrame, files: Pair, id_col: str = "doc_id", text_col: str = "text", digests: bool = False) -> DataFrame:
@@ -302,9 +303,11 @@ def aligned_documents(docs: DataFrame, files: Pair, id_col: str = "doc_id", text
     text = F.nullif(F.col(text_col).cast("string"), F.lit(""))
     distinct = docs.select(text.alias("text")).where("text is not null").groupBy("text").agg(F.count("*").alias("copies"))
     keyed = distinct.select(F.unhex(F.sha2("text", 256)).alias("text_key"), "copies", "text")
-    aligned = written(keyed.mapInArrow(_aligned(files, digests), ALIGNED), "aligned")
-    blocks = _blocks(pair_counts(aligned, Aligner(files).width))
-    measures = aligned.mapInArrow(partial(_measured, blocks, MOST_PAIRS), ALIGNED.replace("links array<long>", "n_links long, n_best long, count_sum long"))
+    aligner = Aligner(files)
+    links = "int" if aligner.link_type is np.int32 else "long"
+    aligned = written(keyed.mapInArrow(_aligned(files, digests), f"{ALIGNED}, links array<{links}>"), "aligned")
+    blocks = _blocks(pair_counts(aligned, aligner.width))
+    measures = aligned.mapInArrow(partial(_measured, blocks, MOST_PAIRS), f"{ALIGNED}, n_links long, n_best long, count_sum long")
 
     # Fewer than HOT texts can have more than a HOT-th of all documents each, so these may be broadcast.
     total = aligned.agg(F.sum("copies")).first()[0] or 1
