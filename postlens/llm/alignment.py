@@ -37,7 +37,8 @@ from postlens.llm.text_arrays import chunks
 from postlens.llm.word_tokens import Codes
 from postlens.session import new_work_dir
 
-MOST_PAIRS = 4_000_000
+MOST_PAIRS = 1_000_000
+CHUNK_BYTES = 1 << 20
 BLOCK_PAIRS = 1_000_000
 #: A text with more than this share of all documents has its rows dealt out to several tasks.
 HOT = 1000
@@ -165,7 +166,7 @@ def _aligned(files: Pair, digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(files, MOST_PIECES)
         for whole in batches:
-            for batch in chunks(whole, "text"):
+            for batch in chunks(whole, "text", CHUNK_BYTES):
                 rows = list(aligner.align(batch.column("text").to_pylist()))
                 groups = [hashlib.sha256(g.encode()).hexdigest() if digests and g is not None else g for _, g, _ in rows]
                 counts = np.array([n for n, *_ in rows], np.int64).T
