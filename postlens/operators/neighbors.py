@@ -153,7 +153,7 @@ def approx_groups(
     return _groups(placed, [], block_rows)
 
 
-def _ordered_distance(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def ordered_distance(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Distances of the rows ``x[i]`` and ``y[j]``, summed dimension by dimension as SQL does."""
     total = np.zeros(len(i))
     for a, b in zip(np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)):
@@ -169,7 +169,7 @@ def _within(x: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
     slack = 1e-9 * (1.0 + sx[:, None] + sy[None, :])
     near = gap < -slack
     i, j = np.nonzero(np.abs(gap) <= slack)
-    near[i, j] = _ordered_distance(x, y, i, j) <= eps
+    near[i, j] = ordered_distance(x, y, i, j) <= eps
     return near
 
 
@@ -200,7 +200,7 @@ def pairs_within(groups: DataFrame, eps: float) -> DataFrame:
         for left, right, near, vectors in _comparisons(table, eps):
             i, j = np.nonzero(np.triu(near, 1) if left is right else near)
             a, b = ids[left[i]], ids[right[j]]
-            found.append((np.minimum(a, b), np.maximum(a, b), _ordered_distance(vectors[left], vectors[right], i, j)))
+            found.append((np.minimum(a, b), np.maximum(a, b), ordered_distance(vectors[left], vectors[right], i, j)))
         return pa.table(dict(zip(("a", "b", "distance"), map(np.concatenate, zip(*found)))))
 
     return groups.groupBy(*GROUP_KEY).applyInArrow(kernel, PAIR_SCHEMA)
@@ -289,31 +289,6 @@ def core_links(groups: DataFrame, eps: float) -> DataFrame:
     return groups.groupBy(*GROUP_KEY).applyInArrow(kernel, "u long, v long, border boolean")
 
 
-def column_pairs(reps: DataFrame, eps: float, dist, block_rows: int = 2048) -> DataFrame:
-    """Unordered pairs within ``eps`` under a user distance ``dist(Column, Column) -> Column``.
-
-    A custom distance gives no cell or hashing guarantee, so every pair is
-    evaluated: representatives are spread over blocks of about
-    ``block_rows``, and each pair of blocks meets in one group of an
-    equi-join on the block-pair key, where the distance runs as a JVM
-    expression. Each unordered pair is evaluated exactly once. ``dist``
-    must be a metric (``dist(x, x) = 0``) for copies to count as neighbours.
-    """
-    n = reps.count()
-    blocks = max(1, -(-n // block_rows))
-    b = reps.select("rep", "value", F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int").alias("blk"))
-    j = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("j")
-    left = b.select("rep", "value", "blk", j).where(F.col("j") >= F.col("blk")).select(
-        F.col("rep").alias("a"), F.col("value").alias("va"), F.col("blk").alias("lo"), F.col("j").alias("hi")
-    )
-    right = b.select("rep", "value", "blk", j).where(F.col("j") <= F.col("blk")).select(
-        F.col("rep").alias("b"), F.col("value").alias("vb"), F.col("j").alias("lo"), F.col("blk").alias("hi")
-    )
-    met = left.join(right, ["lo", "hi"]).where((F.col("lo") < F.col("hi")) | (F.col("a") < F.col("b")))
-    met = met.select("a", "b", dist(F.col("va"), F.col("vb")).alias("distance")).where(F.col("distance") <= F.lit(eps))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
-
-
 def expand_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Point-level ordered pairs ``(src, dst, distance)`` from representative pairs.
 

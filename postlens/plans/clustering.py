@@ -24,6 +24,7 @@ from postlens.operators.neighbors import (
     neighbour_counts,
     pairs_within,
 )
+from postlens.operators.pivots import k_nearest_distance
 from postlens.schemas import CLUSTERS, EMOTIONS
 from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.sinks import clusters_csv_sink
@@ -81,6 +82,17 @@ def core_points(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON,
     return members.join(core, "rep").select("id", "neighbours")
 
 
+def k_distances(spark: SparkSession, root: str, k: int = TOPIC_MIN_PTS) -> DataFrame:
+    """Each point's distance to its ``k``-th nearest point, itself included: the curve from which epsilon is chosen.
+
+    A point is a core point for ``min_pts = k`` exactly if this is at most
+    epsilon. Null if there are fewer than ``k`` points.
+    """
+    reps, members = collapse_duplicates(points_from_vectors(spark, root))
+    found = k_nearest_distance(cut_lineage(reps), k)
+    return members.join(found, "rep", "left").select("id", "k_distance")
+
+
 def connected_components(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON, min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Core points with the smallest id of their linked group."""
     r = _topic_dbscan(spark, root, epsilon, min_pts)
