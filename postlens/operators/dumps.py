@@ -47,9 +47,10 @@ def valid_posts(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_posts(rows: DataFrame) -> DataFrame:
-    """Valid rows, one per ``tweet_id`` under the post order, with ``post_date``."""
-    one = one_per_key(valid_posts(rows).drop("dump_name"), ["tweet_id"], post_order())
+def load_posts(rows: DataFrame, by_dump: bool = False) -> DataFrame:
+    """Valid rows, one per ``tweet_id`` (with ``by_dump``, per dump and ``tweet_id``) under the post order, with ``post_date``."""
+    valid = valid_posts(rows)
+    one = one_per_key(valid, ["dump_name", "tweet_id"], post_order()) if by_dump else one_per_key(valid.drop("dump_name"), ["tweet_id"], post_order())
     return one.withColumn("post_date", post_day("created_at"))
 
 

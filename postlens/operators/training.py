@@ -61,6 +61,14 @@ def head_pipeline(head: str, text_col: str = "content") -> Pipeline:
     )
 
 
+def fit_head(train: DataFrame, head: str) -> PipelineModel:
+    """The fitted pipeline of one head. Without examples, it gives every text the head's first label."""
+    if not train.count():
+        first = [("", 0.0)]
+        train = train.sparkSession.createDataFrame(first, "content string, label_index double")
+    return head_pipeline(head).fit(train)
+
+
 def majority_label(train: DataFrame) -> float:
     """Index of the most frequent training label; ties go to the earlier label."""
     row = train.groupBy("label_index").count().orderBy(F.desc("count"), F.asc("label_index")).first()

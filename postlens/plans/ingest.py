@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,12 @@ from postlens.operators.cap import cap_per_day
 from postlens.operators.dedupe import latest_posts, one_per_key, post_order
 from postlens.operators.labelled import day_window_filter
 from postlens.schemas import DUMP_HEADER, DUMP_TYPED
+from postlens.schemas import POSTS as POSTS_SCHEMA
 from postlens.session import new_work_dir
 from postlens.sources.dumps import csv_dump_scan, csv_dump_sink
 from postlens.sources.sinks import partition_overwrite
-from postlens.sources.tables import DUMP_ROWS, POSTS, SCRAPED_POSTS, read_partitioned, read_table
-from postlens.streaming.upsert import stored_rows, upsert
+from postlens.sources.tables import DUMP_ROWS, POSTS, SCRAPED_POSTS, path_exists, read_partitioned, read_table
+from postlens.streaming.batches import BATCH, current_rows
 
 POST_COLUMNS = ("tweet_id", "created_at", "content", "username", "post_date")
 
@@ -144,7 +144,7 @@ def posts_dedupe(spark: SparkSession, root: str, target: str | None = None) -> D
     target = target or new_work_dir(spark, "posts")
     one = latest_posts(read_table(spark, root, POSTS)).select(*POST_COLUMNS)
     one.write.mode("overwrite").partitionBy("post_date").parquet(target)
-    return read_partitioned(spark, target).select(*POST_COLUMNS)
+    return read_partitioned(spark, target, schema=POSTS_SCHEMA).select(*POST_COLUMNS)
 
 
 def csv_dump_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -194,18 +194,19 @@ def dump_bulk_load(spark: SparkSession, root: str, target: str | None = None) ->
     """Validate all dumps, quarantine bad rows, and load valid posts once each.
 
     The posts table at ``target`` is written partitioned by ``post_date``;
-    posts already there are merged with, so loading the same dumps again
-    leaves the table unchanged. Bad rows go to ``<target>_quarantine``.
+    loading a dump again replaces its own rows, so the table stays the same. Bad rows go to ``<target>_quarantine``.
     """
     return _load_dumps(spark, read_table(spark, root, DUMP_ROWS), target or new_work_dir(spark, "posts"))
 
 
 def _load_dumps(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Merge valid rows into the posts at ``target``, so that loading dumps one by one equals loading them together."""
+    """Add the valid rows to the posts at ``target``, so that loading dumps one by one equals loading them together.
+
+    Each dump has its own partition below every day, and the posts are read with one row per post.
+    """
     partition_overwrite(D.quarantine(rows), f"{target}_quarantine", "dump_name")
-    posts = D.load_posts(rows).select(*POST_COLUMNS)
-    upsert(posts, target, "tweet_id", post_order(), "post_date", uuid.uuid4().hex)
-    return stored_rows(spark, target, "tweet_id", posts.schema).select(*POST_COLUMNS)
+    partition_overwrite(D.load_posts(rows, by_dump=True).select(*POST_COLUMNS, F.col("dump_name").alias(BATCH)), target, ["post_date", BATCH])
+    return current_rows(spark, target, POSTS_SCHEMA, "tweet_id", post_order()).select(*POST_COLUMNS)
 
 
 def csv_bulk_load(spark: SparkSession, path: str, target: str) -> DataFrame:
@@ -228,11 +229,11 @@ def merge_posts(spark: SparkSession, incoming: DataFrame, target: str) -> int:
     those days are staged first, because a table cannot be overwritten while
     it is being read. Returns the number of rows added.
     """
-    existing = read_partitioned(spark, target)
+    existing = read_partitioned(spark, target, schema=POSTS_SCHEMA)
     fresh = incoming.join(existing.select("tweet_id"), "tweet_id", "left_anti").select(*POST_COLUMNS)
     stage = f"{target}_merge_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     fresh.write.mode("errorifexists").parquet(stage)
-    added = spark.read.parquet(stage)
+    added = spark.read.schema(POSTS_SCHEMA).parquet(stage)
     n = added.count()
     if n == 0:
         return 0
@@ -242,19 +243,20 @@ def merge_posts(spark: SparkSession, incoming: DataFrame, target: str) -> int:
     kept.select(*POST_COLUMNS).unionByName(added.select(*POST_COLUMNS)).write.mode("errorifexists").partitionBy(
         "post_date"
     ).parquet(rewrite)
-    partition_overwrite(read_partitioned(spark, rewrite).select(*POST_COLUMNS), target)
+    partition_overwrite(read_partitioned(spark, rewrite, schema=POSTS_SCHEMA).select(*POST_COLUMNS), target)
     return n
 
 
 def posts_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert valid dump rows into the posts table without duplicating posts.
 
-    The posts table is first written once per post at ``target`` (as
-    :func:`posts_dedupe` does); the dump rows are then merged into it, and
-    merging them again changes nothing.
+    If there is no table at ``target`` yet, the posts table is first written there
+    once per post (as :func:`posts_dedupe` does). The dump rows are then merged into it:
+    only days that gain rows are rewritten, and merging them again changes nothing.
     """
     target = target or new_work_dir(spark, "posts")
-    posts_dedupe(spark, root, target=target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        posts_dedupe(spark, root, target=target)
     incoming = D.load_posts(read_table(spark, root, DUMP_ROWS))
     merge_posts(spark, incoming, target)
-    return read_partitioned(spark, target).select(*POST_COLUMNS)
+    return read_partitioned(spark, target, schema=POSTS_SCHEMA).select(*POST_COLUMNS)

@@ -20,9 +20,9 @@ def train_heads(spark: SparkSession, root: str, out: str) -> DataFrame:
     for head in HEADS:
         examples = cut_lineage(TR.clean_examples(labelled, head))
         train, test = TR.split(examples)
-        model = TR.head_pipeline(head).fit(train)
-        model.write().overwrite().save(f"{out}/{head}")
         majority = TR.majority_label(train)
+        model = TR.fit_head(train, head)
+        model.write().overwrite().save(f"{out}/{head}")
         scored = model.transform(test)
         stats = scored.agg(
             F.count("*").alias("n"),
@@ -59,4 +59,4 @@ def label_with_trained_heads(spark: SparkSession, root: str, models: str | None
         df = TR.apply_head(PipelineModel.load(f"{models}/{head}"), df, head)
     df = df.select("tweet_id", *HEADS, "post_date")
     df.write.mode("overwrite").partitionBy("post_date").parquet(target)
-    return read_partitioned(spark, target).select("tweet_id", *HEADS, "post_date")
+    return read_partitioned(spark, target, schema=df.schema)

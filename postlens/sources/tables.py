@@ -45,6 +45,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table_scan(spark, table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark knows."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """Read a table written partitioned by ``post_date`` (partition pruning applies).
 
