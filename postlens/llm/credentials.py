@@ -40,10 +40,25 @@ BASE = (
     Kind("access", r"AKIA[A-Z0-9]{12,}"),
     Kind("hex", r"[0-9a-f]{32,}"),
 )
+BLOCK = 256
 OPAQUE = Kind("opaque", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,}")
 KINDS = (*BASE, OPAQUE)
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK``.
+
+    Adding to a list or text copies it. Within blocks these stay short, so that texts with very
+    many matches take no time that grows with their square.
+    """
+
+    def cut(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int"))
+        return F.when(F.size(whole) > 0, F.transform(firsts, lambda k: F.slice(whole, k * BLOCK + 1, BLOCK))).otherwise(F.slice(F.array(whole), 1, 0))
+
+    return F.get(F.transform(F.array(items), cut), F.lit(0))  # as a variable, the array is computed once
+
+
 def matches(text: Column, rank: int) -> Column:
     """All matches of ``KINDS[rank]``: start, rank, end (in code points, end exclusive) and the secret value."""
     kind = KINDS[rank]
@@ -58,8 +73,12 @@ def matches(text: Column, rank: int) -> Column:
         one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value")).cast(span)
         return F.struct(end.alias("at"), F.array_append(state["spans"], one).alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(block, start, add, lambda r: F.struct(r["at"].alias("at"), F.concat(state["spans"], r["spans"]).alias("spans")))
+
     none = F.array().cast(f"array<{span}>")
-    listed = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
+    listed = F.aggregate(_blocks(F.filter(pairs, lambda p: p["match"].isNotNull())), F.struct(F.lit(0).alias("at"), none.alias("spans")), add_block)
     long_enough = F.filter(listed["spans"], lambda s: F.length(s["value"]) >= kind.least)
     return F.when(text.rlike(kind.pattern), long_enough).otherwise(none)
 
@@ -111,12 +130,17 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def add(state: Column, s: Column) -> Column:
         start = F.greatest(s["end"] - F.length(s["value"]), state["at"])
-        kept = F.substring(text, state["at"] + 1, start - state["at"])
-        out = F.struct(s["end"].alias("at"), F.concat(state["out"], kept, F.get(names, s["rank"])).alias("out"))
+        kept = F.substring(state["near"], state["at"] - state["first"] + 1, start - state["at"])
+        out = F.struct(s["end"].alias("at"), F.concat(state["out"], kept, F.get(names, s["rank"])).alias("out"), state["near"].alias("near"), state["first"].alias("first"))
         return F.when(s["end"] > state["at"], out).otherwise(state)
 
+    def add_block(state: Column, block: Column) -> Column:
+        near = F.substring(text, state["at"] + 1, F.array_max(F.transform(block, lambda s: s["end"])) - state["at"])
+        start = F.struct(state["at"].alias("at"), F.lit("").alias("out"), near.alias("near"), state["at"].alias("first"))
+        return F.aggregate(block, start, add, lambda r: F.struct(r["at"].alias("at"), F.concat(state["out"], r["out"]).alias("out")))
+
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, add, lambda r: F.concat(r["out"], F.substring(text, r["at"] + 1, F.length(text))))
+    return F.aggregate(_blocks(spans), start, add_block, lambda r: F.concat(r["out"], F.substring(text, r["at"] + 1, F.length(text))))
 
 
 def without_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:

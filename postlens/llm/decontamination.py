@@ -105,8 +105,8 @@ def canonical(texts: Texts) -> Canonical:
     units, singular = _unit_hashes()
     nearest = np.minimum(np.searchsorted(units, plain), len(units) - 1)
     unit = units[nearest] == plain
-    unit[:1] = False
     unit[1:] &= number[:-1]
+    unit[words.first[:-1][words.counts > 0]] = False  # the number before it belongs to another text
     kinds, named = (np.select([number, names, unit], [NUMBER, NAME, UNIT], PLAIN) for names in (name & ~opens, name))
     return Canonical(plain, np.where(unit, singular[nearest], plain), kinds, named, words.first)
 

@@ -106,8 +106,10 @@ def learn_lexicon(docs: DataFrame, known: DataFrame) -> dict[str, float]:
     sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
     # The sample has about 2 * SAMPLE ids at any size of the corpus, so it can go to all texts.
     chosen = docs.join(F.broadcast(sample), "doc_id").select("text", "label")
-    chosen = written(chosen.mapInArrow(_signatures, "text string, label int, near long").dropDuplicates(["near", "label"]).drop("near"), "toxicity-sample")
+    chosen = written(chosen.mapInArrow(_signatures, "text string, label int, near long").groupBy("near", "label").agg(F.min("text").alias("text")), "toxicity-sample")
     docs = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
+    if len(docs) < 2:
+        return {}
 
     def counts(label: int, known: set[str] | None, least: int) -> dict[str, int]:
         parts = chosen.where(F.col("label") == label).select("text").mapInArrow(_counted(known), "term string, n long")
