@@ -50,6 +50,7 @@ PAIR_SCHEMA = "a long, b long, distance double"
 GROUP_KEY = ["home", "chunk", "part"]
 # Rows of one cell join the cell table under this many keys, so a dense cell is no hot key.
 CELL_SALTS = 16
+MOST_BALLS = 64
 
 
 def collapse_duplicates(points: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,7 +163,7 @@ def ordered_distance(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray)
     return np.sqrt(total)
 
 
-def _within(x: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
+def within(x: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
     """Which rows of ``x`` and ``y`` are within ``eps``: a matrix product, and exact sums where rounding could decide."""
     sx, sy = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", y, y)
     gap = sx[:, None] + sy[None, :] - 2.0 * (x @ y.T) - eps * eps
@@ -185,7 +186,7 @@ def _comparisons(table: pa.Table, eps: float):
     first = table.column("part")[0].as_py() == 0
     for left, right in ([(home, home)] if first else []) + [(home, visiting)]:
         if len(left) and len(right):
-            near = _within(vectors[left], vectors[right], eps)
+            near = within(vectors[left], vectors[right], eps)
             for earlier in range(grid):
                 near &= grids[left, earlier][:, None] != grids[right, earlier][None, :]
             yield left, right, near, vectors
@@ -224,7 +225,67 @@ def neighbour_counts(groups: DataFrame, eps: float) -> DataFrame:
     return counted.groupBy("rep").agg(F.sum("w").alias("neighbours"))
 
 
-def _stars(near: np.ndarray, left: np.ndarray, right: np.ndarray):
+def has_dense_cell(reps: DataFrame, eps: float, dim: int, most: int, k: int = 4) -> bool:
+    """Whether more than ``most`` vectors share a cell, so that comparing all pairs in it would take several groups."""
+    if reps.limit(most + 1).count() <= most:
+        return False
+    cell = _cell(_directions(reps, dim, min(k, dim)), eps)
+    return reps.groupBy(cell.alias("cell")).count().where(F.col("count") > most).limit(1).count() > 0
+
+
+def apart_but_near(groups: DataFrame, eps: float) -> DataFrame:
+    """``(rep)``: vectors within ``eps`` of one that has another ``component``."""
+
+    def kernel(table: pa.Table) -> pa.Table:
+        ids, component = table.column("rep").to_numpy(), table.column("component").to_numpy()
+        hit = np.zeros(len(ids), bool)
+        for left, right, near, _ in _comparisons(table, eps):
+            near &= component[left][:, None] != component[right][None, :]
+            hit[left[near.any(1)]] = True
+            hit[right[near.any(0)]] = True
+        return pa.table({"rep": ids[hit]})
+
+    return groups.groupBy(*GROUP_KEY).applyInArrow(kernel, "rep long").distinct()
+
+
+def dense_balls(reps: DataFrame, eps: float, min_pts: int, dim: int, k: int = 4) -> DataFrame:
+    """``(rep, ball)`` for vectors in balls of radius ``eps / 2`` that hold ``min_pts`` points; ``ball`` is the one in the middle.
+
+    All vectors of such a ball are within ``eps`` of each other, so they are
+    core points of one cluster, and no pairs need comparing to know that. Balls are
+    looked for among the rows of one cell in one batch, ``MOST_BALLS`` times at most;
+    what is not found here is found by comparing.
+    """
+    cell = F.xxhash64(_cell(_directions(reps, dim, min(k, dim)), eps))
+
+    def balls(vectors: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        middle, left = np.full(len(weight), -1), np.arange(len(weight))
+        for _ in range(MOST_BALLS):
+            if weight[left].sum() < min_pts:
+                break
+            inside = np.sqrt(((vectors[left] - vectors[left[0]]) ** 2).sum(1)) <= eps / 2 * (1 - 1e-9)
+            if weight[left[inside]].sum() >= min_pts:
+                middle[left[inside]] = left[0]
+                left = left[~inside]
+            else:
+                left = left[1:]
+        return middle
+
+    def run(batches):
+        for batch in batches:
+            vectors = batch.column("value").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            ids, weight, cells = (batch.column(c).to_numpy() for c in ("rep", "weight", "cell"))
+            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(batch)]
+            middle = np.concatenate([np.zeros(0, int)] + [np.where((m := balls(vectors[a:b], weight[a:b])) < 0, -1, m + a) for a, b in zip(cuts[:-1], cuts[1:]) if a < b])
+            found = middle >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[middle[found]])], ["rep", "ball"])
+
+    # A second key lets the range borders cut through a dense cell.
+    dealt = reps.select("rep", "value", "weight", cell.alias("cell")).repartitionByRange("cell", F.xxhash64("rep"))
+    return dealt.sortWithinPartitions("cell").mapInArrow(run, "rep long, ball long")
+
+
+def stars(near: np.ndarray, left: np.ndarray, right: np.ndarray):
     """Links ``(u, v)`` that connect what ``near`` connects, one for each id of a connected part."""
     us, vs = [], []
     todo_l, todo_r = near.any(axis=1), np.ones(len(right), bool)
@@ -275,7 +336,7 @@ def core_links(groups: DataFrame, eps: float) -> DataFrame:
         us, vs, border = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for left, right, near, _ in _comparisons(table, eps):
             cl, cr = core[left], core[right]
-            u, v = _stars(near[np.ix_(cl, cr)], ids[left[cl]], ids[right[cr]])
+            u, v = stars(near[np.ix_(cl, cr)], ids[left[cl]], ids[right[cr]])
             us, vs = us + u, vs + v
             border.append(np.zeros(sum(map(len, u)), bool))
             sides = [(left, right, near)] if left is right else [(left, right, near), (right, left, near.T)]

@@ -300,3 +300,24 @@ def test_dump_topics_equal_clustering_each_dump_alone(spark, sf001, scratch):
     assert {(str(day), point): v for (day, point), v in got.items()} == expected
     with pytest.raises(FileExistsError):
         dump_topic_clusters(spark, sf001, out=scratch)
+
+
+@pytest.mark.parametrize(("spread", "gap"), [(0.02, 0.3), (0.3, 1.0), (0.15, 1.05)])
+def test_dense_regions_equal_all_pairs(spark, spread, gap):
+    """Two dense regions side by side, some points between and around them."""
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal(size=(150, 3)) * spread, rng.normal(size=(150, 3)) * spread + [gap, 0, 0], rng.uniform(-2, 2, (60, 3))])
+    assert _run(spark, pts, 0.5, 5, block_rows=40) == _brute(pts, 0.5, 5)
+
+
+def test_comparisons_grow_with_the_points_of_a_dense_region(spark):
+    from postlens.operators import dbscan as D
+
+    rng = np.random.default_rng(8)
+    compared = []
+    for n in (2000, 8000):
+        reps = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(rng.normal(size=(n, 3)) * 0.02)], "rep long, value array<double>, weight long")
+        balls = D.N.dense_balls(reps, 1.0, 5, 3).cache()
+        assert n - balls.count() <= 20  # a few at the borders of cells are left to be compared with the rest
+        compared.append(balls.select("ball").distinct().count())
+    assert max(compared) <= 40
