@@ -28,12 +28,13 @@ from postlens.session import new_work_dir
 
 MAGIC = np.frombuffer(b"TOKWAVE1", np.uint8)
 SHARD_TOKENS = 4_000_000
+CALL_PIECES = 20_000
 
 
 def library_encoder(path: str) -> Callable[[list[str]], Encoded]:
     """Encodes lists of normalised words with the tokenizer in file ``path``.
 
-    The words are split here and each distinct piece is given to the library once,
+    The words are split here and each distinct piece is given to the library once, many in one call,
     with its bytes as the letters of the vocabulary, so the library's own
     normalising and splitting is switched off.
     """
@@ -44,15 +45,18 @@ def library_encoder(path: str) -> Callable[[list[str]], Encoded]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.normalizer = tokenizer.pre_tokenizer = None
-    split, letters = regex.compile(vocabulary(path).split), dict(enumerate(byte_letters()))
+    given = vocabulary(path)
+    split, letters = regex.compile(given.split), dict(enumerate(byte_letters()))
+    last = np.array([name.endswith(given.word_end) for name in given.names()])  # tokens that end a piece
 
     def encode(words: list[str]) -> Encoded:
         codes = Codes()
         pieces = [[codes[w]] if w.isalpha() else [codes[p] for p in split.findall(w)] for w in words]
         texts = [p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(letters) for p in codes]
-        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rows = [texts[k : k + CALL_PIECES] for k in range(0, len(texts), CALL_PIECES)]
+        ids = [e.ids for e in tokenizer.encode_batch_fast(rows, is_pretokenized=True, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        starts = np.concatenate([[0], np.cumsum([len(own) for own in ids], dtype=np.int64)])
+        starts = np.concatenate([[0], np.flatnonzero(last[flat]) + 1])
         used = np.fromiter(chain.from_iterable(pieces), np.int64)
         out, ends = gather(flat, starts, used)
         first = np.concatenate([[0], np.cumsum([len(own) for own in pieces], dtype=np.int64)])
