@@ -41,7 +41,7 @@ SHARED = 32
 SLOT_BITS = 20
 SLACK = 0.25
 BLOCK_NODES = 1000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
