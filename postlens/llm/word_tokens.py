@@ -24,7 +24,8 @@ import pyarrow as pa
 
 from postlens.llm.text_arrays import chunks
 
-MOST_NEW_WORDS = 1_000_000
+MOST_KNOWN_WORDS = 1_000_000
+MOST_NEW_WORDS = 120_000
 MOST_WORDS = 20_000_000
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _NOT_QUITE_SPACE = re.compile("[\x1c-\x1f]")
@@ -132,7 +133,7 @@ class TextEncoder:
         """Each batch without its texts, and the ids of each of its rows. Null texts have none.
 
         Words are gathered over many batches before the new ones are encoded
-        together, up to ``MOST_NEW_WORDS`` distinct and ``MOST_WORDS`` in all.
+        together, about ``MOST_NEW_WORDS`` distinct and ``MOST_WORDS`` in all.
         """
         held: list[tuple[pa.RecordBatch, list[np.ndarray]]] = []
         words = 0
@@ -142,7 +143,7 @@ class TextEncoder:
             for batch, codes in held:
                 yield batch, [gather(self._ids, self._starts, own)[0] for own in codes]
             held.clear()
-            if len(self._codes) > MOST_NEW_WORDS:
+            if len(self._codes) > MOST_KNOWN_WORDS:
                 self._reset()
 
         for whole in batches:
