@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import post_day, utc_instant
+from postlens.functions.dates import as_date, post_day, utc_instant
 
 # Among rows of one post: latest created_at, then smallest content, then smallest
 # username; nulls sort last in each.
@@ -50,8 +50,11 @@ def latest_posts(posts: DataFrame, since=None) -> DataFrame:
     ``since`` (a date) drops posts whose chosen time is before that day. It is
     applied before the shuffle, which is safe: the chosen row has the latest
     time of its id, so rows before ``since`` can only belong to ids that are
-    dropped anyway, and the scan can skip them.
+    dropped anyway, and the scan can skip them, whole partitions if the table
+    is partitioned by ``post_date``.
     """
+    if since is not None and "post_date" in posts.columns:
+        posts = posts.where(F.col("post_date") >= F.lit(as_date(since)))
     df = posts.select("tweet_id", "created_at", "content", "username")
     if since is not None:
         df = df.where(F.col("created_at") >= F.lit(utc_instant(since)))

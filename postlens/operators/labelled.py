@@ -34,10 +34,14 @@ def date_range_filter(df: DataFrame, start, end=None, ts: str = "created_at") ->
     """Keep rows whose UTC day of ``ts`` lies in ``[start, end]``, both included.
 
     Written as an instant range so it reaches the parquet scan as a pushed
-    filter; a null time never matches. ``end`` defaults to ``start``.
+    filter; a null time never matches. ``end`` defaults to ``start``. Where the
+    table has the day of ``created_at`` as ``post_date``, that is filtered too, so
+    other days' partitions are not read.
     """
-    lo = utc_instant(start)
-    hi = utc_instant(as_date(end if end is not None else start) + dt.timedelta(days=1))
+    last = as_date(end if end is not None else start)
+    lo, hi = utc_instant(start), utc_instant(last + dt.timedelta(days=1))
+    if ts == "created_at" and "post_date" in df.columns:
+        df = df.where(F.col("post_date").between(F.lit(as_date(start)), F.lit(last)))
     return df.where((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))
 
 

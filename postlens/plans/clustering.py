@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import as_date
+from postlens.functions.dates import as_date, cluster_set_name, vector_set_name
 from postlens.functions.vectors import vector_xy
 from postlens.operators.dbscan import DbscanResult, dbscan
 from postlens.operators.dedupe import current_labels, latest_days, latest_posts
@@ -45,8 +45,12 @@ def points_from_vectors(spark: SparkSession, root: str, dim: int = DIM) -> DataF
     Keeps non-null vectors of exactly ``dim`` non-null elements; an id with
     several different vectors keeps the smallest in element order.
     """
-    v = read_table(spark, root, POST_VECTORS)
-    ok = v.where(
+    return vector_points(read_table(spark, root, POST_VECTORS), dim)
+
+
+def vector_points(vectors: DataFrame, dim: int = DIM) -> DataFrame:
+    """The points of a table of vectors ``(tweet_id, embeddings)``."""
+    ok = vectors.where(
         F.col("embeddings").isNotNull()
         & (F.size("embeddings") == F.lit(dim))
         & F.forall("embeddings", lambda x: x.isNotNull())
@@ -134,6 +138,17 @@ def topic_clusters(spark: SparkSession, root: str, out: str | None = None, epsil
     return _write_assignments(_topic_dbscan(spark, root, epsilon, min_pts).points(), out)
 
 
+def export_clusters(spark: SparkSession, exports: str, day, out: str, model: str, epsilon: float = TOPIC_EPSILON,
+                    min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
+    """Cluster the vectors that :func:`postlens.plans.vectors.embedding_export` wrote for one dump.
+
+    The vectors are found under ``exports`` and the assignments written under ``out`` by the dump's day and the model.
+    Fails if the output already exists.
+    """
+    vectors = spark.read.schema("tweet_id long, embeddings array<double>").parquet(f"{exports}/{vector_set_name(model, as_date(day))}")
+    return _write_assignments(dbscan(vector_points(vectors), epsilon, min_pts, DIM).points(), f"{out}/{cluster_set_name(model, as_date(day))}")
+
+
 def topic_clusters_approx(spark: SparkSession, root: str, out: str | None = None, epsilon: float = TOPIC_EPSILON,
                           min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Topic clustering over approximate neighbour pairs, for inputs too large for exact pairs."""

@@ -321,3 +321,16 @@ def test_comparisons_grow_with_the_points_of_a_dense_region(spark):
         assert n - balls.count() <= 20  # a few at the borders of cells are left to be compared with the rest
         compared.append(balls.select("ball").distinct().count())
     assert max(compared) <= 40
+
+
+def test_exported_dumps_are_clustered_under_their_name(spark, sf001, scratch):
+    from postlens.functions.dates import as_date, cluster_set_name
+    from postlens.operators.dbscan import dbscan
+    from postlens.plans import vectors
+
+    exported = vectors.embedding_export(spark, sf001, out=f"{scratch}/vectors")
+    found = C.export_clusters(spark, f"{scratch}/vectors", "2022-05-21", f"{scratch}/clusters", vectors.MODEL)
+    assert sorted(found.collect()) == sorted(dbscan(C.vector_points(exported), C.TOPIC_EPSILON, C.TOPIC_MIN_PTS, C.DIM).points().collect())
+    assert C.saved_clusters(spark, f"{scratch}/clusters/{cluster_set_name(vectors.MODEL, as_date('2022-05-21'))}").count() == found.count()
+    with pytest.raises(Exception, match="already exists"):
+        C.export_clusters(spark, f"{scratch}/vectors", "2022-05-21", f"{scratch}/clusters", vectors.MODEL)

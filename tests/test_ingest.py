@@ -174,3 +174,18 @@ def test_period_dumps_match_sql_and_can_be_collected_again(spark, data_dir, scra
 def test_period_dates_must_be_day_first(spark, sf001, day):
     with pytest.raises(ValueError):
         ingest.collect_period_dumps(spark, sf001, first=day)
+
+
+def test_day_ranges_read_only_their_partitions(spark, sf001, scratch):
+    from postlens.operators.dedupe import latest_posts
+    from postlens.operators.labelled import date_range_filter
+    from postlens.sources.tables import read_partitioned
+
+    posts = ingest.posts_dedupe(spark, sf001, target=f"{scratch}/p")
+    stored = read_partitioned(spark, f"{scratch}/p")
+    found = date_range_filter(stored, "2022-05-03", "2022-05-04")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "post_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert found.count() == date_range_filter(posts.drop("post_date"), "2022-05-03", "2022-05-04").count() > 0
+    plan = latest_posts(stored, since="2022-07-01")._jdf.queryExecution().executedPlan().toString()
+    assert "post_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
