@@ -343,6 +343,10 @@ TOPIC_DBSCAN_CTE = dbscan_cte(1.0, 5)
 
 POINTS_FROM_VECTORS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, value FROM full_pts"
 EPS_NEIGHBORS_SQL = TOPIC_DBSCAN_CTE + "SELECT src, dst, distance FROM pairs"
+K_DISTANCES_SQL = TOPIC_DBSCAN_CTE + """
+SELECT a.id, CASE WHEN count(*) >= 5 THEN list_sort(list(list_distance(a.value, b.value)))[5] END AS k_distance
+FROM full_pts a JOIN full_pts b ON true GROUP BY a.id
+"""
 CORE_POINTS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, CAST(neighbours AS BIGINT) AS neighbours FROM nb WHERE neighbours >= 5"
 CONNECTED_COMPONENTS_SQL = TOPIC_DBSCAN_CTE + "SELECT id, component FROM comp"
 DBSCAN_SQL = TOPIC_DBSCAN_CTE + "SELECT point, component, role FROM assigned"

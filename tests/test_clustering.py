@@ -14,6 +14,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     (C.points_from_vectors, R.POINTS_FROM_VECTORS_SQL),
     (C.eps_neighbors, R.EPS_NEIGHBORS_SQL),
+    (C.k_distances, R.K_DISTANCES_SQL),
     (C.core_points, R.CORE_POINTS_SQL),
     (C.connected_components, R.CONNECTED_COMPONENTS_SQL),
     (C.dbscan_clusters, R.DBSCAN_SQL),
