@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import as_date, cluster_set_name, vector_set_name
 from postlens.functions.vectors import vector_xy
+from postlens.operators.cluster_tree import cluster_tree
 from postlens.operators.dbscan import DbscanResult, dbscan
 from postlens.operators.dedupe import current_labels, latest_days, latest_posts
 from postlens.operators.neighbors import (
@@ -97,6 +98,18 @@ def k_distances(spark: SparkSession, root: str, k: int = TOPIC_MIN_PTS) -> DataF
     return members.join(found, "rep", "left").select("id", "k_distance")
 
 
+def topic_tree(spark: SparkSession, root: str, min_pts: int = TOPIC_MIN_PTS, out: str | None = None) -> DataFrame:
+    """The topics for every epsilon at once, saved as a table in ``out``.
+
+    One row per point, see :func:`postlens.operators.cluster_tree.cluster_tree`;
+    :func:`postlens.operators.cluster_tree.clusters_at` reads the topics of one epsilon from it.
+    """
+    out = out or new_work_dir(spark, "topic-tree")
+    tree = cluster_tree(points_from_vectors(spark, root), min_pts)
+    tree.write.parquet(out)
+    return spark.read.schema(tree.schema).parquet(out)
+
+
 def connected_components(spark: SparkSession, root: str, epsilon: float = TOPIC_EPSILON, min_pts: int = TOPIC_MIN_PTS) -> DataFrame:
     """Core points with the smallest id of their linked group."""
     r = _topic_dbscan(spark, root, epsilon, min_pts)
