@@ -38,6 +38,7 @@ FILE_VALUES = 1 << 22
 KEPT_FILES = 8
 REJECTED = 0.001
 SURE_AFTER = 50
+SLOT_BITS = 22
 UNKNOWN = "und"
 
 #: The letters of a run, the last one first.
@@ -63,17 +64,30 @@ def run_hash(letters: list[np.ndarray], kind: int | np.ndarray = 0) -> np.ndarra
     return mix(total)
 
 
+def distinct_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places that hold every hash, most of them once, and for each place the number of the one with its hash. Nothing is sorted."""
+    places = np.arange(len(hashes), dtype=np.int32)
+    slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    last = np.zeros(1 << SLOT_BITS, np.int32)
+    last[slots] = places
+    at = last[slots]
+    alone = hashes[at] != hashes  # another hash has the slot
+    first = np.flatnonzero((at == places) | alone)
+    number = np.zeros(len(hashes), np.int32)
+    number[first] = np.arange(len(first))
+    return first, number[np.where(alone, places, at)]
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
             languages = part.column("lang").dictionary_encode()
             letters, starts = letter_runs(part.column("text"))
-            hashes, owner = run_hash(letters), np.repeat(languages.indices.to_numpy(), np.diff(starts))
-            for k, name in enumerate(languages.dictionary.to_pylist()):
-                own = np.flatnonzero(owner == k)
-                _, first, n = np.unique(hashes[own], return_index=True, return_counts=True)
-                runs = [pa.array(x[own[first]]) for x in letters]
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), *runs, pa.array(n)], ["lang", *LETTERS, "n"])
+            owner = np.repeat(languages.indices.to_numpy(), np.diff(starts))
+            first, at = distinct_runs(run_hash([*letters, owner]))
+            runs = [pa.array(x[first]) for x in letters]
+            names = languages.dictionary.take(pa.array(owner[first]))
+            yield pa.RecordBatch.from_arrays([names, *runs, pa.array(np.bincount(at))], ["lang", *LETTERS, "n"])
 
 
 def model_values(counts: DataFrame) -> DataFrame:
@@ -172,7 +186,7 @@ def _scored(models: LanguageModels):
         for batch in batches:
             for part in chunks(batch, "text"):
                 letters, starts = letter_runs(part.column("text"))
-                _, first, at = np.unique(run_hash(letters), return_index=True, return_inverse=True)
+                first, at = distinct_runs(run_hash(letters))
                 chances, n = models.log_chance([x[first] for x in letters]), np.diff(starts)
                 entropy = np.full((len(n), max(1, len(models.languages))), np.inf)
                 for k in range(len(models.languages)):
