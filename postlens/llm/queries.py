@@ -50,10 +50,8 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in every document: counts by kind, a digest of the certain ones, and all spans."""
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["rank"] < len(credentials.BASE))
-    counts = [
-        F.size(F.filter(spans, lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind.name}")
-        for rank, kind in enumerate(credentials.BASE)
-    ]
+    ranks = F.transform(base, lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind.name}") for rank, kind in enumerate(credentials.BASE)]
     copied = F.size(F.filter(base, lambda s: s["owners"] >= credentials.WIDELY)).cast("long")
     return credentials.found_credentials(read_table(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(credentials.as_text(base), 256).alias("base_sha256"), credentials.as_text(spans).alias("spans"), copied.alias("n_widely_copied")
