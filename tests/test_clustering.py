@@ -262,6 +262,23 @@ def test_groups_stay_bounded_in_a_dense_region(spark, search):
     assert N.neighbour_counts(groups, 1.0).where("neighbours = 3000").count() == 3000
 
 
+def test_groups_carry_places_of_vectors(spark):
+    """A vector meets others in many groups, so moving it each time takes space that grows with the comparisons."""
+    from postlens.operators import neighbors as N
+    from postlens.operators import pivots as P
+    from postlens.operators.vector_files import reader
+
+    pts = np.random.default_rng(4).normal(size=(500, 40))
+    pts[250:] = pts[250:].astype(np.float32)
+    reps = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(pts)], "rep long, value array<double>, weight long")
+    read = reader(spark)
+    for groups in (N.exact_groups(reps, 1.0, 40, block_rows=50), N.approx_groups(reps, 1.0, 40, block_rows=50), P.near_known(reps, reps, 1.0, 50)):
+        assert "value" not in groups.columns and "far" not in groups.columns
+        table = groups.toArrow()
+        assert set(table.column("rep").to_pylist()) == set(range(500))
+        assert np.array_equal(read(table), pts[table.column("rep").to_numpy()])
+
+
 def test_reports_read_saved_clusters(spark, sf001, scratch):
     C.topic_clusters(spark, sf001, out=f"{scratch}/topics.csv")
     assert_same(C.cluster_summary(spark, sf001, saved=f"{scratch}/topics.csv"), duck(sf001, R.CLUSTER_SUMMARY_SQL))
