@@ -21,9 +21,9 @@ def train_heads(spark: SparkSession, root: str, out: str) -> DataFrame:
         examples = cut_lineage(TR.clean_examples(labelled, head))
         train, test = TR.split(examples)
         majority = TR.majority_label(train)
-        model = TR.fit_head(train, head)
-        model.write().overwrite().save(f"{out}/{head}")
-        scored = model.transform(test)
+        TR.fit_head(train, head).write().overwrite().save(f"{out}/{head}")
+        # A freshly fitted model holds on to the session, which cannot be sent to tasks once it has observed a query.
+        scored = PipelineModel.load(f"{out}/{head}").transform(test)
         stats = scored.agg(
             F.count("*").alias("n"),
             F.count_if(F.col("label_index") == F.lit(majority)).alias("maj"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postlens.plans import training
@@ -32,3 +33,10 @@ def test_labels_every_post(spark, sf001, scratch):
         else:
             assert r.emotion in HEADS["emotion"] and r.sarcasm in HEADS["sarcasm"]
             assert r.cyberbullying in HEADS["cyberbullying"]
+
+
+def test_trains_after_an_observed_query(spark, tiny, scratch):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert {r["head"] for r in training.classifier_train(spark, tiny, out=f"{scratch}/m").collect()} == set(HEADS)
