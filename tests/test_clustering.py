@@ -352,3 +352,15 @@ def test_exported_dumps_are_clustered_under_their_name(spark, sf001, scratch):
     assert C.saved_clusters(spark, f"{scratch}/clusters/{cluster_set_name(vectors.MODEL, as_date('2022-05-21'))}").count() == found.count()
     with pytest.raises(Exception, match="already exists"):
         C.export_clusters(spark, f"{scratch}/vectors", "2022-05-21", f"{scratch}/clusters", vectors.MODEL)
+
+
+def test_copies_are_found_without_moving_vectors(spark):
+    """Distinct vectors come as places in files, and reading those gives each vector once, with its copies counted."""
+    from postlens.operators import neighbors as N
+
+    rows = [(5, [0.0, 1.5]), (3, [-0.0, 1.5]), (4, [0.1, 2.0]), (9, [float("nan"), 1.0]), (8, [float("nan"), 1.0])]
+    reps, members = N.collapse_duplicates(spark.createDataFrame(rows, "id long, value array<double>"))
+    assert set(reps.columns) == {"rep", "weight", "file", "row"}
+    found = {r.rep: (r.weight, r.value[1]) for r in N.with_vectors(reps).collect()}
+    assert found == {3: (2, 1.5), 4: (1, 2.0), 8: (2, 1.0)}
+    assert sorted(map(tuple, members.select("id", "rep").collect())) == [(3, 3), (4, 4), (5, 3), (8, 8), (9, 8)]
