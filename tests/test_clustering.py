@@ -364,3 +364,21 @@ def test_copies_are_found_without_moving_vectors(spark):
     found = {r.rep: (r.weight, r.value[1]) for r in N.with_vectors(reps).collect()}
     assert found == {3: (2, 1.5), 4: (1, 2.0), 8: (2, 1.0)}
     assert sorted(map(tuple, members.select("id", "rep").collect())) == [(3, 3), (4, 4), (5, 3), (8, 8), (9, 8)]
+
+
+def test_what_is_stored_grows_with_the_vectors_not_with_their_pairs(spark):
+    """In a region where all are neighbours, tables hold a few short rows for each vector, however many blocks it is cut into."""
+    from postlens.operators import neighbors as N
+    from postlens.operators.blocks import density, in_blocks, links_between
+
+    points = [(i, p.tolist()) for i, p in enumerate(np.random.default_rng(5).normal(size=(1500, 6)) * 0.05)]
+    reps, _ = N.collapse_duplicates(spark.createDataFrame(points, "id long, value array<double>"))
+    blocks = in_blocks(reps, 100)
+    n = len(blocks.names)
+    assert 15 <= n <= 150
+    for min_pts, cores in ((5, 1500), (1501, 0)):
+        found = density(spark, blocks, 1.0, min_pts)
+        assert found.count() == 1500 and found.where("core").count() == cores
+        assert found.agg(F.max(F.size("near"))).first()[0] < min_pts
+        marks = np.array([r.marks for r in found.groupBy("at").agg(F.min("marks").alias("marks")).orderBy("at").collect()])
+        assert links_between(spark, blocks, marks, 1.0).count() == (n * (n - 1) // 2 if cores else 0)
