@@ -78,3 +78,15 @@ def test_own_metric_compares_few_pairs(spark):
     met = met_pairs(reps, 0.2, manhattan, 100)
     n = len(points)
     assert met.count() == met.select("a", "b").distinct().count() < 0.2 * n * (n - 1) / 2
+
+
+def test_nearest_distances_store_no_comparison_groups(spark, monkeypatch):
+    """Groups hold a vector once for every block it meets, which takes space that grows with the square of the vectors."""
+    from postlens.operators import pivots
+
+    def refuse(*_, **__):
+        raise AssertionError("rows were copied into comparison groups")
+
+    monkeypatch.setattr(pivots, "visits", refuse)
+    points = np.random.default_rng(6).normal(size=(400, 5)) * 0.1
+    assert k_distances(spark, points, 4, 50) == brute_k_distance(points, 4).tolist()
