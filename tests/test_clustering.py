@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.operators import dbscan as D
 from postlens.operators.dbscan import dbscan
+from postlens.operators.vector_files import passing_folder, with_vectors
 from postlens.plans import clustering as C
 from postlens.plans import expected_sql as R
+from postlens.session import checkpoint_root
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -382,3 +387,21 @@ def test_what_is_stored_grows_with_the_vectors_not_with_their_pairs(spark):
         assert found.agg(F.max(F.size("near"))).first()[0] < min_pts
         marks = np.array([r.marks for r in found.groupBy("at").agg(F.min("marks").alias("marks")).orderBy("at").collect()])
         assert links_between(spark, blocks, marks, 1.0).count() == (n * (n - 1) // 2 if cores else 0)
+
+
+@pytest.mark.parametrize("job", [C.cluster_join], ids=lambda job: job.__name__)
+def test_no_vectors_are_left_behind(spark, tiny, job):
+    def held() -> set[Path]:
+        return {p for p in Path(checkpoint_root(spark).removeprefix("file:")).glob("postlens/vectors*/**/*") if p.is_file()}
+
+    before = held()
+    assert job(spark, tiny).count() > 0
+    assert held() == before
+
+
+def test_smallest_vector_of_an_id_is_clustered(spark):
+    rows = [(1, [2.0, 0.0]), (1, [1.0, 5.0]), (1, [1.0, 5.0]), (2, [1.0, 5.0]), (3, [7.0, 7.0])]
+    with passing_folder(spark) as folder:
+        stored = D.N.stored_points(spark.createDataFrame(rows, "id long, value array<double>"), folder)
+        found = with_vectors(D.N.smallest_of_each(stored, folder), folder).select("id", "value").collect()
+    assert sorted((r.id, r.value) for r in found) == [(1, [1.0, 5.0]), (2, [1.0, 5.0]), (3, [7.0, 7.0])]
