@@ -290,6 +290,27 @@ def links_between(spark: SparkSession, blocks: Blocks, marks: np.ndarray, eps: f
     return each_block(spark, blocks, run, "u long, v long")
 
 
+def lowest_near(reps: DataFrame, eps: float, block_rows: int = BLOCK_ROWS, folder: str | None = None) -> DataFrame:
+    """``(rep, component)`` for vectors ``(rep, component, file, row)`` without a component: the smallest one among their neighbours, if any has one."""
+    none = np.iinfo(np.int64).max
+    blocks = in_blocks(reps.withColumn("weight", F.coalesce("component", F.lit(none))), block_rows, folder)
+
+    def run(at: int) -> pa.Table:
+        mine = read_block(blocks.folder, blocks.names[at])
+        looking = np.flatnonzero(mine.weight == none)
+        lowest = np.full(len(looking), none)
+        for k in blocks.around(at, eps) if len(looking) else []:
+            other = mine if k == at else read_block(blocks.folder, blocks.names[k])
+            there = np.flatnonzero(other.weight < lowest.max())
+            if len(there):
+                near = mine.near(looking, other, there, eps)
+                lowest = np.minimum(lowest, np.where(near, other.weight[there], none).min(1))
+        found = lowest < none
+        return pa.table({"rep": mine.rep[looking[found]], "component": lowest[found]})
+
+    return each_block(reps.sparkSession, blocks, run, "rep long, component long")
+
+
 def marked_and_linked(
     reps: DataFrame, eps: float, min_pts: int, block_rows: int = BLOCK_ROWS, folder: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -335,28 +335,6 @@ def stars(near: np.ndarray, left: np.ndarray, right: np.ndarray):
     return us, vs
 
 
-def lowest_near(groups: DataFrame, eps: float) -> DataFrame:
-    """``(rep, component)``: the smallest component among the neighbours that have one, for rows whose own is null."""
-
-    read = reader(groups.sparkSession)
-
-    def kernel(table: pa.Table) -> pa.Table:
-        ids, placed = table.column("rep").to_numpy(), table.column("component").is_valid().to_numpy()
-        component = table.column("component").fill_null(0).to_numpy()
-        none = np.iinfo(np.int64).max
-        lowest = np.full(len(ids), none)
-        for left, right, near in _comparisons(table, read(table), eps):
-            for some, others, adjacent in ((left, right, near), (right, left, near.T)):
-                known = placed[others]
-                seen = np.where(adjacent[:, known], component[others[known]], none).min(axis=1, initial=none)
-                lowest[some] = np.minimum(lowest[some], seen)
-        found = ~placed & (lowest < none)
-        return pa.table({"rep": ids[found], "component": lowest[found]})
-
-    near = groups.groupBy(*GROUP_KEY).applyInArrow(kernel, "rep long, component long")
-    return near.groupBy("rep").agg(F.min("component").alias("component"))
-
-
 def core_links(groups: DataFrame, eps: float) -> DataFrame:
     """Links from representatives to core ones, for groups with a column ``core``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import as_date, cluster_set_name, vector_set_name
 from postlens.functions.vectors import vector_xy
+from postlens.operators.blocks import lowest_near
 from postlens.operators.cluster_tree import cluster_tree
 from postlens.operators.dbscan import DbscanResult, dbscan, stored_dbscan
 from postlens.operators.dedupe import current_labels, latest_days, latest_posts
@@ -22,14 +23,13 @@ from postlens.operators.neighbors import (
     collapse_duplicates,
     exact_groups,
     listed_pairs,
-    lowest_near,
     neighbour_counts,
     pairs_within,
     smallest_of_each,
     stored_points,
 )
 from postlens.operators.pivots import k_nearest_distance
-from postlens.operators.vector_files import in_files, passing_folder, with_vectors
+from postlens.operators.vector_files import passing_folder
 from postlens.schemas import CLUSTERS, EMOTIONS
 from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.sinks import clusters_csv_sink
@@ -261,19 +261,20 @@ def topic_assign_new(spark: SparkSession, root: str, first_new: str = "2022-07-0
     epsilon, or none; it never changes a cluster.
     """
     days = latest_days(read_table(spark, root, POSTS)).where(F.col("post_date").isNotNull())
-    dated = points_from_vectors(spark, root).join(days.select(F.col("tweet_id").alias("id"), "post_date"), "id")
-    dated = in_files(dated)
     is_new = F.col("post_date") >= F.lit(as_date(first_new))
-    old, new = (with_vectors(dated.where(own).drop("post_date")) for own in (~is_new, is_new))
-    if saved:
-        clusters = saved_clusters(spark, saved)
-    else:
-        path = f"{new_work_dir(spark, 'clusters')}/before_{first_new}.csv"
-        clusters = _write_assignments(dbscan(old, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points(), path)
-    core = clusters.where(F.col("role") == "core").select(F.col("point").alias("id"), "component")
-    known, copies = collapse_duplicates(old.join(core, "id", "left_semi"))
-    placed = known.drop("weight").join(copies.join(core, "id").groupBy("rep").agg(F.min("component").alias("component")), "rep")
-    reps, members = collapse_duplicates(new)
-    both = cut_lineage(placed.unionByName(reps.select("rep", F.lit(None).cast("long").alias("component"), "file", "row")))
-    found = lowest_near(exact_groups(both, TOPIC_EPSILON, DIM), TOPIC_EPSILON)
+    with passing_folder(spark) as folder:
+        points = _stored_vector_points(spark, root, folder)
+        dated = cut_lineage(points.join(days.select(F.col("tweet_id").alias("id"), is_new.alias("is_new")), "id"))
+        old, new = (dated.where(own).drop("is_new") for own in ("not is_new", "is_new"))
+        if saved:
+            clusters = saved_clusters(spark, saved)
+        else:
+            path = f"{new_work_dir(spark, 'clusters')}/before_{first_new}.csv"
+            clusters = _write_assignments(stored_dbscan(old, folder, TOPIC_EPSILON, TOPIC_MIN_PTS, DIM).points(), path)
+        core = clusters.where(F.col("role") == "core").select(F.col("point").alias("id"), "component")
+        known, copies = collapse_duplicates(old.join(core, "id", "left_semi"))
+        placed = known.drop("weight").join(copies.join(core, "id").groupBy("rep").agg(F.min("component").alias("component")), "rep")
+        reps, members = collapse_duplicates(new)
+        both = cut_lineage(placed.unionByName(reps.select("rep", F.lit(None).cast("long").alias("component"), "file", "row")))
+        found = lowest_near(both, TOPIC_EPSILON, folder=folder)
     return members.join(found, "rep", "left").select(F.col("id").alias("point"), "component")
