@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 
 from postlens.functions.dates import cluster_set_name, dataset_names
 from postlens.functions.fields import dump_day, parse_tweet_id
-from postlens.operators.dbscan import dbscan
+from postlens.operators.dbscan import stored_dbscan
+from postlens.operators.neighbors import stored_points
 from postlens.operators.neural import NeuralTextModel
+from postlens.operators.vector_files import passing_folder
 from postlens.schemas import CLUSTERS
 from postlens.session import cut_lineage, new_work_dir
 from postlens.sources.tables import DUMP_ROWS, ENCODER_TOKENS, NEURAL_LAYERS, embeddings_scan, read_table
@@ -18,6 +20,8 @@ MODEL = "neural512"
 DIM = 512
 EPSILON = 7.0
 MIN_PTS = 5
+#: A dump's posts are encoded by up to so many tasks.
+DUMP_TASKS = 8
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -36,10 +40,13 @@ def export_dump_vectors(spark: SparkSession, root: str, out: str, dumps: list[st
     model = NeuralTextModel.from_tables(read_table(spark, root, ENCODER_TOKENS), read_table(spark, root, NEURAL_LAYERS))
     posts = rows.select(dump_day("dump_name").alias("day"), parse_tweet_id("tweet_id").alias("tweet_id"), "text")
     one = posts.where(F.col("tweet_id").isNotNull()).groupBy("day", "tweet_id").agg(F.min("text").alias("text"))
-    vectors = one.select(
+    # Texts are dealt out, not their vectors, which take far more space.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = one.repartition(tasks, "day", F.pmod(F.xxhash64("tweet_id"), F.lit(DUMP_TASKS)))
+    vectors = dealt.select(
         "tweet_id", model.sentence_vector("text").alias("embeddings"), dataset_names(F.col("day"), MODEL)["vectors"].alias("dataset")
     )
-    vectors.hint("rebalance", F.col("dataset")).write.mode("overwrite").option(
+    vectors.write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("dataset").parquet(out)
 
@@ -66,12 +73,12 @@ def dump_topic_clusters(
         if _exists(spark, f"{out}/clusters/dataset={cluster_set_name(MODEL, day)}"):
             raise FileExistsError(f"the clusters of {day} exist in {out}")
 
-    # Numbers in the order of (day, id): a post can be in several dumps, and the smallest core point names a cluster.
-    ordered = stored.orderBy("day", "tweet_id").withColumn("id", F.monotonically_increasing_id())
-    numbered = cut_lineage(ordered.select("id", "day", "tweet_id", "embeddings"))
     apart = F.datediff("day", F.lit(days[0] if days else None).cast("date")) * F.lit(2.0 * epsilon)
-    points = numbered.select("id", F.concat("embeddings", F.array(apart)).alias("value"))
-    found = dbscan(points, epsilon, min_pts, DIM + 1).points()
+    with passing_folder(spark) as folder:
+        points = stored_points(stored.select("day", "tweet_id", F.concat("embeddings", F.array(apart)).alias("value")), folder)
+        # Numbers in the order of (day, id): a post can be in several dumps, and the smallest core point names a cluster.
+        numbered = cut_lineage(points.orderBy("day", "tweet_id").withColumn("id", F.monotonically_increasing_id()))
+        found = stored_dbscan(numbered, folder, epsilon, min_pts, DIM + 1).points()
 
     names = numbered.select(F.col("id").alias("component"), F.col("tweet_id").alias("first"))
     named = found.join(names, "component", "left").join(numbered.select(F.col("id").alias("point"), "day", "tweet_id"), "point")

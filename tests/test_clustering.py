@@ -13,6 +13,7 @@ from postlens.operators.dbscan import dbscan
 from postlens.operators.vector_files import passing_folder, with_vectors
 from postlens.plans import clustering as C
 from postlens.plans import expected_sql as R
+from postlens.plans.dump_topics import dump_topic_clusters
 from postlens.session import checkpoint_root
 from tests.oracle import assert_same, duck
 
@@ -389,7 +390,7 @@ def test_what_is_stored_grows_with_the_vectors_not_with_their_pairs(spark):
         assert links_between(spark, blocks, marks, 1.0).count() == (n * (n - 1) // 2 if cores else 0)
 
 
-@pytest.mark.parametrize("job", [C.cluster_join, C.topic_assign_new], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [C.cluster_join, C.topic_assign_new, dump_topic_clusters], ids=lambda job: job.__name__)
 def test_no_vectors_are_left_behind(spark, tiny, job):
     def held() -> set[Path]:
         return {p for p in Path(checkpoint_root(spark).removeprefix("file:")).glob("postlens/vectors*/**/*") if p.is_file()}
